@@ -21,8 +21,11 @@ DEFAULT_BUCKET = "day"
 def observations(prices: DataFrame) -> DataFrame:
     """One observation per (ingestion_ts, ideess, product): NULL prices dropped,
     a key held by several rows counts once with its smallest price."""
+    # Series keys are required columns; stating it keeps every branch of a
+    # plan over the observations identical, so their shuffles are reused.
+    keys_present = F.col("ideess").isNotNull() & F.col("product").isNotNull() & F.col("ingestion_ts").isNotNull()
     return (
-        prices.filter(F.col("price_eur_l").isNotNull())
+        prices.filter(F.col("price_eur_l").isNotNull() & keys_present)
         .groupBy(*SERIES, "ingestion_ts")
         .agg(F.min("price_eur_l").alias("price_eur_l"))
     )
