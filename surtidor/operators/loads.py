@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surtidor.functions.keys import natural_key, time_key
-from surtidor.operators.normalize import dedupe_stations, station_sightings, unpivot_prices, valid_prices
+from surtidor.operators.normalize import dedupe_stations, parsed_items, prices_of, sightings_of, valid_prices
 from surtidor.schemas import ATTRIBUTES, COORDINATES, LIST_KEY, PRODUCTS, STATION_COLUMNS
 
 PRICE_KEY = ["ingestion_ts", "ideess", "product"]
@@ -22,7 +22,12 @@ STATION_VALUES = [*ATTRIBUTES, *COORDINATES]
 
 def raw_stations(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
     """One row per station id seen in RAW, attributes from its first sighting."""
-    return dedupe_stations(station_sightings(raw, list_key)).select(*STATION_COLUMNS)
+    return stations_of(parsed_items(raw, list_key))
+
+
+def stations_of(items: DataFrame) -> DataFrame:
+    """One row per station id of already parsed items, first sighting kept."""
+    return dedupe_stations(sightings_of(items)).select(*STATION_COLUMNS)
 
 
 def load_stations(target: DataFrame, raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
@@ -36,7 +41,12 @@ def raw_prices(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
     A key listed several times keeps the row first by (ingestion_id, pos),
     chosen by a ``min`` over a struct (a hash aggregate, no sort).
     """
-    prices = valid_prices(unpivot_prices(raw, list_key))
+    return first_prices_of(parsed_items(raw, list_key))
+
+
+def first_prices_of(items: DataFrame) -> DataFrame:
+    """Valid prices of already parsed items, first per key by (ingestion_id, pos)."""
+    prices = valid_prices(prices_of(items))
     first = F.min(F.struct("ingestion_id", "pos", "price_eur_l")).alias("_first")
     return prices.groupBy(*PRICE_KEY).agg(first).select(*PRICE_KEY, F.col("_first.price_eur_l").alias("price_eur_l"))
 

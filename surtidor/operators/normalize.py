@@ -121,7 +121,11 @@ def unpivot_prices(raw: DataFrame, list_key: str = LIST_KEY, products: list[tupl
     so the payload is never re-read per product. Columns: ingestion_id,
     ingestion_ts, pos, ideess, product, price_eur_l.
     """
-    items = parsed_items(raw, list_key, products=products)
+    return prices_of(parsed_items(raw, list_key, products=products), products)
+
+
+def prices_of(items: DataFrame, products: list[tuple[int, str, str]] = PRODUCTS) -> DataFrame:
+    """Long price rows of already parsed items (see :func:`parsed_items`)."""
     f = F.col("f")
     rows = F.array(*[F.struct(F.lit(name).alias("product"), parse_decimal(f[key], 10, 3).alias("price_eur_l")) for _, name, key in products])
     return items.select(*CAPTURE_COLUMNS, "pos", f[STATION_ID_KEY].alias("ideess"), F.inline(rows))
@@ -134,7 +138,11 @@ def valid_prices(prices: DataFrame) -> DataFrame:
 
 def station_sightings(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
     """Every element with a station id, with trimmed attributes and decimal coordinates."""
-    items = parsed_items(raw, list_key)
+    return sightings_of(parsed_items(raw, list_key))
+
+
+def sightings_of(items: DataFrame) -> DataFrame:
+    """Station sightings of already parsed items (see :func:`parsed_items`)."""
     f = F.col("f")
     return items.select(
         *CAPTURE_COLUMNS,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surtidor.operators import ingest as ing
-from surtidor.operators import loads
+from surtidor.operators import loads, normalize
 from surtidor.plans.warehouse import PARTITION, Warehouse
 from surtidor.schemas import ETL_LOG, LIST_KEY, PRODUCTS
 
@@ -47,13 +47,35 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY) ->
     return IngestResult(appended=new, log=log, quarantined=rejected)
 
 
+def pending_captures(wh: Warehouse) -> DataFrame:
+    """RAW captures the SILVER loads have not processed yet.
+
+    Rows without an id (connectivity tests) cannot be marked and stay
+    pending; they carry no station list.
+    """
+    return wh.read("raw_captures").join(wh.read("loaded_captures").select("ingestion_id"), "ingestion_id", "left_anti")
+
+
 def load_silver(wh: Warehouse, raw: DataFrame | None = None, list_key: str = LIST_KEY) -> tuple[DataFrame, DataFrame]:
-    """Append new stations and new prices from RAW (or from the given RAW rows) to SILVER."""
-    raw = wh.read("raw_captures") if raw is None else raw
-    stations = wh.stage(loads.load_stations(wh.read("station_registry"), raw, list_key), "new_stations")
+    """Append new stations and new prices from pending RAW captures (or the given RAW rows).
+
+    The payloads are parsed once into the fields both loads need, and that
+    result is staged, so the station and price loads never re-read the JSON.
+    New price keys are checked only against the stored capture dates they
+    fall on. The processed capture ids are recorded last, so a failure
+    before that point only makes the next run parse them again.
+    """
+    pending = pending_captures(wh) if raw is None else raw
+    ids = wh.stage(pending.filter(F.col("ingestion_id").isNotNull()).select("ingestion_id", "ingestion_ts").distinct(), "pending_ids")
+    items = wh.stage(normalize.parsed_items(pending, list_key), "items")
+    stations = wh.stage(loads.stations_of(items).join(wh.read("station_registry").select("ideess"), "ideess", "left_anti"), "new_stations")
     wh.append("station_registry", stations)
-    prices = wh.stage(loads.load_prices(wh.read("price_history"), raw, list_key), "new_prices")
+    candidates = wh.stage(loads.first_prices_of(items), "price_candidates")
+    dates = candidates.select(F.to_date("ingestion_ts").alias(PARTITION)).distinct()
+    stored = wh.read("price_history", with_partition=True).join(dates, PARTITION, "left_semi")
+    prices = wh.stage(candidates.join(stored.select(*loads.PRICE_KEY), loads.PRICE_KEY, "left_anti"), "new_prices")
     wh.append("price_history", prices)
+    wh.append("loaded_captures", ids)
     return stations, prices
 
 

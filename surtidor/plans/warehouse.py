@@ -37,6 +37,7 @@ LAYOUT = {
     "station_registry": ("silver", False),
     "price_history": ("silver", True),
     "etl_runs": ("silver", False),
+    "loaded_captures": ("silver", False),
     "gold_stations": ("gold", False),
     "gold_products": ("gold", False),
     "gold_datetimes": ("gold", False),

@@ -143,6 +143,12 @@ GOLD_FACTS = _schema(
     ("price_eur_l", PRICE, True),
 )
 
+# Captures the SILVER loads have processed, so a refresh parses only new RAW rows.
+LOADED_CAPTURES = _schema(
+    ("ingestion_id", T.StringType(), False),
+    ("ingestion_ts", T.TimestampType(), True),
+)
+
 # Declared schema of every stored table, by its name in the warehouse.
 TABLES: dict[str, T.StructType] = {
     "raw_captures": RAW_CAPTURES,
@@ -152,6 +158,7 @@ TABLES: dict[str, T.StructType] = {
     "station_registry": SILVER_STATIONS,
     "price_history": SILVER_PRICES,
     "etl_runs": ETL_LOG,
+    "loaded_captures": LOADED_CAPTURES,
     "gold_stations": GOLD_STATIONS,
     "gold_products": GOLD_PRODUCTS,
     "gold_datetimes": GOLD_DATETIMES,
