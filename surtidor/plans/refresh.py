@@ -36,7 +36,14 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY) ->
     and new captures are both computed against RAW before it is appended to.
     Running the job again on the same files appends nothing to RAW.
     """
-    validated = wh.stage(ing.validate_captures(landed, list_key), "validated")
+    checked = ing.validate_captures(landed, list_key)
+    # Keep the cleaned document only for accepted files and the raw body only
+    # for rejected ones, so each file is staged once.
+    validated = wh.stage(
+        checked.withColumn("document", F.when(F.col("accepted"), F.col("document")))
+        .withColumn("body", F.when(~F.col("accepted"), F.col("body"))),
+        "validated",
+    )
     raw = wh.read("raw_captures")
     rejected = validated.filter(~F.col("accepted")).select("path", "run_id", "landed_at", "reason", "body")
     log = wh.stage(ing.ingestion_log(validated, raw), "ingestion_log")
@@ -74,6 +81,9 @@ def load_silver(wh: Warehouse, raw: DataFrame | None = None, list_key: str = LIS
     dates = candidates.select(F.to_date("ingestion_ts").alias(PARTITION)).distinct()
     stored = wh.read("price_history", with_partition=True).join(dates, PARTITION, "left_semi")
     prices = wh.stage(candidates.join(stored.select(*loads.PRICE_KEY), loads.PRICE_KEY, "left_anti"), "new_prices")
+    # Record the dates before the prices, so GOLD never misses a loaded date.
+    new_dates = prices.select(F.lit("date").alias("kind"), F.date_format(F.to_date("ingestion_ts"), "yyyy-MM-dd").alias("value")).distinct()
+    wh.append("gold_backlog", new_dates)
     wh.append("price_history", prices)
     wh.append("loaded_captures", ids)
     return stations, prices
@@ -86,7 +96,10 @@ def merge_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
     """
     facts = wh.stage(facts, "facts")
     target = wh.read("gold_facts", with_partition=True)
-    changed = loads.changed_fact_keys(target.drop(PARTITION), facts)
+    # Only the stored dates the source touches can change (partition pruning).
+    scope = wh.stage(facts.select(F.to_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_scope")
+    in_scope = target.join(scope, PARTITION, "left_semi").drop(PARTITION)
+    changed = loads.changed_fact_keys(in_scope, facts)
     dates = wh.stage(changed.select(F.to_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_dates")
     target_part = target.join(dates, PARTITION, "left_semi").drop(PARTITION)
     facts_part = facts.withColumn(PARTITION, F.to_date("ingestion_ts")).join(dates, PARTITION, "left_semi").drop(PARTITION)
@@ -96,17 +109,48 @@ def merge_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
     return wh.report_rejects("merge_fact", all_rejected, loads.FACT_KEY)
 
 
-def refresh_gold(wh: Warehouse, zone: str = "UTC") -> None:
-    """Upsert the GOLD station, product and time dimensions and the facts from SILVER."""
-    stations, rejected = loads.merge_dim_station(wh.read("gold_stations"), wh.read("station_registry"))
+def scoped_prices(wh: Warehouse, backlog: DataFrame) -> DataFrame:
+    """SILVER prices on backlog dates or of backlog stations (each row once).
+
+    The dates prune the date partitions of the SILVER table; both backlog
+    sides are small and distinct, so the left joins never repeat a row.
+    """
+    dates = backlog.filter(F.col("kind") == "date").select(F.to_date("value").alias(PARTITION), F.lit(True).alias("_d")).distinct()
+    ids = backlog.filter(F.col("kind") == "station").select(F.col("value").alias("ideess"), F.lit(True).alias("_s")).distinct()
+    prices = wh.read("price_history", with_partition=True)
+    hit = F.coalesce(F.col("_d"), F.lit(False)) | F.coalesce(F.col("_s"), F.lit(False))
+    return prices.join(dates, PARTITION, "left").join(ids, "ideess", "left").filter(hit).select(*[c for c in prices.columns if c != PARTITION])
+
+
+def refresh_gold(wh: Warehouse, zone: str = "UTC", full: bool | None = None) -> None:
+    """Upsert the GOLD station, product and time dimensions and the facts from SILVER.
+
+    Facts are merged for the backlog only: capture dates that gained SILVER
+    prices and stations new to GOLD, so a refresh costs in proportion to what
+    changed. The backlog is cleared last; after a failure the next refresh
+    merges it again. ``full`` reconciles every SILVER row (the default when
+    the fact table is still empty).
+    """
+    spark = wh.spark
+    if full is None:
+        full = wh.read("gold_facts").limit(1).count() == 0
+    target = wh.read("gold_stations")
+    stations, rejected = loads.merge_dim_station(target, wh.read("station_registry"))
+    stations = wh.stage(stations, "stations")
+    new_ids = stations.select("ideess").distinct().join(target.select("ideess"), "ideess", "left_anti")
+    wh.append("gold_backlog", new_ids.select(F.lit("station").alias("kind"), F.col("ideess").alias("value")))
+    backlog = wh.stage(wh.read("gold_backlog").distinct(), "backlog")
     wh.replace("gold_stations", stations)
     wh.report_rejects("merge_dim_station", rejected, ["ideess"])
-    products = loads.merge_dim_product(wh.read("gold_products"), loads.product_rows(wh.spark, PRODUCTS))
+    products = loads.merge_dim_product(wh.read("gold_products"), loads.product_rows(spark, PRODUCTS))
     wh.append("gold_products", wh.stage(products, "new_products"))
-    times = loads.merge_dim_datetime(wh.read("gold_datetimes"), wh.read("price_history"), zone)
+    prices = wh.read("price_history") if full else scoped_prices(wh, backlog)
+    times = loads.merge_dim_datetime(wh.read("gold_datetimes"), prices, zone)
     wh.append("gold_datetimes", wh.stage(times, "new_times"))
-    facts = loads.resolve_fact_keys(wh.read("price_history"), wh.read("gold_stations"))
+    facts = loads.resolve_fact_keys(prices, wh.read("gold_stations"))
     merge_facts(wh, facts)
+    remaining = wh.read("gold_backlog").join(backlog, ["kind", "value"], "left_anti")
+    wh.replace("gold_backlog", remaining)
 
 
 def etl_row(wh: Warehouse, now: dt.datetime, status: str, message: str | None, with_counts: bool) -> DataFrame:
@@ -165,4 +209,5 @@ def rebuild_gold(wh: Warehouse, zone: str = "UTC") -> DataFrame:
     wh.report_rejects("rebuild_facts", dupes, loads.FACT_KEY)
     staged = wh.stage(single.select(*loads.FACT_COLUMNS).withColumn(PARTITION, F.to_date("ingestion_ts")), "rebuilt_facts")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(wh.path("gold_facts"))
+    wh.replace("gold_backlog", spark.createDataFrame([], wh.read("gold_backlog").schema))
     return wh.read("gold_facts")

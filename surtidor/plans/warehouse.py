@@ -42,6 +42,7 @@ LAYOUT = {
     "gold_products": ("gold", False),
     "gold_datetimes": ("gold", False),
     "gold_facts": ("gold", True),
+    "gold_backlog": ("gold", False),
 }
 
 # Tables that are rewritten in place rather than appended to.

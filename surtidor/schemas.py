@@ -149,6 +149,13 @@ LOADED_CAPTURES = _schema(
     ("ingestion_ts", T.TimestampType(), True),
 )
 
+# SILVER changes not yet merged into the GOLD facts: capture dates with new
+# prices ('date', yyyy-MM-dd) and stations new to the GOLD dimension ('station', id).
+GOLD_BACKLOG = _schema(
+    ("kind", T.StringType(), False),
+    ("value", T.StringType(), False),
+)
+
 # Declared schema of every stored table, by its name in the warehouse.
 TABLES: dict[str, T.StructType] = {
     "raw_captures": RAW_CAPTURES,
@@ -159,6 +166,7 @@ TABLES: dict[str, T.StructType] = {
     "price_history": SILVER_PRICES,
     "etl_runs": ETL_LOG,
     "loaded_captures": LOADED_CAPTURES,
+    "gold_backlog": GOLD_BACKLOG,
     "gold_stations": GOLD_STATIONS,
     "gold_products": GOLD_PRODUCTS,
     "gold_datetimes": GOLD_DATETIMES,

@@ -6,6 +6,7 @@ import decimal
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from surtidor.operators import ingest as ing
 from surtidor.operators import loads, series
@@ -170,3 +171,22 @@ def test_validation_reasons(spark):
         "h": (False, None, "bad_json"),
         "i": (False, None, "no_list"),
     }
+
+
+def test_incremental_refreshes_with_a_failure_equal_one_full_refresh(spark, scratch, tmp_path):
+    files = landed(spark)
+    early = files.filter(F.col("path") == "landing/c1.json")
+    wh = Warehouse(spark, scratch)
+    jobs.ingest_landed(wh, early)
+    assert jobs.refresh(wh, NOW) == "OK"
+    jobs.ingest_landed(wh, files)
+    wh.append("raw_captures", smoke_row(spark))
+    assert jobs.refresh(wh, NOW, fail_after_silver=True).startswith("ERROR")
+    assert jobs.refresh(wh, NOW) == "OK"
+    assert wh.read("gold_backlog").count() == 0
+    full = Warehouse(spark, str(tmp_path / "full"))
+    jobs.ingest_landed(full, files)
+    full.append("raw_captures", smoke_row(spark))
+    assert jobs.refresh(full, NOW) == "OK"
+    for name in ("gold_facts", "gold_datetimes", "gold_stations", "price_history"):
+        assert Counter(tuple(r) for r in wh.read(name).collect()) == Counter(tuple(r) for r in full.read(name).collect()), name
