@@ -141,8 +141,7 @@ def refresh_etl_log(spark: SparkSession, root: str, now: dt.datetime = dt.dateti
     """The audit row a refresh appends, read back from the audit log."""
     wh = open_warehouse(spark, root, "refresh-log")
     jobs.refresh(wh, now)
-    own = spark.read.schema(wh.read("etl_runs").schema).parquet(wh.path("etl_runs"))
-    return own
+    return wh.read_own("etl_runs")
 
 
 def rebuild_gold_from_silver(spark: SparkSession, root: str) -> DataFrame:

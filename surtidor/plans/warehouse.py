@@ -70,8 +70,7 @@ class Warehouse:
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
-        for name in LAYOUT:
-            self._ensure(name)
+        self._ready: set[str] = set()
 
     # -- layout -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -85,7 +84,13 @@ class Warehouse:
         return schema
 
     def _ensure(self, name: str) -> None:
-        """Create the table folder if absent; copy a rewritten table's seed once."""
+        """Create the table folder if absent; copy a rewritten table's seed once.
+
+        Done on first use of each table, so a job pays only for the tables it touches.
+        """
+        if name in self._ready:
+            return
+        self._ready.add(name)
         writer_df = None
         if name in REWRITTEN and self.seed and name in self.seeded:
             writer_df = self._with_partition(name, self.spark.read.schema(TABLES[name]).parquet(table_path(self.seed, name)))
@@ -104,6 +109,7 @@ class Warehouse:
     # -- reads --------------------------------------------------------------
     def read(self, name: str, with_partition: bool = False) -> DataFrame:
         """The whole table: seed rows (for append-only tables) plus own rows."""
+        self._ensure(name)
         own = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
         cols = [f.name for f in TABLES[name].fields]
         if with_partition and LAYOUT[name][1]:
@@ -115,6 +121,12 @@ class Warehouse:
             return base.select(*cols).unionByName(own)
         return own
 
+    def read_own(self, name: str) -> DataFrame:
+        """Only the rows written into this warehouse (seed rows left out)."""
+        self._ensure(name)
+        cols = [f.name for f in TABLES[name].fields]
+        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name)).select(*cols)
+
     # -- writes -------------------------------------------------------------
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` to a staging folder of this run and read it back.
@@ -128,6 +140,7 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, conformed to the declared schema (a NULL key fails the write)."""
+        self._ensure(name)
         rows = self._with_partition(name, conform_table(df, TABLES[name], name))
         writer = rows.write.mode("append")
         if LAYOUT[name][1]:
@@ -136,12 +149,14 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a whole (unpartitioned) table with ``df``, through staging."""
+        self._ensure(name)
         staged = self.stage(conform_table(df, TABLES[name], name), f"{name}-new")
         staged.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
     def overwrite_dates(self, name: str, df: DataFrame) -> None:
         """Rewrite only the capture dates present in ``df`` (dynamic partition overwrite)."""
+        self._ensure(name)
         staged = self.stage(self._with_partition(name, conform_table(df, TABLES[name], name)), f"{name}-dates")
         (
             staged.write.mode("overwrite")

@@ -76,7 +76,7 @@ def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
     wh = open_warehouse(spark, root, "stream-ingest", seeded=("raw_captures",))
     landed = landing_stream(spark, root, "parquet", glob="landed_docs.parquet")
     ingest_stream(wh, landed, f"{wh.root}/_checkpoints/ingest")
-    return spark.read.schema(RAW_CAPTURES).parquet(wh.path("raw_captures")).select(*RAW_CAPTURES.fieldNames())
+    return wh.read_own("raw_captures")
 
 
 # -- SILVER loads ------------------------------------------------------------------------
@@ -94,7 +94,7 @@ def stream_load_prices(spark: SparkSession, root: str) -> DataFrame:
     """Stream RAW captures into SILVER prices; returns every price the stream appended."""
     wh = open_warehouse(spark, root, "stream-prices", seeded=("price_history",))
     load_prices_stream(wh, _raw_stream(spark, root, "raw_captures.parquet"), f"{wh.root}/_checkpoints/prices")
-    return spark.read.schema(SILVER_PRICES).parquet(wh.path("price_history")).select(*SILVER_PRICES.fieldNames())
+    return wh.read_own("price_history")
 
 
 def stream_load_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +114,7 @@ def stream_load_stations(spark: SparkSession, root: str) -> DataFrame:
         wh.append("station_registry", new)
 
     _run(landed, f"{wh.root}/_checkpoints/stations", handle)
-    schema = wh.read("station_registry").schema
-    return spark.read.schema(schema).parquet(wh.path("station_registry"))
+    return wh.read_own("station_registry")
 
 
 # -- current prices and changes -----------------------------------------------------------
