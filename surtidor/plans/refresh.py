@@ -208,6 +208,6 @@ def rebuild_gold(wh: Warehouse, zone: str = "UTC") -> DataFrame:
     single, dupes = loads.single_rows(facts, loads.FACT_KEY, ["station_key", "datetime_key", "price_eur_l"])
     wh.report_rejects("rebuild_facts", dupes, loads.FACT_KEY)
     staged = wh.stage(single.select(*loads.FACT_COLUMNS).withColumn(PARTITION, F.to_date("ingestion_ts")), "rebuilt_facts")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(wh.path("gold_facts"))
+    staged.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(wh.path("gold_facts"))
     wh.replace("gold_backlog", spark.createDataFrame([], wh.read("gold_backlog").schema))
     return wh.read("gold_facts")

@@ -142,10 +142,10 @@ class Warehouse:
         """Append rows, conformed to the declared schema (a NULL key fails the write)."""
         self._ensure(name)
         rows = self._with_partition(name, conform_table(df, TABLES[name], name))
-        writer = rows.write.mode("append")
         if LAYOUT[name][1]:
-            writer = writer.partitionBy(PARTITION)
-        writer.parquet(self.path(name))
+            rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(self.path(name))
+        else:
+            rows.write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a whole (unpartitioned) table with ``df``, through staging."""
@@ -158,8 +158,11 @@ class Warehouse:
         """Rewrite only the capture dates present in ``df`` (dynamic partition overwrite)."""
         self._ensure(name)
         staged = self.stage(self._with_partition(name, conform_table(df, TABLES[name], name)), f"{name}-dates")
+        # Rebalance by date: few files per date, while adaptive execution
+        # still splits a date too large for one task.
         (
-            staged.write.mode("overwrite")
+            staged.hint("rebalance", PARTITION)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(self.path(name))
