@@ -72,3 +72,24 @@ def test_stream_ingest_equals_batch_and_replay_adds_nothing(spark, scratch):
     # A batch replayed from scratch over the same RAW appends nothing.
     streams.ingest_stream(wh, landing_stream(spark, source, "parquet"), f"{scratch}/ckpt-replay")
     assert wh.read("raw_captures").count() == 4
+
+
+def test_stream_refresh_equals_batch_refresh_across_restart(spark, scratch):
+    import datetime as dt
+
+    now = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    files = landed(spark).orderBy("landed_at", "path").collect()
+    source = f"{scratch}/landing"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for row in files[:3]:
+        spark.createDataFrame([row], LANDED_DOCS).coalesce(1).write.mode("append").parquet(source)
+    streams.refresh_stream(wh, landing_stream(spark, source, "parquet", max_files=1), f"{scratch}/ckpt", now)
+    for row in files[3:]:
+        spark.createDataFrame([row], LANDED_DOCS).coalesce(1).write.mode("append").parquet(source)
+    streams.refresh_stream(wh, landing_stream(spark, source, "parquet", max_files=2), f"{scratch}/ckpt", now)
+    batch = Warehouse(spark, f"{scratch}/batch")
+    jobs.ingest_landed(batch, landed(spark))
+    assert jobs.refresh(batch, now) == "OK"
+    for name in ("raw_captures", "price_history", "station_registry", "gold_facts", "gold_datetimes"):
+        assert _bag(wh.read(name)) == _bag(batch.read(name)), name
+    assert {r.status for r in wh.read("etl_runs").collect()} == {"SUCCESS"}
