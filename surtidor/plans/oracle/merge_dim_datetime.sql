@@ -1,4 +1,5 @@
 -- Time dimension rows of the distinct SILVER capture times, parts in UTC.
-SELECT epoch_us(ingestion_ts) AS datetime_key, ingestion_ts, CAST(ingestion_ts AS DATE) AS fecha, strftime(ingestion_ts, '%H:%M:%S.%f') AS hora,
-  CAST(day(ingestion_ts) AS INTEGER) AS dia, CAST(month(ingestion_ts) AS INTEGER) AS mes, CAST(year(ingestion_ts) AS INTEGER) AS ano
-FROM (SELECT DISTINCT ingestion_ts FROM price_history WHERE ingestion_ts IS NOT NULL)
+WITH t AS (SELECT DISTINCT ingestion_ts, ingestion_ts AT TIME ZONE 'UTC' AS local_ts FROM price_history WHERE ingestion_ts IS NOT NULL)
+SELECT epoch_us(ingestion_ts) AS datetime_key, ingestion_ts, CAST(local_ts AS DATE) AS fecha, strftime(local_ts, '%H:%M:%S.%f') AS hora,
+  CAST(day(local_ts) AS INTEGER) AS dia, CAST(month(local_ts) AS INTEGER) AS mes, CAST(year(local_ts) AS INTEGER) AS ano
+FROM t
