@@ -11,9 +11,19 @@ from surtidor.schemas import LIST_KEY
 
 
 def _newest(raw: DataFrame, n: int) -> DataFrame:
-    # Top-n by time, ties by id with NULL first: Spark keeps only n rows per
-    # task (TakeOrderedAndProject), and the payload is parsed after the cut.
-    return raw.orderBy(F.col("ingestion_ts").desc_nulls_last(), F.col("ingestion_id").asc_nulls_first()).limit(n)
+    """The n newest captures, ties by id with NULL first.
+
+    The cut-off time is found first from the time column alone; it comes back
+    as one value and becomes a plain filter, so the Parquet reader skips every
+    row group (and date partition) older than it and reads few payloads. The
+    final top-n keeps only n rows per task (TakeOrderedAndProject).
+    """
+    order = [F.col("ingestion_ts").desc_nulls_last(), F.col("ingestion_id").asc_nulls_first()]
+    times = raw.select("ingestion_ts").filter(F.col("ingestion_ts").isNotNull())
+    cutoff, found = times.orderBy(F.col("ingestion_ts").desc()).limit(n).agg(F.min("ingestion_ts"), F.count(F.lit(1))).first()
+    # With fewer than n timed rows, untimed rows also make the cut: no filter.
+    recent = raw.filter(F.col("ingestion_ts") >= F.lit(cutoff)) if found == n else raw
+    return recent.orderBy(*order).limit(n)
 
 
 def latest_sample(raw: DataFrame, index: int = 0, list_key: str = LIST_KEY) -> DataFrame:
