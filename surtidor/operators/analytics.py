@@ -254,3 +254,28 @@ __all__ = [
     "rank_prices",
     "station_coordinates",
 ]
+
+
+def trend_changes(trend: DataFrame) -> DataFrame:
+    """Add the previous capture's mean price and the change to a price trend.
+
+    The window runs over one row per product and capture time (the trend
+    itself), whose size grows with the number of captures, not with stations.
+    """
+    order = Window.partitionBy("product").orderBy("ingestion_ts")
+    prev = F.lag("mean_price").over(order)
+    return trend.select(
+        "product", "ingestion_ts", "mean_price", prev.alias("prev_mean_price"), (F.col("mean_price") - prev).alias("change")
+    )
+
+
+def stale_series(current: DataFrame, hours: int) -> DataFrame:
+    """Series whose latest price is older than ``hours`` before the newest price time.
+
+    Columns: ideess, product, price_eur_l, ingestion_ts, hours_behind.
+    """
+    newest = current.select(F.max("ingestion_ts")).scalar()
+    behind = (F.unix_micros(newest) - F.unix_micros("ingestion_ts")) / F.lit(3_600_000_000)
+    return current.withColumn("hours_behind", behind.cast("double")).filter(F.col("hours_behind") > hours).select(
+        "ideess", "product", "price_eur_l", "ingestion_ts", "hours_behind"
+    )

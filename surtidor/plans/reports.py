@@ -348,3 +348,33 @@ def cross_filter_by_brand(spark: SparkSession, root: str, rotulo: str = "PETRONO
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of current prices per product."""
     return analytics.approx_price_quantiles(_current_with(spark, root))
+
+
+def cross_filter_by_municipality(
+    spark: SparkSession, root: str, provincia: str = "MARISMAL", municipio: str = "Villaclara"
+) -> DataFrame:
+    """Brand ranking recomputed inside one municipality (taken with its province).
+
+    Starting the linked rankings from a municipality: municipality names
+    repeat across provinces, so the selection names both.
+    """
+    return analytics.cross_filter_rankings(
+        _current_with(spark, root),
+        _t(spark, root, "station_registry"),
+        {"provincia": provincia, "municipio": municipio},
+        {"rotulo": ["rotulo"]},
+    ).select("dimension", F.col("rotulo").alias("value"), "product", "mean_price", "stations", "rank")
+
+
+def price_trend_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The trend line with its variation bars: mean price per product and capture,
+    the previous capture's mean and the change between them."""
+    return analytics.trend_changes(analytics.price_trend(_t(spark, root, "price_history")))
+
+
+def stale_stations(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Series whose current price is older than ``hours`` before the newest capture.
+
+    Their current price is a last known price, not a fresh one.
+    """
+    return analytics.stale_series(series.current_prices(_t(spark, root, "price_history")), hours)
