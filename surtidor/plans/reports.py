@@ -372,9 +372,12 @@ def price_trend_changes(spark: SparkSession, root: str) -> DataFrame:
     return analytics.trend_changes(analytics.price_trend(_t(spark, root, "price_history")))
 
 
-def stale_stations(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+def stale_stations(spark: SparkSession, root: str, hours: int = 3) -> DataFrame:
     """Series whose current price is older than ``hours`` before the newest capture.
 
+    With captures every three hours, the default flags series that missed the
+    latest capture round.
+
     Their current price is a last known price, not a fresh one.
     """
     return analytics.stale_series(series.current_prices(_t(spark, root, "price_history")), hours)
