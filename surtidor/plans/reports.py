@@ -376,7 +376,7 @@ def stale_stations(spark: SparkSession, root: str, hours: int = 3) -> DataFrame:
     """Series whose current price is older than ``hours`` before the newest capture.
 
     With captures every three hours, the default flags series that missed the
-    latest capture round.
+    latest capture cycle.
 
     Their current price is a last known price, not a fresh one.
     """

@@ -1,4 +1,7 @@
-"""Small hand-built captures (invented stations and prices) for behaviour tests."""
+"""Small hand-built captures for behaviour tests.
+
+All stations, brands, places and prices here are made up for the tests.
+"""
 
 from __future__ import annotations
 

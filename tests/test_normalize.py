@@ -27,6 +27,7 @@ def test_decimal_comma_conversion(spark):
 
 
 def _raw(spark, payloads):
+    # Capture rows made up for the test around the given payloads.
     rows = [(f"id{i}", at(2025, 12, 1, i), None, p, "u") for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, RAW_CAPTURES)
 

@@ -17,6 +17,7 @@ UTC = dt.timezone.utc
 
 
 def _rows(seed: int):
+    # Random price rows made up for the test, with duplicates and NULL prices.
     rnd = random.Random(seed)
     start = dt.datetime(2025, 11, 1, tzinfo=UTC)
     rows = []

@@ -12,6 +12,7 @@ from tests.fixtures import C2, at, document
 
 
 def test_landed_json_files_become_rows(spark, scratch):
+    # Landed files made up for the test.
     folder = os.path.join(scratch, "landing", "feed=0001", "2026", "01", "01")
     os.makedirs(folder)
     with open(os.path.join(folder, "capture_20260101T030000_1000010000001.json"), "w", encoding="utf-8") as f:

@@ -93,6 +93,7 @@ def test_failed_refresh_logs_error_and_rerun_repairs(spark, scratch, tmp_path):
 
 
 def test_merge_dim_station_overwrites_with_null_and_rejects_duplicates(spark):
+    # Stations made up for the test.
     target = spark.createDataFrame(
         [(11, "1", "A", "X", "M", "P", "C", D("1.000000"), D("2.000000")), (12, "2", "B", "Y", "M", "P", "C", None, None)], GOLD_STATIONS
     )
@@ -146,6 +147,7 @@ def test_rebuild_leaves_out_ambiguous_stations_and_keys(spark, scratch):
 
 
 def test_validation_reasons(spark):
+    # Landed bodies made up for the test, one per rejection reason.
     bom = "﻿"
     rows = [
         ("a", None, '{"ListaEESSPrecio": []}'),
