@@ -97,14 +97,14 @@ def stream_load_prices(spark: SparkSession, root: str) -> DataFrame:
     return wh.read_own("price_history")
 
 
-def stream_load_stations(spark: SparkSession, root: str) -> DataFrame:
-    """Stream landed files into RAW and insert the stations first seen in each batch.
+def station_load_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, available_now: bool = True, interval: str | None = None):
+    """Ingest landed files into RAW and insert the stations first seen in each batch.
 
-    Station attributes are frozen at first sight: a station already in the
-    station table is never updated by a later batch.
+    SILVER stations are fed from the stored RAW rows with the batch's
+    accepted ids, so a replayed batch inserts what a crashed attempt missed
+    and nothing twice. Station attributes are frozen at first sight: a station
+    already in the station table is never updated by a later batch.
     """
-    wh = open_warehouse(spark, root, "stream-stations", seeded=("station_registry",))
-    landed = landing_stream(spark, root, "parquet", glob="landed_docs.parquet")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         jobs.ingest_landed(wh, batch)
@@ -113,7 +113,17 @@ def stream_load_stations(spark: SparkSession, root: str) -> DataFrame:
         new = wh.stage(loads.load_stations(wh.read("station_registry"), captures), f"stations-{epoch}")
         wh.append("station_registry", new)
 
-    _run(landed, f"{wh.root}/_checkpoints/stations", handle)
+    return _run(landed, checkpoint, handle, available_now, interval)
+
+
+def stream_load_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed files into RAW and the stations they first show into SILVER.
+
+    Returns the stations the stream inserted.
+    """
+    wh = open_warehouse(spark, root, "stream-stations", seeded=("station_registry",))
+    landed = landing_stream(spark, root, "parquet", glob="landed_docs.parquet")
+    station_load_stream(wh, landed, f"{wh.root}/_checkpoints/stations")
     return wh.read_own("station_registry")
 
 

@@ -93,3 +93,21 @@ def test_stream_refresh_equals_batch_refresh_across_restart(spark, scratch):
     for name in ("raw_captures", "price_history", "station_registry", "gold_facts", "gold_datetimes"):
         assert _bag(wh.read(name)) == _bag(batch.read(name)), name
     assert {r.status for r in wh.read("etl_runs").collect()} == {"SUCCESS"}
+
+
+def test_stream_station_load_freezes_first_sighting(spark, scratch):
+    from tests.fixtures import C1, C3, at, document
+
+    # Landed files made up for the test: station 600 is BETA first, GAMMA later.
+    rows = [
+        ("landing/a.json", at(2026, 1, 1, 1), "a", at(2026, 1, 1, 0), "u", document(C1)),
+        ("landing/b.json", at(2026, 1, 1, 4), "b", at(2026, 1, 1, 3), "u", document(C3)),
+    ]
+    source = f"{scratch}/landing"
+    for row in rows:
+        spark.createDataFrame([row], LANDED_DOCS).coalesce(1).write.mode("append").parquet(source)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    handler_stream = landing_stream(spark, source, "parquet", max_files=1)
+    streams.station_load_stream(wh, handler_stream, f"{scratch}/ckpt")
+    got = {r.ideess: r.rotulo for r in wh.read("station_registry").collect()}
+    assert got == {"514": "ALFA", "600": "BETA", "700": "ALFA"}
