@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions.text import exact_mean
-from surtidor.operators.series import SERIES, current_prices, observations
+from surtidor.operators.series import observations
 
 STATION_ATTRIBUTES = ["rotulo", "municipio", "provincia", "ccaa", "lat", "lon"]
 
@@ -239,21 +239,6 @@ def approx_snapshot_summary(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-__all__ = [
-    "SERIES",
-    "approx_price_quantiles",
-    "approx_snapshot_summary",
-    "cross_filter_rankings",
-    "current_prices",
-    "extreme_stations",
-    "observations",
-    "price_bands",
-    "price_mart",
-    "price_trend",
-    "province_price_trend",
-    "rank_prices",
-    "station_coordinates",
-]
 
 
 def trend_changes(trend: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from surtidor.functions.payload import list_elements
 from surtidor.functions.text import parse_decimal
-from surtidor.operators.normalize import CAPTURE_COLUMNS, flatten_stations, parsed_items, station_sightings
-from surtidor.schemas import ATTRIBUTE_KEYS, COORDINATE_KEYS, LIST_KEY, PRODUCTS, STATION_ID_KEY
+from surtidor.operators.normalize import flatten_stations, parsed_items, station_sightings
+from surtidor.schemas import ATTRIBUTE_KEYS, COORDINATE_KEYS, LIST_KEY, PRODUCTS
 
 
 def capture_summary(raw: DataFrame) -> DataFrame:
@@ -168,8 +168,6 @@ def late_captures(candidates: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CAPTURE_COLUMNS",
-    "STATION_ID_KEY",
     "capture_counts",
     "capture_summary",
     "duplicate_keys",

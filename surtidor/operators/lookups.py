@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surtidor.functions.payload import element_fields, list_elements
-from surtidor.operators.series import SERIES, current_prices
+from surtidor.operators.series import current_prices
 from surtidor.schemas import LIST_KEY
 
 
@@ -65,4 +65,4 @@ def run_history(etl_log: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["SERIES", "current_price_of_station", "latest_sample", "probe_field", "run_history", "station_history", "stations_in"]
+__all__ = ["current_price_of_station", "latest_sample", "probe_field", "run_history", "station_history", "stations_in"]
