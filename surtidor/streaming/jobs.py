@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from surtidor.schemas import RAW_CAPTURES, SILVER_PRICES
 from surtidor.sources.landing import landing_stream
-from surtidor.streaming.sinks import BUCKET, BucketedTable
+from surtidor.streaming.sinks import BUCKET, BucketedTable, DatedTable
 
 UTC = dt.timezone.utc
 
@@ -195,48 +196,105 @@ CHANGES = T.StructType(
 )
 
 
-def price_changes_stream(spark: SparkSession, prices: DataFrame, obs: BucketedTable, changes: BucketedTable, checkpoint: str, available_now: bool = True):
-    """Maintain the change table as observations stream in, late ones placed by time.
+@dataclass
+class ChangeStore:
+    """State of the price-change stream.
 
-    Each batch merges its observations into the stored ones (a key seen again
-    keeps its smallest price), then recomputes the changes of the touched
-    buckets, so the row after a late observation is corrected too.
+    ``obs`` holds one observation per key and ``changes`` the change rows,
+    both partitioned by capture date; ``last`` holds the latest observation of
+    every series, cut into hash buckets.
     """
-    staging = f"{checkpoint}-staging"
 
-    def merge_obs(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        both = stored.unionByName(batch.select(*stored.columns))
-        return both.groupBy("bucket", "ideess", "product", "ingestion_ts").agg(F.min("price_eur_l").alias("price_eur_l"))
+    obs: DatedTable
+    changes: DatedTable
+    last: BucketedTable
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        tag = f"{epoch}-{uuid.uuid4().hex[:6]}"
-        fresh = series.observations(batch)
-        obs.rewrite(fresh, merge_obs, f"{staging}/obs-{tag}")
-        touched = obs.read(with_bucket=True).join(
-            _touched(fresh, obs), BUCKET, "left_semi"
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, buckets: int = 64) -> ChangeStore:
+        return cls(
+            DatedTable(spark, f"{root}/observations", OBS, KEY),
+            DatedTable(spark, f"{root}/price_changes", CHANGES, KEY),
+            BucketedTable(spark, f"{root}/last_observation", OBS, series.SERIES, buckets),
         )
 
-        def recompute(stored: DataFrame, _batch: DataFrame) -> DataFrame:
-            return series.changes_of(touched.drop(BUCKET)).withColumn(BUCKET, F.pmod(F.xxhash64("ideess", "product"), F.lit(obs.buckets)).cast("int"))
 
-        changes.rewrite(fresh, recompute, f"{staging}/chg-{tag}")
+KEY = [*series.SERIES, "ingestion_ts"]
 
-    return _run(prices, checkpoint, handle, available_now)
 
+def price_changes_stream(spark: SparkSession, prices: DataFrame, store: ChangeStore, checkpoint: str, available_now: bool = True):
+    """Maintain the change table as observations stream in, late ones placed by time.
 
-def _touched(fresh: DataFrame, table: BucketedTable) -> DataFrame:
-    from surtidor.streaming.sinks import with_bucket
+    Per batch, only keys that are new or lower a stored price count. A
+    series whose new rows all come after its last stored observation is
+    extended from that observation alone, and its rows are upserted into the
+    newest dates. A series with a late row is recomputed from its stored
+    history (in day buckets, see :mod:`surtidor.operators.series`) from the
+    late row on, so the row after it is corrected too. Writes go changes,
+    then the last observations, then the observations, so a batch replayed
+    after a crash at any point reaches the same tables.
+    """
+    staging = f"{checkpoint}-staging"
 
-    return with_bucket(fresh, table.keys, table.buckets).select(BUCKET).distinct()
+    def handle(batch: DataFrame, epoch: int) -> None:
+        tag = f"{epoch}-{uuid.uuid4().hex[:6]}"
+
+        def stage(df: DataFrame, name: str) -> DataFrame:
+            path = f"{staging}/{name}-{tag}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        fresh = series.observations(batch)
+        stored = store.obs.on_dates_of(fresh).select(*KEY, F.col("price_eur_l").alias("_old"))
+        candidates = fresh.join(stored, KEY, "left")
+        updates = stage(
+            candidates.filter(F.col("_old").isNull() | (F.col("price_eur_l") < F.col("_old"))).select(*OBS.fieldNames()),
+            "updates",
+        )
+        if updates.isEmpty():
+            return
+        last = store.last.read().select(*series.SERIES, F.col("ingestion_ts").alias("_last_ts"), F.col("price_eur_l").alias("_last_price"))
+        kinds = stage(
+            updates.groupBy(*series.SERIES)
+            .agg(F.min("ingestion_ts").alias("_first_new"))
+            .join(last, series.SERIES, "left")
+            .withColumn("_late", F.coalesce(F.col("_first_new") <= F.col("_last_ts"), F.lit(False))),
+            "kinds",
+        )
+        # Series extended in time order: the last stored observation anchors the first new row.
+        in_order = kinds.filter(~F.col("_late"))
+        anchors = in_order.filter(F.col("_last_ts").isNotNull()).select(
+            *series.SERIES, F.col("_last_ts").alias("ingestion_ts"), F.col("_last_price").alias("price_eur_l")
+        )
+        extended = updates.join(in_order.select(*series.SERIES), series.SERIES, "left_semi").unionByName(anchors)
+        appended = series.changes_of(extended).join(anchors.select(*KEY), KEY, "left_anti")
+        # Series with a late row: recompute from the late row on over the whole stored series.
+        late = kinds.filter(F.col("_late")).select(*series.SERIES, "_first_new")
+        history = store.obs.read().join(late.select(*series.SERIES), series.SERIES, "left_semi")
+        late_updates = updates.join(late.select(*series.SERIES), series.SERIES, "left_semi")
+        merged = history.unionByName(late_updates).groupBy(*KEY).agg(F.min("price_eur_l").alias("price_eur_l"))
+        redone = series.changes_of(merged).join(late, series.SERIES).filter(F.col("ingestion_ts") >= F.col("_first_new")).drop("_first_new")
+        emitted = stage(appended.unionByName(redone), "emitted")
+        store.changes.upsert(emitted, f"{staging}/changes-{tag}")
+
+        def newest(stored_last: DataFrame, batch_rows: DataFrame) -> DataFrame:
+            both = stored_last.unionByName(batch_rows.select(*stored_last.columns))
+            best = F.max(F.struct(F.col("ingestion_ts"), (-F.col("price_eur_l")).alias("neg"))).alias("_b")
+            return both.groupBy(*series.SERIES, BUCKET).agg(best).select(
+                *series.SERIES, F.col("_b.ingestion_ts").alias("ingestion_ts"), (-F.col("_b.neg")).alias("price_eur_l"), BUCKET
+            )
+
+        store.last.rewrite(updates, newest, f"{staging}/last-{tag}")
+        store.obs.upsert(updates, f"{staging}/obs-{tag}")
+
+    return _run(prices, checkpoint, handle, available_now)
 
 
 def stream_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stream SILVER prices into a price-change table; returns the final table."""
     wh = open_warehouse(spark, root, "stream-changes", seeded=())
-    obs = BucketedTable(spark, f"{wh.root}/serving/observations", OBS, ["ideess", "product"])
-    changes = BucketedTable(spark, f"{wh.root}/serving/price_changes", CHANGES, ["ideess", "product"])
-    price_changes_stream(spark, _price_stream(spark, root, "price_history.parquet"), obs, changes, f"{wh.root}/_checkpoints/changes")
-    return changes.read()
+    store = ChangeStore.at(spark, f"{wh.root}/serving")
+    price_changes_stream(spark, _price_stream(spark, root, "price_history.parquet"), store, f"{wh.root}/_checkpoints/changes")
+    return store.changes.read()
 
 
 # -- whole refresh -------------------------------------------------------------------------

@@ -48,3 +48,44 @@ class BucketedTable:
         merged.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(merged.schema).parquet(staging)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
+
+
+DATE = "capture_date"
+
+
+class DatedTable:
+    """A Parquet table partitioned by the UTC date of its ``ingestion_ts``.
+
+    Upserts rewrite only the dates their rows fall on: for rows arriving in
+    time order that is the newest day, whatever the length of history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, keys: list[str]):
+        self.spark, self.path, self.keys = spark, path, keys
+        stored = spark.createDataFrame([], schema).withColumn(DATE, F.lit(None).cast("date"))
+        stored.write.mode("ignore").partitionBy(DATE).parquet(path)
+        self.stored_schema = stored.schema
+
+    def read(self, with_date: bool = False) -> DataFrame:
+        df = self.spark.read.schema(self.stored_schema).parquet(self.path)
+        return df if with_date else df.drop(DATE)
+
+    def on_dates_of(self, rows: DataFrame) -> DataFrame:
+        """Stored rows on the dates ``rows`` fall on (partition pruning), with the date column."""
+        dates = rows.select(F.to_date("ingestion_ts").alias(DATE)).distinct()
+        return self.read(with_date=True).join(dates, DATE, "left_semi")
+
+    def upsert(self, rows: DataFrame, staging: str) -> None:
+        """Replace stored rows with the same key by ``rows`` and add the new ones."""
+        dated = rows.withColumn(DATE, F.to_date("ingestion_ts"))
+        kept = self.on_dates_of(rows).join(rows.select(*self.keys), self.keys, "left_anti")
+        merged = kept.unionByName(dated.select(*kept.columns))
+        merged.write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.schema(merged.schema).parquet(staging)
+        (
+            staged.hint("rebalance", DATE)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DATE)
+            .parquet(self.path)
+        )

@@ -48,13 +48,31 @@ def test_stream_price_changes_equals_batch_across_restart(spark, data_dir, scrat
     prices = spark.read.schema(SILVER_PRICES).parquet(f"{data_dir}/sf0.001/price_history.parquet")
     first, second = prices.randomSplit([0.5, 0.5], seed=3)
     source = f"{scratch}/in"
-    obs = BucketedTable(spark, f"{scratch}/obs", streams.OBS, ["ideess", "product"], buckets=8)
-    changes = BucketedTable(spark, f"{scratch}/chg", streams.CHANGES, ["ideess", "product"], buckets=8)
+    store = streams.ChangeStore.at(spark, f"{scratch}/store", buckets=8)
     _split(first, source, 2, 5)
-    streams.price_changes_stream(spark, _prices_stream(spark, source), obs, changes, f"{scratch}/ckpt")
+    streams.price_changes_stream(spark, _prices_stream(spark, source), store, f"{scratch}/ckpt")
     _split(second, source, 2, 6)
-    streams.price_changes_stream(spark, _prices_stream(spark, source), obs, changes, f"{scratch}/ckpt")
-    assert _bag(changes.read()) == _bag(series.price_changes(prices))
+    streams.price_changes_stream(spark, _prices_stream(spark, source), store, f"{scratch}/ckpt")
+    assert _bag(store.changes.read()) == _bag(series.price_changes(prices))
+
+
+def test_stream_price_changes_in_time_order_and_replayed(spark, data_dir, scratch):
+    prices = spark.read.schema(SILVER_PRICES).parquet(f"{data_dir}/odd/price_history.parquet")
+    source = f"{scratch}/in"
+    cut1, cut2 = "2025-11-15", "2025-11-25"
+    for part in (
+        prices.filter(F.col("ingestion_ts") < cut1),
+        prices.filter((F.col("ingestion_ts") >= cut1) & (F.col("ingestion_ts") < cut2)),
+        prices.filter(F.col("ingestion_ts") >= cut2),
+    ):
+        part.coalesce(1).write.mode("append").parquet(source)
+    store = streams.ChangeStore.at(spark, f"{scratch}/store", buckets=8)
+    streams.price_changes_stream(spark, _prices_stream(spark, source), store, f"{scratch}/ckpt")
+    want = _bag(series.price_changes(prices))
+    assert _bag(store.changes.read()) == want
+    # The same files streamed again from a new checkpoint change nothing.
+    streams.price_changes_stream(spark, _prices_stream(spark, source), store, f"{scratch}/ckpt-again")
+    assert _bag(store.changes.read()) == want
 
 
 def test_stream_ingest_equals_batch_and_replay_adds_nothing(spark, scratch):
