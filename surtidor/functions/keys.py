@@ -25,3 +25,20 @@ def time_key(ts: Column | str) -> Column:
     """Key of a capture instant: its microseconds since the epoch (exactly unique)."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.unix_micros(col)
+
+
+def latest_cheapest_order(ts: Column | str, price: Column | str) -> Column:
+    """An order key for "latest time first, then smallest price", as one decimal.
+
+    ``ts`` microseconds times 10^11 plus (10^10 minus the price in
+    thousandths): the greatest key is the latest time and, among rows at that
+    time, the smallest price. Prices of decimal(10,3) span fewer than 10^11
+    thousandths, so the parts never overlap. Being one fixed-width value, it
+    lets ``max_by`` run as a hash aggregate instead of a sort.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    p = F.col(price) if isinstance(price, str) else price
+    wide = "decimal(38,0)"
+    micros = F.unix_micros(t).cast(wide)
+    thousandths = (p * F.lit(1000)).cast(wide)
+    return micros * F.lit(10**11).cast(wide) + (F.lit(10**10).cast(wide) - thousandths)

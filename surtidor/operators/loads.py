@@ -67,8 +67,10 @@ def single_rows(source: DataFrame, key: list[str], values: list[str]) -> tuple[D
     several and are returned with their row count ``n``. An upsert must not
     fan one key out into several target rows.
     """
-    grouped = source.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*values)).alias("_v"))
-    accepted = grouped.filter(F.col("n") == 1).select(*key, *[F.col("_v")[v].alias(v) for v in values])
+    # With one row per accepted key, the minimum of each column is that row's
+    # value; per-column minimums keep numeric values in a hash aggregate.
+    grouped = source.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), *[F.min(v).alias(v) for v in values])
+    accepted = grouped.filter(F.col("n") == 1).select(*key, *values)
     rejected = grouped.filter(F.col("n") > 1).select(*key, "n")
     return accepted, rejected
 

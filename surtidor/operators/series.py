@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surtidor.functions.keys import latest_cheapest_order
 from surtidor.schemas import DIFF
 
 SERIES = ["ideess", "product"]
@@ -35,18 +36,18 @@ def current_prices(prices: DataFrame, as_of=None) -> DataFrame:
     """Latest known price of every series, with the capture time it comes from.
 
     ``as_of`` (a timestamp or None) limits the history to rows not after it.
-    One aggregation: the greatest (time, -price) pair per series is the latest
-    time with its smallest price, so no window and no second shuffle is needed,
-    and the partial aggregate keeps a hot series from reaching one task whole.
+    One hash aggregation: the price with the greatest "latest time, then
+    smallest price" key (see :func:`latest_cheapest_order`), so no window and
+    no second shuffle is needed, and the partial aggregate keeps a hot series
+    from reaching one task whole.
     """
     rows = prices.filter(F.col("price_eur_l").isNotNull())
     if as_of is not None:
         rows = rows.filter(F.col("ingestion_ts") <= F.lit(as_of).cast("timestamp"))
-    latest = F.max(F.struct(F.col("ingestion_ts"), (-F.col("price_eur_l")).alias("neg"))).alias("latest")
-    return rows.groupBy(*SERIES).agg(latest).select(
-        *SERIES,
-        (-F.col("latest.neg")).alias("price_eur_l"),
-        F.col("latest.ingestion_ts").alias("ingestion_ts"),
+    order = latest_cheapest_order("ingestion_ts", "price_eur_l")
+    return rows.groupBy(*SERIES).agg(
+        F.max_by("price_eur_l", order).alias("price_eur_l"),
+        F.max("ingestion_ts").alias("ingestion_ts"),
     )
 
 
@@ -77,9 +78,10 @@ def previous_values(obs: DataFrame, value: str = "price_eur_l", bucket: str = DE
     framed = obs.withColumn("_bucket", _bucket("ingestion_ts", bucket))
     inner = Window.partitionBy(*part).orderBy("ingestion_ts")
     with_lag = framed.withColumn("_prev_in", F.lag(value).over(inner)).withColumn("_rn", F.row_number().over(inner))
-    summary = framed.groupBy(*part).agg(F.max(F.struct("ingestion_ts", value)).alias("_last"))
+    # Times are unique within a series, so the value at the latest time is well defined.
+    summary = framed.groupBy(*part).agg(F.max_by(value, "ingestion_ts").alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = summary.select(*part, F.lag(F.col("_last")[value]).over(across).alias("_carry"))
+    carry = summary.select(*part, F.lag("_last").over(across).alias("_carry"))
     joined = with_lag.join(carry, part, "left")
     prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev_in"))
     return joined.withColumn(f"prev_{value}", prev).drop("_prev_in", "_rn", "_carry", "_bucket")
