@@ -15,14 +15,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from surtidor.functions.keys import latest_cheapest_order
 from surtidor.operators import loads, series
 from surtidor.operators import ingest as ing
 from surtidor.plans import refresh as jobs
 from surtidor.plans.jobs import open_warehouse
 from surtidor.plans.warehouse import Warehouse
-from pyspark.sql import types as T
-
 from surtidor.schemas import RAW_CAPTURES, SILVER_PRICES
 from surtidor.sources.landing import landing_stream
 from surtidor.streaming.sinks import BUCKET, BucketedTable, DatedTable
@@ -146,12 +146,11 @@ def current_prices_stream(spark: SparkSession, prices: DataFrame, target: Bucket
     the state store; each batch's updated series are upserted into the target
     bucket by bucket. An older row never wins, so arrival order is irrelevant.
     """
-    latest = F.max(F.struct(F.col("ingestion_ts"), (-F.col("price_eur_l")).alias("neg"))).alias("latest")
+    order = latest_cheapest_order("ingestion_ts", "price_eur_l")
     agg = (
         prices.filter(F.col("price_eur_l").isNotNull())
         .groupBy("ideess", "product")
-        .agg(latest)
-        .select("ideess", "product", (-F.col("latest.neg")).alias("price_eur_l"), F.col("latest.ingestion_ts").alias("ingestion_ts"))
+        .agg(F.max_by("price_eur_l", order).alias("price_eur_l"), F.max("ingestion_ts").alias("ingestion_ts"))
     )
     staging = f"{checkpoint}-staging"
 
@@ -278,10 +277,10 @@ def price_changes_stream(spark: SparkSession, prices: DataFrame, store: ChangeSt
 
         def newest(stored_last: DataFrame, batch_rows: DataFrame) -> DataFrame:
             both = stored_last.unionByName(batch_rows.select(*stored_last.columns))
-            best = F.max(F.struct(F.col("ingestion_ts"), (-F.col("price_eur_l")).alias("neg"))).alias("_b")
-            return both.groupBy(*series.SERIES, BUCKET).agg(best).select(
-                *series.SERIES, F.col("_b.ingestion_ts").alias("ingestion_ts"), (-F.col("_b.neg")).alias("price_eur_l"), BUCKET
-            )
+            order = latest_cheapest_order("ingestion_ts", "price_eur_l")
+            return both.groupBy(*series.SERIES, BUCKET).agg(
+                F.max("ingestion_ts").alias("ingestion_ts"), F.max_by("price_eur_l", order).alias("price_eur_l")
+            ).select(*series.SERIES, "ingestion_ts", "price_eur_l", BUCKET)
 
         store.last.rewrite(updates, newest, f"{staging}/last-{tag}")
         store.obs.upsert(updates, f"{staging}/obs-{tag}")
