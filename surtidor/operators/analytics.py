@@ -264,3 +264,18 @@ def stale_series(current: DataFrame, hours: int) -> DataFrame:
     return current.withColumn("hours_behind", behind.cast("double")).filter(F.col("hours_behind") > hours).select(
         "ideess", "product", "price_eur_l", "ingestion_ts", "hours_behind"
     )
+
+
+def price_dispersion(prices: DataFrame, stations: DataFrame) -> DataFrame:
+    """Spread and standard deviation of prices per product, province and capture.
+
+    Each observation joins the station rows of its id (k rows count k
+    times). Columns: product, provincia, ingestion_ts, stations (distinct
+    ids), spread (max - min, exact), stddev (population, double).
+    """
+    obs = observations(prices).join(stations.select("ideess", "provincia"), "ideess", "inner")
+    return obs.groupBy("product", "provincia", "ingestion_ts").agg(
+        F.count_distinct("ideess").alias("stations"),
+        (F.max("price_eur_l") - F.min("price_eur_l")).alias("spread"),
+        F.stddev_pop(F.col("price_eur_l").cast("double")).alias("stddev"),
+    )

@@ -182,3 +182,23 @@ __all__ = [
     "station_attribute_conflicts",
     "table_counts",
 ]
+
+
+def capture_gaps(raw: DataFrame, slot_hours: int = 3) -> DataFrame:
+    """Capture slots with no stored capture, per endpoint.
+
+    Slots are ``slot_hours`` wide and aligned to the epoch; each endpoint
+    (``source_url``) is expected in every slot between its first and last
+    capture. Rows without a capture id (connectivity tests) are not captures.
+    The slot grid is generated per endpoint and grows with the time span, not
+    with the number of stations. Columns: source_url, slot_start.
+    """
+    width = slot_hours * 3600
+    slot = F.timestamp_seconds(F.floor(F.unix_seconds("ingestion_ts") / width) * width)
+    seen = raw.filter(F.col("ingestion_id").isNotNull() & F.col("ingestion_ts").isNotNull()).select("source_url", slot.alias("slot_start"))
+    span = seen.groupBy("source_url").agg(F.min("slot_start").alias("_lo"), F.max("slot_start").alias("_hi"))
+    grid = span.select(
+        "source_url",
+        F.explode(F.sequence("_lo", "_hi", F.make_dt_interval(hours=F.lit(slot_hours)))).alias("slot_start"),
+    )
+    return grid.join(seen.distinct(), ["source_url", "slot_start"], "left_anti")

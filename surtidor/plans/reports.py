@@ -381,3 +381,13 @@ def stale_stations(spark: SparkSession, root: str, hours: int = 3) -> DataFrame:
     Their current price is a last known price, not a fresh one.
     """
     return analytics.stale_series(series.current_prices(_t(spark, root, "price_history")), hours)
+
+
+def capture_gaps(spark: SparkSession, root: str, slot_hours: int = 3) -> DataFrame:
+    """Three-hour capture slots with no stored capture, per endpoint."""
+    return checks.capture_gaps(_t(spark, root, "raw_captures"), slot_hours)
+
+
+def price_dispersion(spark: SparkSession, root: str) -> DataFrame:
+    """Price spread and standard deviation per product, province and capture time."""
+    return analytics.price_dispersion(_t(spark, root, "price_history"), _t(spark, root, "station_registry"))
