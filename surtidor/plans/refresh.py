@@ -24,9 +24,16 @@ MESSAGE_LIMIT = 500
 
 @dataclass
 class IngestResult:
+    """What one ingestion wrote, read back from storage."""
+
     appended: DataFrame
     log: DataFrame
     quarantined: DataFrame
+    validated: DataFrame
+
+    def accepted_ids(self) -> DataFrame:
+        """Run ids of every accepted file, stored in RAW before or now."""
+        return self.validated.filter("accepted").select(F.col("run_id").alias("ingestion_id")).distinct()
 
 
 def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY) -> IngestResult:
@@ -51,7 +58,7 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY) ->
     wh.append("quarantine", rejected)
     wh.append("raw_captures", new)
     wh.append("ingestion_log", log)
-    return IngestResult(appended=new, log=log, quarantined=rejected)
+    return IngestResult(appended=new, log=log, quarantined=rejected, validated=validated)
 
 
 def pending_captures(wh: Warehouse) -> DataFrame:

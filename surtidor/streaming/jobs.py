@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from surtidor.functions.keys import latest_cheapest_order
 from surtidor.operators import loads, series
-from surtidor.operators import ingest as ing
 from surtidor.plans import refresh as jobs
 from surtidor.plans.jobs import open_warehouse
 from surtidor.plans.warehouse import Warehouse
@@ -108,8 +107,7 @@ def station_load_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, avail
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        jobs.ingest_landed(wh, batch)
-        ids = ing.validate_captures(batch).filter("accepted").select(F.col("run_id").alias("ingestion_id")).distinct()
+        ids = jobs.ingest_landed(wh, batch).accepted_ids()
         captures = wh.read("raw_captures").join(ids, "ingestion_id", "left_semi")
         new = wh.stage(loads.load_stations(wh.read("station_registry"), captures), f"stations-{epoch}")
         wh.append("station_registry", new)
@@ -307,8 +305,7 @@ def refresh_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, now: dt.da
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        jobs.ingest_landed(wh, batch)
-        ids = ing.validate_captures(batch).filter("accepted").select(F.col("run_id").alias("ingestion_id")).distinct()
+        ids = jobs.ingest_landed(wh, batch).accepted_ids()
         captures = wh.read("raw_captures").join(ids, "ingestion_id", "left_semi")
         clock = now or dt.datetime.now(UTC)
         try:

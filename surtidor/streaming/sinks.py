@@ -41,7 +41,10 @@ class BucketedTable:
         (both with the bucket column) and returns the new rows of those buckets.
         The result is staged before the overwrite, since it reads the table.
         """
-        batch = with_bucket(batch, self.keys, self.buckets)
+        # The micro-batch is written once, so its plan (and any state update
+        # behind it) runs once however often it is read below.
+        batch.write.mode("overwrite").parquet(f"{staging}-in")
+        batch = with_bucket(self.spark.read.schema(batch.schema).parquet(f"{staging}-in"), self.keys, self.buckets)
         touched = batch.select(BUCKET).distinct()
         stored = self.read(with_bucket=True).join(touched, BUCKET, "left_semi")
         merged = merge(stored, batch)
