@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surtidor.functions.keys import natural_key, time_key
+from surtidor.functions.times import wall_time
 from surtidor.operators.normalize import dedupe_stations, parsed_items, prices_of, sightings_of, valid_prices
 from surtidor.schemas import ATTRIBUTES, COORDINATES, LIST_KEY, PRODUCTS, STATION_COLUMNS
 
@@ -114,7 +115,7 @@ def datetime_rows(times: DataFrame, zone: str = "UTC") -> DataFrame:
     dia, mes, ano the day, month and year. The key is the instant in epoch
     microseconds, so every instant has its own key in every run.
     """
-    local = F.from_utc_timestamp(F.col("ingestion_ts"), zone)
+    local = wall_time("ingestion_ts", zone)
     return times.select(
         time_key("ingestion_ts").alias("datetime_key"),
         "ingestion_ts",

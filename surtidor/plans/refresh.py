@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surtidor.operators import ingest as ing
+from surtidor.functions.times import utc_date
 from surtidor.operators import loads, normalize
 from surtidor.plans.warehouse import PARTITION, Warehouse
 from surtidor.schemas import ETL_LOG, LIST_KEY, PRODUCTS
@@ -85,11 +86,11 @@ def load_silver(wh: Warehouse, raw: DataFrame | None = None, list_key: str = LIS
     stations = wh.stage(loads.stations_of(items).join(wh.read("station_registry").select("ideess"), "ideess", "left_anti"), "new_stations")
     wh.append("station_registry", stations)
     candidates = wh.stage(loads.first_prices_of(items), "price_candidates")
-    dates = candidates.select(F.to_date("ingestion_ts").alias(PARTITION)).distinct()
+    dates = candidates.select(utc_date("ingestion_ts").alias(PARTITION)).distinct()
     stored = wh.read("price_history", with_partition=True).join(dates, PARTITION, "left_semi")
     prices = wh.stage(candidates.join(stored.select(*loads.PRICE_KEY), loads.PRICE_KEY, "left_anti"), "new_prices")
     # Record the dates before the prices, so GOLD never misses a loaded date.
-    new_dates = prices.select(F.lit("date").alias("kind"), F.date_format(F.to_date("ingestion_ts"), "yyyy-MM-dd").alias("value")).distinct()
+    new_dates = prices.select(F.lit("date").alias("kind"), F.date_format(utc_date("ingestion_ts"), "yyyy-MM-dd").alias("value")).distinct()
     wh.append("gold_backlog", new_dates)
     wh.append("price_history", prices)
     wh.append("loaded_captures", ids)
@@ -104,12 +105,12 @@ def merge_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
     facts = wh.stage(facts, "facts")
     target = wh.read("gold_facts", with_partition=True)
     # Only the stored dates the source touches can change (partition pruning).
-    scope = wh.stage(facts.select(F.to_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_scope")
+    scope = wh.stage(facts.select(utc_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_scope")
     in_scope = target.join(scope, PARTITION, "left_semi").drop(PARTITION)
     changed = loads.changed_fact_keys(in_scope, facts)
-    dates = wh.stage(changed.select(F.to_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_dates")
+    dates = wh.stage(changed.select(utc_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_dates")
     target_part = target.join(dates, PARTITION, "left_semi").drop(PARTITION)
-    facts_part = facts.withColumn(PARTITION, F.to_date("ingestion_ts")).join(dates, PARTITION, "left_semi").drop(PARTITION)
+    facts_part = facts.withColumn(PARTITION, utc_date("ingestion_ts")).join(dates, PARTITION, "left_semi").drop(PARTITION)
     merged, rejected = loads.merge_fact(target_part, facts_part)
     wh.overwrite_dates("gold_facts", merged)
     _, all_rejected = loads.single_rows(facts, loads.FACT_KEY, ["price_eur_l"])
@@ -214,7 +215,7 @@ def rebuild_gold(wh: Warehouse, zone: str = "UTC") -> DataFrame:
     facts = loads.resolve_fact_keys(wh.read("price_history"), wh.read("gold_stations"))
     single, dupes = loads.single_rows(facts, loads.FACT_KEY, ["station_key", "datetime_key", "price_eur_l"])
     wh.report_rejects("rebuild_facts", dupes, loads.FACT_KEY)
-    staged = wh.stage(single.select(*loads.FACT_COLUMNS).withColumn(PARTITION, F.to_date("ingestion_ts")), "rebuilt_facts")
+    staged = wh.stage(single.select(*loads.FACT_COLUMNS).withColumn(PARTITION, utc_date("ingestion_ts")), "rebuilt_facts")
     staged.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(wh.path("gold_facts"))
     wh.replace("gold_backlog", spark.createDataFrame([], wh.read("gold_backlog").schema))
     return wh.read("gold_facts")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surtidor.functions.times import utc_date
 from surtidor.operators.conform import conform_table
 from surtidor.schemas import TABLES
 from surtidor.sources.tables import table_path
@@ -103,7 +104,7 @@ class Warehouse:
 
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
         if LAYOUT[name][1]:
-            return df.withColumn(PARTITION, F.to_date(F.col("ingestion_ts")))
+            return df.withColumn(PARTITION, utc_date("ingestion_ts"))
         return df
 
     # -- reads --------------------------------------------------------------

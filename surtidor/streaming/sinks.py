@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surtidor.functions.times import utc_date
+
 BUCKET = "bucket"
 
 
@@ -75,12 +77,12 @@ class DatedTable:
 
     def on_dates_of(self, rows: DataFrame) -> DataFrame:
         """Stored rows on the dates ``rows`` fall on (partition pruning), with the date column."""
-        dates = rows.select(F.to_date("ingestion_ts").alias(DATE)).distinct()
+        dates = rows.select(utc_date("ingestion_ts").alias(DATE)).distinct()
         return self.read(with_date=True).join(dates, DATE, "left_semi")
 
     def upsert(self, rows: DataFrame, staging: str) -> None:
         """Replace stored rows with the same key by ``rows`` and add the new ones."""
-        dated = rows.withColumn(DATE, F.to_date("ingestion_ts"))
+        dated = rows.withColumn(DATE, utc_date("ingestion_ts"))
         kept = self.on_dates_of(rows).join(rows.select(*self.keys), self.keys, "left_anti")
         merged = kept.unionByName(dated.select(*kept.columns))
         merged.write.mode("overwrite").parquet(staging)

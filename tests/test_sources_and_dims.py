@@ -42,3 +42,20 @@ def test_product_dimension_is_seeded_once(spark):
     first = loads.merge_dim_product(empty, products)
     assert sorted((r.product_key, r.product) for r in first.collect()) == [(1, "Gasoleo A"), (2, "Gasolina 95"), (3, "AdBlue")]
     assert loads.merge_dim_product(first, products).count() == 0
+
+
+def test_calendar_fields_do_not_depend_on_the_session_zone(spark):
+    from surtidor.functions.times import utc_date
+
+    times = spark.createDataFrame([(at(2025, 12, 31, 23, 30),)], "ingestion_ts timestamp")
+    seen = set()
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = loads.datetime_rows(times, "Europe/Madrid").first()
+            d = times.select(utc_date("ingestion_ts")).first()[0]
+            seen.add((r.fecha, r.hora, r.dia, r.mes, r.ano, r.datetime_key, d))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert seen == {(dt.date(2026, 1, 1), "00:30:00.000000", 1, 1, 2026, 1767223800000000, dt.date(2025, 12, 31))}
