@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surtidor.operators import ingest as ing
-from surtidor.operators import loads, series
+from surtidor.operators import checks, loads, series
 from surtidor.operators.conform import conform_table
 from surtidor.plans import refresh as jobs
 from surtidor.plans.warehouse import Warehouse
@@ -67,6 +67,10 @@ def test_golden_refresh(spark, scratch):
     assert diesel == {"600": D("1.419"), "514": D("1.479"), "700": D("1.500")}
     latest = {r.ideess for r in series.latest_capture_prices(wh.read("price_history")).filter("product = 'Gasoleo A'").collect()}
     assert latest == {"514", "600"}
+    # After a refresh the grain and the references hold.
+    assert checks.duplicate_keys(wh.read("price_history"), ["ingestion_ts", "ideess", "product"], "price_eur_l").count() == 0
+    assert checks.duplicate_keys(wh.read("gold_facts"), ["ideess", "product_key", "ingestion_ts"]).count() == 0
+    assert checks.orphan_keys(wh.read("price_history"), wh.read("station_registry")).count() == 0
 
 
 def test_second_refresh_changes_only_the_log(spark, scratch):
