@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions.keys import latest_cheapest_order
+from surtidor.functions.times import utc_date
 from surtidor.schemas import DIFF
 
 SERIES = ["ideess", "product"]
@@ -142,3 +143,23 @@ def stable_periods(prices: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame
         F.min("price_eur_l").alias("price_eur_l"),
         F.count(F.lit(1)).alias("observations"),
     ).select(*SERIES, "first_ts", "last_ts", "price_eur_l", "observations")
+
+
+def change_frequency(changes: DataFrame) -> DataFrame:
+    """How often and how much each series changes price.
+
+    From change rows (see :func:`changes_of`): ``changes`` counts ups and
+    downs, ``days`` the distinct UTC capture dates observed, ``changes_per_day``
+    their ratio, and ``mean_abs_change`` the mean size of a change (NULL with
+    no change). One hash aggregate per series.
+    """
+    moved = F.col("direction").isin("up", "down")
+    day = utc_date("ingestion_ts")
+    agg = changes.groupBy(*SERIES).agg(
+        F.count(F.when(moved, 1)).alias("changes"),
+        F.count_distinct(day).alias("days"),
+        F.avg(F.when(moved, F.abs(F.col("diff")).cast("double"))).alias("mean_abs_change"),
+    )
+    return agg.withColumn("changes_per_day", F.col("changes") / F.col("days")).select(
+        *SERIES, "changes", "days", "changes_per_day", "mean_abs_change"
+    )

@@ -391,3 +391,8 @@ def capture_gaps(spark: SparkSession, root: str, slot_hours: int = 3) -> DataFra
 def price_dispersion(spark: SparkSession, root: str) -> DataFrame:
     """Price spread and standard deviation per product, province and capture time."""
     return analytics.price_dispersion(_t(spark, root, "price_history"), _t(spark, root, "station_registry"))
+
+
+def price_change_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and product: price changes, days observed, changes per day and mean change size."""
+    return series.change_frequency(series.price_changes(_t(spark, root, "price_history")))
