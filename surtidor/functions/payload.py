@@ -39,11 +39,15 @@ def element_fields(element: Column | str, keys: list[str]) -> Column:
     return F.from_json(col, schema, {"mode": "PERMISSIVE"})
 
 
+def strip_bom(text: Column | str) -> Column:
+    """The text without one leading byte-order mark (U+FEFF); otherwise unchanged."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(F.startswith(col, F.lit(_BOM)), F.substring(col, 2, 1 << 30)).otherwise(col)
+
+
 def clean_document(body: Column | str) -> Column:
     """A landed file's document: one leading byte-order mark and outer white space removed."""
-    col = F.col(body) if isinstance(body, str) else body
-    no_bom = F.when(F.startswith(col, F.lit(_BOM)), F.substring(col, 2, 1 << 30)).otherwise(col)
-    return F.regexp_replace(no_bom, r"^\s+|\s+$", "")
+    return F.regexp_replace(strip_bom(body), r"^\s+|\s+$", "")
 
 
 def document_list_size(document: Column | str, list_key: str = LIST_KEY) -> tuple[Column, Column, Column]:

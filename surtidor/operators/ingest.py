@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surtidor.functions.payload import clean_document, document_list_size
+from surtidor.functions.payload import clean_document, document_list_size, strip_bom
 from surtidor.schemas import LIST_KEY
 
-_BOM = "﻿"
 RAW_COLUMNS = ["ingestion_id", "ingestion_ts", "record_count", "payload", "source_url"]
 
 
@@ -27,16 +26,15 @@ def read_captures(landed: DataFrame) -> DataFrame:
 
     The payload is the body with one leading byte-order mark removed and is
     otherwise untouched. Columns: path, ingestion_id, ingestion_ts, payload,
-    source_url.
+    source_url, and landed_at for ordering copies of one capture.
     """
-    body = F.col("body")
-    payload = F.when(F.startswith(body, F.lit(_BOM)), F.substring(body, 2, 1 << 30)).otherwise(body)
     return landed.select(
         "path",
         F.col("run_id").alias("ingestion_id"),
         capture_time().alias("ingestion_ts"),
-        payload.alias("payload"),
+        strip_bom("body").alias("payload"),
         "source_url",
+        "landed_at",
     )
 
 

@@ -49,9 +49,7 @@ def validate_captures(spark: SparkSession, root: str) -> DataFrame:
 def append_captures(spark: SparkSession, root: str) -> DataFrame:
     """Append landed captures with an unseen run id to RAW (no document check)."""
     wh = open_warehouse(spark, root, "append", seeded=("raw_captures",))
-    incoming = ing.read_captures(read_table(spark, root, "landed_docs")).join(
-        read_table(spark, root, "landed_docs").select("path", "landed_at"), "path"
-    )
+    incoming = ing.read_captures(read_table(spark, root, "landed_docs"))
     rows = incoming.select("ingestion_id", "ingestion_ts", F.lit(None).cast("bigint").alias("record_count"), "payload", "source_url", "landed_at", "path")
     new = wh.stage(ing.append_captures(wh.read("raw_captures"), rows), "appended")
     wh.append("raw_captures", new)

@@ -108,7 +108,7 @@ def station_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
 # -- Landed files --------------------------------------------------------------------------
 def read_captures(spark: SparkSession, root: str) -> DataFrame:
     """Landed files as RAW-shaped rows, one per file, before validation."""
-    return ing.read_captures(_t(spark, root, "landed_docs"))
+    return ing.read_captures(_t(spark, root, "landed_docs")).drop("landed_at")
 
 
 def validate_captures_report(spark: SparkSession, root: str) -> DataFrame:
