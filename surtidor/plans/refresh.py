@@ -76,25 +76,40 @@ def load_silver(wh: Warehouse, raw: DataFrame | None = None, list_key: str = LIS
 
     The payloads are parsed once into the fields both loads need, and that
     result is staged, so the station and price loads never re-read the JSON.
-    New price keys are checked only against the stored capture dates they
-    fall on. The processed capture ids are recorded last, so a failure
-    before that point only makes the next run parse them again.
+    The processed capture ids are recorded last, so a failure before that
+    point only makes the next run parse them again.
     """
     pending = pending_captures(wh) if raw is None else raw
     ids = wh.stage(pending.filter(F.col("ingestion_id").isNotNull()).select("ingestion_id", "ingestion_ts").distinct(), "pending_ids")
     items = wh.stage(normalize.parsed_items(pending, list_key), "items")
+    stations = append_new_stations(wh, items)
+    prices = append_new_prices(wh, items)
+    wh.append("loaded_captures", ids)
+    return stations, prices
+
+
+def append_new_stations(wh: Warehouse, items: DataFrame) -> DataFrame:
+    """Append the stations of parsed items that SILVER lacks (first sighting kept)."""
     stations = wh.stage(loads.stations_of(items).join(wh.read("station_registry").select("ideess"), "ideess", "left_anti"), "new_stations")
     wh.append("station_registry", stations)
+    return stations
+
+
+def append_new_prices(wh: Warehouse, items: DataFrame) -> DataFrame:
+    """Append the valid prices of parsed items whose key SILVER lacks.
+
+    New keys are checked only against the stored capture dates they fall on
+    (partition pruning), and those dates enter the GOLD backlog before the
+    prices are written, so GOLD never misses a loaded date.
+    """
     candidates = wh.stage(loads.first_prices_of(items), "price_candidates")
     dates = candidates.select(utc_date("ingestion_ts").alias(PARTITION)).distinct()
     stored = wh.read("price_history", with_partition=True).join(dates, PARTITION, "left_semi")
     prices = wh.stage(candidates.join(stored.select(*loads.PRICE_KEY), loads.PRICE_KEY, "left_anti"), "new_prices")
-    # Record the dates before the prices, so GOLD never misses a loaded date.
     new_dates = prices.select(F.lit("date").alias("kind"), F.date_format(utc_date("ingestion_ts"), "yyyy-MM-dd").alias("value")).distinct()
     wh.append("gold_backlog", new_dates)
     wh.append("price_history", prices)
-    wh.append("loaded_captures", ids)
-    return stations, prices
+    return prices
 
 
 def merge_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:

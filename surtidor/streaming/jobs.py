@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surtidor.functions.keys import latest_cheapest_order
-from surtidor.operators import loads, series
+from surtidor.operators import loads, normalize, series
 from surtidor.plans import refresh as jobs
 from surtidor.plans.jobs import open_warehouse
 from surtidor.plans.warehouse import Warehouse
@@ -81,11 +81,15 @@ def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
 
 # -- SILVER loads ------------------------------------------------------------------------
 def load_prices_stream(wh: Warehouse, raw: DataFrame, checkpoint: str, available_now: bool = True, interval: str | None = None):
-    """Append each new valid price key of arriving RAW captures to SILVER exactly once."""
+    """Append each new valid price key of arriving RAW captures to SILVER exactly once.
+
+    Each batch is parsed once and checked only against the stored dates its
+    prices fall on, so a batch costs in proportion to its own size.
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = wh.stage(loads.load_prices(wh.read("price_history"), batch), f"prices-{epoch}")
-        wh.append("price_history", new)
+        items = wh.stage(normalize.parsed_items(batch), f"items-{epoch}")
+        jobs.append_new_prices(wh, items)
 
     return _run(raw, checkpoint, handle, available_now, interval)
 
