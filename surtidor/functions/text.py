@@ -33,3 +33,14 @@ def exact_mean(total: Column, count: Column) -> Column:
     compare equal (ranking ties) and different means never collapse.
     """
     return total / count.cast(T.DecimalType(20, 0))
+
+
+def mean_as_double(total: Column, count: Column, scale: int = 3) -> Column:
+    """The mean of decimals with ``scale`` places as a correctly rounded double.
+
+    The sum is scaled to an exact integer (exact as a double below 2^53) and
+    divided once, so the result is the exact mean rounded once, the same in
+    any engine that divides the same two numbers.
+    """
+    unit = 10**scale
+    return (total * F.lit(unit)).cast("double") / (count * F.lit(unit)).cast("double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surtidor.functions.text import exact_mean
+from surtidor.functions.text import exact_mean, mean_as_double
 from surtidor.operators.series import observations
 
 STATION_ATTRIBUTES = ["rotulo", "municipio", "provincia", "ccaa", "lat", "lon"]
@@ -121,7 +121,7 @@ def _trend(obs: DataFrame, groups: list[str], distinct_stations: bool) -> DataFr
         F.max("price_eur_l").alias("max_price"),
         stations.alias("stations"),
     )
-    return agg.withColumn("mean_price", exact_mean(F.col("_sum"), F.col("_n")).cast("double")).drop("_sum", "_n")
+    return agg.withColumn("mean_price", mean_as_double(F.col("_sum"), F.col("_n"))).drop("_sum", "_n")
 
 
 def price_trend(prices: DataFrame, last_days: int | None = None) -> DataFrame:
@@ -156,13 +156,15 @@ def province_price_trend(prices: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def _mean_aggs():
+    # The exact decimal mean orders the groups; the double is for display.
+    total, count = F.sum("price_eur_l"), F.count("price_eur_l")
+    return [exact_mean(total, count).alias("_mean"), mean_as_double(total, count).alias("mean_price")]
+
+
 def _ranked(agg: DataFrame, partition: list[str]) -> DataFrame:
     order = Window.partitionBy(*partition).orderBy(F.col("_mean").asc())
-    return (
-        agg.withColumn("rank", F.rank().over(order))
-        .withColumn("mean_price", F.col("_mean").cast("double"))
-        .drop("_mean")
-    )
+    return agg.withColumn("rank", F.rank().over(order)).drop("_mean")
 
 
 def rank_prices(current: DataFrame, stations: DataFrame, by: list[str]) -> DataFrame:
@@ -174,10 +176,7 @@ def rank_prices(current: DataFrame, stations: DataFrame, by: list[str]) -> DataF
     Columns: product, mean_price, stations, rank, then the ``by`` columns.
     """
     joined = current.join(stations.select("ideess", *by), "ideess", "inner")
-    agg = joined.groupBy("product", *by).agg(
-        exact_mean(F.sum("price_eur_l"), F.count("price_eur_l")).alias("_mean"),
-        F.count(F.lit(1)).alias("stations"),
-    )
+    agg = joined.groupBy("product", *by).agg(*_mean_aggs(), F.count(F.lit(1)).alias("stations"))
     return _ranked(agg, ["product"]).select("product", "mean_price", "stations", "rank", *by)
 
 
@@ -205,7 +204,7 @@ def cross_filter_rankings(
     joined = current.join(s, "ideess", "inner")
     sets = [[F.col("product"), *[F.col(c) for c in group]] for group in dimensions.values()]
     agg = joined.groupingSets(sets, "product", *cols).agg(
-        exact_mean(F.sum("price_eur_l"), F.count("price_eur_l")).alias("_mean"),
+        *_mean_aggs(),
         F.count(F.lit(1)).alias("stations"),
         F.grouping_id().alias("_gid"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions.keys import latest_cheapest_order
+from surtidor.functions.text import mean_as_double
 from surtidor.functions.times import utc_date
 from surtidor.schemas import DIFF
 
@@ -158,7 +159,7 @@ def change_frequency(changes: DataFrame) -> DataFrame:
     agg = changes.groupBy(*SERIES).agg(
         F.count(F.when(moved, 1)).alias("changes"),
         F.count_distinct(day).alias("days"),
-        F.avg(F.when(moved, F.abs(F.col("diff")).cast("double"))).alias("mean_abs_change"),
+        mean_as_double(F.sum(F.when(moved, F.abs(F.col("diff")))), F.count(F.when(moved, 1))).alias("mean_abs_change"),
     )
     return agg.withColumn("changes_per_day", F.col("changes") / F.col("days")).select(
         *SERIES, "changes", "days", "changes_per_day", "mean_abs_change"

@@ -5,4 +5,4 @@ j AS (SELECT c.*, r.provincia, r.municipio FROM cur c JOIN station_registry r ON
 g AS (SELECT 'provincia' AS dimension, provincia, CAST(NULL AS VARCHAR) AS municipio, product, CAST(sum(CAST(price_eur_l * 1000 AS HUGEINT)) AS HUGEINT) AS s, count(*) AS n FROM j GROUP BY provincia, product
       UNION ALL SELECT 'municipio', provincia, municipio, product, CAST(sum(CAST(price_eur_l * 1000 AS HUGEINT)) AS HUGEINT), count(*) FROM j GROUP BY provincia, municipio, product),
 ranked AS (SELECT g.*, 1 + (SELECT count(*) FROM g g2 WHERE g2.dimension = g.dimension AND g2.product = g.product AND g2.s * g.n < g.s * g2.n) AS rank FROM g)
-SELECT dimension, provincia, municipio, product, CAST(s AS DOUBLE) / 1000 / n AS mean_price, n AS stations, CAST(rank AS INTEGER) AS rank FROM ranked
+SELECT dimension, provincia, municipio, product, CAST(s AS DOUBLE) / (CAST(n AS DOUBLE) * 1000) AS mean_price, n AS stations, CAST(rank AS INTEGER) AS rank FROM ranked

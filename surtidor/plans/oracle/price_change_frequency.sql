@@ -3,5 +3,5 @@ WITH obs AS (SELECT ideess, product, ingestion_ts, min(price_eur_l) AS price_eur
 chg AS (SELECT *, price_eur_l - lag(price_eur_l) OVER (PARTITION BY ideess, product ORDER BY ingestion_ts) AS diff FROM obs)
 SELECT ideess, product, count(*) FILTER (WHERE diff <> 0) AS changes, count(DISTINCT CAST(ingestion_ts AT TIME ZONE 'UTC' AS DATE)) AS days,
   count(*) FILTER (WHERE diff <> 0) / count(DISTINCT CAST(ingestion_ts AT TIME ZONE 'UTC' AS DATE)) AS changes_per_day,
-  avg(abs(CAST(diff AS DOUBLE))) FILTER (WHERE diff <> 0) AS mean_abs_change
+  CAST(sum(abs(diff) * 1000) FILTER (WHERE diff <> 0) AS DOUBLE) / (CAST(count(*) FILTER (WHERE diff <> 0) AS DOUBLE) * 1000) AS mean_abs_change
 FROM chg GROUP BY ideess, product
