@@ -62,13 +62,43 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY) ->
     return IngestResult(appended=new, log=log, quarantined=rejected, validated=validated)
 
 
+def _same_capture(left_id, left_ts, right_id, right_ts):
+    return left_id.eqNullSafe(right_id) & left_ts.eqNullSafe(right_ts)
+
+
 def pending_captures(wh: Warehouse) -> DataFrame:
     """RAW captures the SILVER loads have not processed yet.
 
-    Rows without an id (connectivity tests) cannot be marked and stay
-    pending; they carry no station list.
+    Pending keys (capture id and time, compared null-safely) are found from
+    those two columns alone. Payloads are then read only from the capture
+    dates and the time window holding pending captures: date partitions are
+    pruned and older row groups skipped, so a refresh does not read the
+    whole RAW history.
     """
-    return wh.read("raw_captures").join(wh.read("loaded_captures").select("ingestion_id"), "ingestion_id", "left_anti")
+    raw = wh.read("raw_captures", with_partition=True)
+    loaded = wh.read("loaded_captures").select(F.col("ingestion_id").alias("_lid"), F.col("ingestion_ts").alias("_lts"))
+    keys = raw.select("ingestion_id", "ingestion_ts", PARTITION)
+    unseen = keys.join(loaded, _same_capture(keys["ingestion_id"], keys["ingestion_ts"], loaded["_lid"], loaded["_lts"]), "left_anti")
+    pending = wh.stage(unseen.distinct(), "pending_keys")
+    lo, hi, first_day, last_day, n = pending.agg(
+        F.min("ingestion_ts"), F.max("ingestion_ts"), F.min(PARTITION), F.max(PARTITION), F.count(F.lit(1))
+    ).first()
+    cols = [c for c in raw.columns if c != PARTITION]
+    if n == 0:
+        return raw.select(*cols).filter(F.lit(False))
+    window = raw
+    if lo is not None:
+        # Bounds widened by a day: they only pre-filter (partition pruning and
+        # row-group skipping); the key match below keeps the result exact.
+        day = dt.timedelta(days=1)
+        in_time = F.col("ingestion_ts").between(F.lit(lo - day), F.lit(hi + day))
+        in_days = F.col(PARTITION).between(F.lit(first_day - day), F.lit(last_day + day))
+        # Untimed rows sit in the NULL date partition; each filter stays pure
+        # (partition column only, data column only) so both can be pushed.
+        window = raw.filter(in_days | F.col(PARTITION).isNull()).filter(in_time | F.col("ingestion_ts").isNull())
+    wanted = pending.select(F.col("ingestion_id").alias("_pid"), F.col("ingestion_ts").alias("_pts"))
+    match = _same_capture(window["ingestion_id"], window["ingestion_ts"], wanted["_pid"], wanted["_pts"])
+    return window.join(wanted, match, "left_semi").select(*cols)
 
 
 def load_silver(wh: Warehouse, raw: DataFrame | None = None, list_key: str = LIST_KEY) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +110,7 @@ def load_silver(wh: Warehouse, raw: DataFrame | None = None, list_key: str = LIS
     point only makes the next run parse them again.
     """
     pending = pending_captures(wh) if raw is None else raw
-    ids = wh.stage(pending.filter(F.col("ingestion_id").isNotNull()).select("ingestion_id", "ingestion_ts").distinct(), "pending_ids")
+    ids = wh.stage(pending.select("ingestion_id", "ingestion_ts").distinct(), "pending_ids")
     items = wh.stage(normalize.parsed_items(pending, list_key), "items")
     stations = append_new_stations(wh, items)
     prices = append_new_prices(wh, items)

@@ -143,9 +143,10 @@ GOLD_FACTS = _schema(
     ("price_eur_l", PRICE, True),
 )
 
-# Captures the SILVER loads have processed, so a refresh parses only new RAW rows.
+# Captures the SILVER loads have processed, keyed by (ingestion_id, ingestion_ts)
+# compared null-safely, so a refresh parses only new RAW rows.
 LOADED_CAPTURES = _schema(
-    ("ingestion_id", T.StringType(), False),
+    ("ingestion_id", T.StringType(), True),
     ("ingestion_ts", T.TimestampType(), True),
 )
 
