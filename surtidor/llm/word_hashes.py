@@ -18,6 +18,8 @@ _BYTE_CODES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+# Another way to tell words apart: every ASCII byte but letters and digits separates them.
+LETTERS_ONLY = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 2)
 _PLACES = _RNG.integers(1, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
 
@@ -49,12 +51,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
 
 
-def _hash_words(data: np.ndarray, offsets: np.ndarray, first_row: int) -> Words:
+def _hash_words(data: np.ndarray, offsets: np.ndarray, first_row: int, separators: np.ndarray) -> Words:
     text = data[offsets[0] : offsets[-1]]
     bounds = offsets - offsets[0]
     if not len(text):
         return Words(first_row, np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
-    inside = ~_IS_SPACE[text]
+    inside = ~separators[text]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = bounds[:-1][(bounds[:-1] < len(text))]
@@ -73,13 +75,13 @@ def _hash_words(data: np.ndarray, offsets: np.ndarray, first_row: int) -> Words:
     return Words(first_row, mix(sums + lengths.astype(np.uint64)), np.searchsorted(starts, bounds))
 
 
-def hashed_words(texts: pa.Array) -> Iterator[Words]:
+def hashed_words(texts: pa.Array, separators: np.ndarray = _IS_SPACE) -> Iterator[Words]:
     """Word hashes of every row, in chunks of whole documents of about :data:`CHUNK_BYTES`."""
     data, offsets = text_bytes(texts)
     row = 0
     while row < len(offsets) - 1:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
-        yield _hash_words(data, offsets[row : end + 1], row)
+        yield _hash_words(data, offsets[row : end + 1], row, separators)
         row = end
 
 
