@@ -67,7 +67,7 @@ def _digits(text: str) -> str:
 def spans(text: str) -> list[tuple[int, int, int]]:
     """Kind (index in :data:`KINDS`), start and end of all personal data, by kind, then start."""
     found = [(0, *span) for span in emails(text)]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p := p.lstrip("0")) < 4 and int(p or 0) < 256 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
     found += [(2, *m.span()) for m in _CARD.finditer(text) if len(m[0]) < 38 and 13 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
     if "+" in text:
         found += [(3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
