@@ -35,6 +35,9 @@ BAND_ROWS = 4
 SIMILAR_PERCENT = 75
 # Expected members of a bucket compared with all others in the first tier; each next tier has 16 times as many.
 FIRST_TIER = 8
+# Buckets above this size are compared in tiles inside tasks, so their pairs never become rows.
+PAIR_ROWS_UP_TO = 64
+TILE = 512
 
 
 def min_max_signatures(hashes: np.ndarray, starts: np.ndarray, permutations: int) -> np.ndarray:
@@ -114,6 +117,63 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, both.select("a", "b").schema)
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of common hashes of every set on the left with every set on the right."""
+    out = np.zeros((len(left), len(right)), np.float32)
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.minimum(np.searchsorted(common, flat), max(len(common) - 1, 0))
+        held = common[at] == flat if len(common) else np.zeros(len(flat), bool)
+        return owner[held], at[held]
+
+    (rows, x), (cols, y) = places(left), places(right)
+    for low in range(0, len(common), 4096):
+        wide = min(4096, len(common) - low)
+        a, b = np.zeros((len(left), wide), np.float32), np.zeros((len(right), wide), np.float32)
+        for grid, owner, at in ((a, rows, x), (b, cols, y)):
+            now = (at >= low) & (at < low + wide)
+            grid[owner[now], at[now] - low] = 1
+        out += a @ b.T
+    return out
+
+
+def _tile_links(members: DataFrame, sets: DataFrame, step: int, percent: int) -> DataFrame:
+    """Links (a, b) between the members of tier ``step`` and the rest of their large buckets.
+
+    Members are dealt to tiles of a bounded size; a task compares one tile of
+    tier members with one tile of all and returns a link per component met.
+    """
+    full = members.join(sets, "id")
+    part = lambda parts: F.pmod(F.xxhash64("id", "bucket"), parts)
+    tiles = lambda size: F.ceil(size / TILE).cast("bigint")
+    theirs, ours = tiles(F.col("m")), tiles(F.least("m", F.lit(2 * FIRST_TIER * 16**step)))
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))
+    # Aliases keep the two sides apart, though both come from the same table.
+    columns = [F.col(c).alias(c) for c in ("bucket", "p", "x", "id", "root", "hashes")]
+    pivots = full.filter(F.col("tier") == step).withColumn("p", part(ours)).withColumn("x", every(theirs)).select(*columns)
+    others = full.withColumn("x", part(theirs)).withColumn("p", every(ours)).select("bucket", "p", "x", "id", "root", "hashes")
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        empty = pa.table({"a": left.column("id").slice(0, 0), "b": left.column("id").slice(0, 0)})
+        if not len(left) or not len(right):
+            return empty
+        sides = [[np.frombuffer(h.as_buffer(), np.uint64) for h in side.column("hashes")] for side in (left, right)]
+        sizes = [np.array([len(s) for s in side]) for side in sides]
+        shared = shared_counts(*sides)
+        roots = [np.unique(pa.concat_arrays([*left.column("root").chunks, *right.column("root").chunks]).to_numpy(zero_copy_only=False), return_inverse=True)[1]]
+        mine, other = roots[0][: len(left)], roots[0][len(left) :]
+        linked = (100 * shared >= percent * (sizes[0][:, None] + sizes[1][None, :] - shared)) & (mine[:, None] != other[None, :])
+        i, j = np.nonzero(linked)
+        _, first = np.unique(np.column_stack([mine[i], other[j]]), axis=0, return_index=True)
+        return pa.table({"a": left.column("id").take(pa.array(i[first])), "b": right.column("id").take(pa.array(j[first]))}) if len(first) else empty
+
+    keys = ["bucket", "p", "x"]
+    kind = members.schema["id"].dataType
+    return pivots.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+
+
 def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Component of every node after adding ``links`` between nodes: node, root."""
     at = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
@@ -162,11 +222,15 @@ def near_duplicates(
 
     for step in range((members.agg(F.max("tier")).first()[0] or 0) + 1):
         now = stored(members.filter(F.col("tier") >= step).join(roots.withColumnRenamed("node", "id"), "id"), "open")
-        p, x = now.filter(F.col("tier") == step).alias("p"), now.alias("x")
+        small = now.filter(F.col("m") <= PAIR_ROWS_UP_TO)
+        p, x = small.filter(F.col("tier") == step).alias("p"), small.alias("x")
         later = (F.col("x.tier") > step) | (F.col("x.id") > F.col("p.id"))
         open_pairs = p.join(x, (F.col("p.bucket") == F.col("x.bucket")) & later & (F.col("p.root") != F.col("x.root")) & near_size(F.col("p.n"), F.col("x.n")))
-        links = stored(confirmed(open_pairs.select(*ordered(F.col("p.id"), F.col("x.id"))).distinct(), sets, percent), "links")
-        roots = _merged(roots, links)
+        links = confirmed(open_pairs.select(*ordered(F.col("p.id"), F.col("x.id"))).distinct(), sets, percent)
+        # A large bucket whose members are all connected already needs no comparison.
+        split = now.filter(F.col("m") > PAIR_ROWS_UP_TO).groupBy("bucket").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 <> r2").select("bucket")
+        links = links.unionByName(_tile_links(now.join(split, "bucket"), sets, step, percent))
+        roots = _merged(roots, stored(links, "links"))
 
     found = classes.join(roots.withColumnRenamed("node", "rep"), "rep", "left").select("d1", "d2", F.coalesce("root", "rep").alias("root"))
     return rows.join(stored(found, "components"), ["d1", "d2"], "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
