@@ -33,8 +33,8 @@ from surtidor.llm.word_hashes import Words, hashed_words, mix
 
 # K above: how many tokens a state must have been followed by to outweigh the words' general frequency.
 PRIOR_TOKENS = 500.0
-BLOCK_BYTES = 12 << 20
-BUCKET_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
+BUCKET_BYTES = 8 << 20
 _END, _ONE = np.uint64(0x5BF0_3635_DEAD_1A5D), np.uint64(1)
 
 
@@ -93,10 +93,10 @@ def _sent_to_buckets(texts: DataFrame, edges: np.ndarray, buckets: int) -> DataF
                     rows = slice(chunk.first_row, chunk.first_row + len(chunk.start) - 1)
                     parts = held.setdefault(int(block), [])
                     parts.append(_own_counts(tokens(chunk), trains[mine][rows]))
-                    if len(parts) > 16:
+                    if len(parts) > 4:
                         held[int(block)] = [_counted(parts)]
                 # Texts usually lie in the order of their ids, so few blocks are open at a time.
-                while sum(len(h) for parts in held.values() for h, _ in parts) > 8_000_000:
+                while sum(len(h) for parts in held.values() for h, _ in parts) > 2_000_000:
                     yield packets(next(iter(held)))
         while held:
             yield packets(next(iter(held)))
