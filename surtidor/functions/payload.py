@@ -17,6 +17,13 @@ from surtidor.schemas import LIST_KEY
 _BOM = "﻿"
 
 
+def is_one_document(text: Column | str) -> Column:
+    """Whether the text is exactly one JSON value: nothing cut off and nothing after it."""
+    col = F.col(text) if isinstance(text, str) else text
+    # As the first of two array items, a document with text after it no longer gives an array of two.
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def list_elements(payload: Column | str, list_key: str = LIST_KEY) -> Column:
     """The station list of a document as an array of element JSON texts.
 
@@ -25,7 +32,7 @@ def list_elements(payload: Column | str, list_key: str = LIST_KEY) -> Column:
     """
     col = F.col(payload) if isinstance(payload, str) else payload
     schema = T.StructType([T.StructField(list_key, T.ArrayType(T.StringType()))])
-    return F.from_json(col, schema, {"mode": "PERMISSIVE"})[list_key]
+    return F.when(is_one_document(col), F.from_json(col, schema, {"mode": "PERMISSIVE"})[list_key])
 
 
 def element_fields(element: Column | str, keys: list[str]) -> Column:
@@ -47,7 +54,7 @@ def strip_bom(text: Column | str) -> Column:
 
 def clean_document(body: Column | str) -> Column:
     """A landed file's document: one leading byte-order mark and outer white space removed."""
-    return F.regexp_replace(strip_bom(body), r"^\s+|\s+$", "")
+    return F.btrim(strip_bom(body), F.lit(" \t\n\x0b\f\r"))
 
 
 def document_list_size(document: Column | str, list_key: str = LIST_KEY) -> tuple[Column, Column, Column]:
@@ -59,9 +66,8 @@ def document_list_size(document: Column | str, list_key: str = LIST_KEY) -> tupl
     reason for a document ('bad_json', 'no_list' or NULL when valid).
     """
     col = F.col(document) if isinstance(document, str) else document
-    parsed = F.try_parse_json(col)
-    is_object = F.try_variant_get(parsed, "$", "struct<>").isNotNull()
-    path = "$['" + list_key.replace("'", "\\'") + "']"
-    size = F.array_size(F.try_variant_get(parsed, path, "array<variant>")).cast("bigint")
-    reason = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json")).when(size.isNull(), F.lit("no_list"))
+    keys = F.json_object_keys(col)
+    is_object = F.coalesce(is_one_document(col) & (F.size(keys) == F.size(F.array_distinct(keys))), F.lit(False))
+    size = F.array_size(list_elements(col, list_key)).cast("bigint")
+    reason = F.when(~is_object, F.lit("bad_json")).when(size.isNull(), F.lit("no_list"))
     return is_object, size, reason

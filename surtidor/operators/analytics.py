@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions.text import exact_mean, mean_as_double
-from surtidor.operators.series import observations
+from surtidor.operators.series import observations, previous_values
 
 STATION_ATTRIBUTES = ["rotulo", "municipio", "provincia", "ccaa", "lat", "lon"]
 
@@ -243,14 +243,10 @@ def approx_snapshot_summary(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
 def trend_changes(trend: DataFrame) -> DataFrame:
     """Add the previous capture's mean price and the change to a price trend.
 
-    The window runs over one row per product and capture time (the trend
-    itself), whose size grows with the number of captures, not with stations.
+    Looked up in time buckets, so no task holds all capture times of a product.
     """
-    order = Window.partitionBy("product").orderBy("ingestion_ts")
-    prev = F.lag("mean_price").over(order)
-    return trend.select(
-        "product", "ingestion_ts", "mean_price", prev.alias("prev_mean_price"), (F.col("mean_price") - prev).alias("change")
-    )
+    means = previous_values(trend.select("product", "ingestion_ts", "mean_price"), "mean_price", keys=["product"])
+    return means.select("product", "ingestion_ts", "mean_price", "prev_mean_price", (F.col("mean_price") - F.col("prev_mean_price")).alias("change"))
 
 
 def stale_series(current: DataFrame, hours: int) -> DataFrame:

@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from surtidor.operators import ingest as ing
 from surtidor.functions.times import utc_date
 from surtidor.operators import loads, normalize
-from surtidor.plans.warehouse import PARTITION, Warehouse
+from surtidor.plans.warehouse import PARTITION, Warehouse, on_dates
 from surtidor.schemas import ETL_LOG, LIST_KEY, PRODUCTS
 
 MESSAGE_LIMIT = 500
 
 
+# Backlog entry saying that every SILVER price has been merged into the facts once.
+RECONCILED = "reconciled"
+
+
 @dataclass
 class IngestResult:
     """What one ingestion wrote, read back from storage."""
@@ -56,9 +60,12 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY) ->
     rejected = validated.filter(~F.col("accepted")).select("path", "run_id", "landed_at", "reason", "body")
     log = wh.stage(ing.ingestion_log(validated, raw), "ingestion_log")
     new = wh.stage(ing.new_captures(validated.filter("accepted"), raw), "new_captures")
-    wh.append("quarantine", rejected)
+    # Files seen before add no second entry. The log goes before RAW: a run repeated after a crash
+    # between the two appends the captures that the log already calls appended.
+    unseen = lambda rows, name: rows.join(wh.read(name).select("path"), "path", "left_anti").select(*rows.columns)
+    wh.append("quarantine", wh.stage(unseen(rejected, "quarantine"), "new_rejects"))
+    wh.append("ingestion_log", wh.stage(unseen(log, "ingestion_log"), "new_log"))
     wh.append("raw_captures", new)
-    wh.append("ingestion_log", log)
     return IngestResult(appended=new, log=log, quarantined=rejected, validated=validated)
 
 
@@ -134,7 +141,7 @@ def append_new_prices(wh: Warehouse, items: DataFrame) -> DataFrame:
     """
     candidates = wh.stage(loads.first_prices_of(items), "price_candidates")
     dates = candidates.select(utc_date("ingestion_ts").alias(PARTITION)).distinct()
-    stored = wh.read("price_history", with_partition=True).join(dates, PARTITION, "left_semi")
+    stored = on_dates(wh.read("price_history", with_partition=True), dates)
     prices = wh.stage(candidates.join(stored.select(*loads.PRICE_KEY), loads.PRICE_KEY, "left_anti"), "new_prices")
     new_dates = prices.select(F.lit("date").alias("kind"), F.date_format(utc_date("ingestion_ts"), "yyyy-MM-dd").alias("value")).distinct()
     wh.append("gold_backlog", new_dates)
@@ -151,10 +158,10 @@ def merge_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
     target = wh.read("gold_facts", with_partition=True)
     # Only the stored dates the source touches can change (partition pruning).
     scope = wh.stage(facts.select(utc_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_scope")
-    in_scope = target.join(scope, PARTITION, "left_semi").drop(PARTITION)
+    in_scope = on_dates(target, scope).drop(PARTITION)
     changed = loads.changed_fact_keys(in_scope, facts)
     dates = wh.stage(changed.select(utc_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_dates")
-    target_part = target.join(dates, PARTITION, "left_semi").drop(PARTITION)
+    target_part = on_dates(target, dates).drop(PARTITION)
     facts_part = facts.withColumn(PARTITION, utc_date("ingestion_ts")).join(dates, PARTITION, "left_semi").drop(PARTITION)
     merged, rejected = loads.merge_fact(target_part, facts_part)
     wh.overwrite_dates("gold_facts", merged)
@@ -165,14 +172,16 @@ def merge_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
 def scoped_prices(wh: Warehouse, backlog: DataFrame) -> DataFrame:
     """SILVER prices on backlog dates or of backlog stations (each row once).
 
-    The dates prune the date partitions of the SILVER table; both backlog
-    sides are small and distinct, so the left joins never repeat a row.
+    Two reads: the backlog dates prune the date partitions; only new stations
+    look through the other dates, and only when there are any.
     """
-    dates = backlog.filter(F.col("kind") == "date").select(F.to_date("value").alias(PARTITION), F.lit(True).alias("_d")).distinct()
-    ids = backlog.filter(F.col("kind") == "station").select(F.col("value").alias("ideess"), F.lit(True).alias("_s")).distinct()
+    dates = backlog.filter(F.col("kind") == "date").select(F.to_date("value").alias(PARTITION)).distinct()
+    ids = backlog.filter(F.col("kind") == "station").select(F.col("value").alias("ideess")).distinct()
     prices = wh.read("price_history", with_partition=True)
-    hit = F.coalesce(F.col("_d"), F.lit(False)) | F.coalesce(F.col("_s"), F.lit(False))
-    return prices.join(dates, PARTITION, "left").join(ids, "ideess", "left").filter(hit).select(*[c for c in prices.columns if c != PARTITION])
+    found = on_dates(prices, dates)
+    if not ids.isEmpty():
+        found = found.unionByName(prices.join(dates, PARTITION, "left_anti").join(ids, "ideess", "left_semi").select(*found.columns))
+    return found.drop(PARTITION)
 
 
 def refresh_gold(wh: Warehouse, zone: str = "UTC", full: bool | None = None) -> None:
@@ -181,12 +190,12 @@ def refresh_gold(wh: Warehouse, zone: str = "UTC", full: bool | None = None) ->
     Facts are merged for the backlog only: capture dates that gained SILVER
     prices and stations new to GOLD, so a refresh costs in proportion to what
     changed. The backlog is cleared last; after a failure the next refresh
-    merges it again. ``full`` reconciles every SILVER row (the default when
-    the fact table is still empty).
+    merges it again. ``full`` reconciles every SILVER row: the default until one
+    such merge has finished, which the backlog table records.
     """
     spark = wh.spark
     if full is None:
-        full = wh.read("gold_facts").limit(1).count() == 0
+        full = wh.read("gold_backlog").filter(F.col("kind") == RECONCILED).isEmpty()
     target = wh.read("gold_stations")
     stations, rejected = loads.merge_dim_station(target, wh.read("station_registry"))
     stations = wh.stage(stations, "stations")
@@ -203,7 +212,8 @@ def refresh_gold(wh: Warehouse, zone: str = "UTC", full: bool | None = None) ->
     facts = loads.resolve_fact_keys(prices, wh.read("gold_stations"))
     merge_facts(wh, facts)
     remaining = wh.read("gold_backlog").join(backlog, ["kind", "value"], "left_anti")
-    wh.replace("gold_backlog", remaining)
+    done = spark.createDataFrame([(RECONCILED, "all")], remaining.schema)
+    wh.replace("gold_backlog", remaining.filter(F.col("kind") != RECONCILED).unionByName(done))
 
 
 def etl_row(wh: Warehouse, now: dt.datetime, status: str, message: str | None, with_counts: bool) -> DataFrame:
@@ -262,5 +272,5 @@ def rebuild_gold(wh: Warehouse, zone: str = "UTC") -> DataFrame:
     wh.report_rejects("rebuild_facts", dupes, loads.FACT_KEY)
     staged = wh.stage(single.select(*loads.FACT_COLUMNS).withColumn(PARTITION, utc_date("ingestion_ts")), "rebuilt_facts")
     staged.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(wh.path("gold_facts"))
-    wh.replace("gold_backlog", spark.createDataFrame([], wh.read("gold_backlog").schema))
+    wh.replace("gold_backlog", spark.createDataFrame([(RECONCILED, "all")], wh.read("gold_backlog").schema))
     return wh.read("gold_facts")

@@ -59,6 +59,16 @@ REJECTS = T.StructType(
 )
 
 
+def on_dates(table: DataFrame, dates: DataFrame, column: str = PARTITION) -> DataFrame:
+    """Rows of a date-partitioned table on the dates of ``dates`` (both name them ``column``).
+
+    The first and last date become plain filters, so other partitions are not
+    even listed for reading; the join keeps the dates in between exact.
+    """
+    first, last = dates.agg(F.min(column), F.max(column)).first()
+    return table.filter(F.col(column).between(F.lit(first), F.lit(last))).join(dates, column, "left_semi")
+
+
 @dataclass
 class Warehouse:
     """Tables of one warehouse root, with readers and idempotent writers."""

@@ -41,17 +41,14 @@ def landed_files(spark: SparkSession, path: str, source_url: str | None = None)
     return _from_text(files, source_url)
 
 
-def landing_stream(spark: SparkSession, path: str, fmt: str = "parquet", glob: str | None = None, max_files: int | None = None) -> DataFrame:
+def landing_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
     """Stream a landing folder.
 
     ``fmt='parquet'`` reads files already in the ``landed_docs`` shape (with
-    the declared schema); ``fmt='text'`` reads raw JSON files whole. ``glob``
-    limits the files taken from the folder and ``max_files`` the files per
-    micro-batch.
+    the declared schema); ``fmt='text'`` reads raw JSON files whole. ``max_files``
+    limits the files per micro-batch.
     """
     reader = spark.readStream
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "parquet":

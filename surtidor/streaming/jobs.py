@@ -22,8 +22,9 @@ from surtidor.operators import loads, normalize, series
 from surtidor.plans import refresh as jobs
 from surtidor.plans.jobs import open_warehouse
 from surtidor.plans.warehouse import Warehouse
-from surtidor.schemas import RAW_CAPTURES, SILVER_PRICES
+from surtidor.schemas import SILVER_PRICES, TABLES
 from surtidor.sources.landing import landing_stream
+from surtidor.sources.tables import stream_path
 from surtidor.streaming.sinks import BUCKET, BucketedTable, DatedTable
 
 UTC = dt.timezone.utc
@@ -42,18 +43,9 @@ def _run(stream: DataFrame, checkpoint: str, handler, available_now: bool = True
     return query
 
 
-def _raw_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_CAPTURES)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
-
-
-def _price_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SILVER_PRICES)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table, in one file or many, read as a stream with its declared schema."""
+    return spark.readStream.schema(TABLES[name]).parquet(stream_path(root, name))
 
 
 # -- ingestion ---------------------------------------------------------------------------
@@ -74,7 +66,7 @@ def ingest_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, available_n
 def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed files into RAW; returns every capture the stream appended."""
     wh = open_warehouse(spark, root, "stream-ingest", seeded=("raw_captures",))
-    landed = landing_stream(spark, root, "parquet", glob="landed_docs.parquet")
+    landed = landing_stream(spark, stream_path(root, "landed_docs"))
     ingest_stream(wh, landed, f"{wh.root}/_checkpoints/ingest")
     return wh.read_own("raw_captures")
 
@@ -97,7 +89,7 @@ def load_prices_stream(wh: Warehouse, raw: DataFrame, checkpoint: str, available
 def stream_load_prices(spark: SparkSession, root: str) -> DataFrame:
     """Stream RAW captures into SILVER prices; returns every price the stream appended."""
     wh = open_warehouse(spark, root, "stream-prices", seeded=("price_history",))
-    load_prices_stream(wh, _raw_stream(spark, root, "raw_captures.parquet"), f"{wh.root}/_checkpoints/prices")
+    load_prices_stream(wh, _table_stream(spark, root, "raw_captures"), f"{wh.root}/_checkpoints/prices")
     return wh.read_own("price_history")
 
 
@@ -125,7 +117,7 @@ def stream_load_stations(spark: SparkSession, root: str) -> DataFrame:
     Returns the stations the stream inserted.
     """
     wh = open_warehouse(spark, root, "stream-stations", seeded=("station_registry",))
-    landed = landing_stream(spark, root, "parquet", glob="landed_docs.parquet")
+    landed = landing_stream(spark, stream_path(root, "landed_docs"))
     station_load_stream(wh, landed, f"{wh.root}/_checkpoints/stations")
     return wh.read_own("station_registry")
 
@@ -174,7 +166,7 @@ def stream_current_prices(spark: SparkSession, root: str) -> DataFrame:
     """Stream SILVER prices into a current-price table; returns the final table."""
     wh = open_warehouse(spark, root, "stream-current", seeded=())
     target = BucketedTable(spark, f"{wh.root}/serving/current_prices", CURRENT, ["ideess", "product"])
-    current_prices_stream(spark, _price_stream(spark, root, "price_history.parquet"), target, f"{wh.root}/_checkpoints/current")
+    current_prices_stream(spark, _table_stream(spark, root, "price_history"), target, f"{wh.root}/_checkpoints/current")
     return target.read()
 
 
@@ -294,7 +286,7 @@ def stream_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stream SILVER prices into a price-change table; returns the final table."""
     wh = open_warehouse(spark, root, "stream-changes", seeded=())
     store = ChangeStore.at(spark, f"{wh.root}/serving")
-    price_changes_stream(spark, _price_stream(spark, root, "price_history.parquet"), store, f"{wh.root}/_checkpoints/changes")
+    price_changes_stream(spark, _table_stream(spark, root, "price_history"), store, f"{wh.root}/_checkpoints/changes")
     return store.changes.read()
 
 
@@ -332,6 +324,6 @@ def stream_refresh(spark: SparkSession, root: str, now: dt.datetime = dt.datetim
     status = jobs.refresh(wh, now)
     if status != "OK":
         raise RuntimeError(status)
-    landed = landing_stream(spark, root, "parquet", glob="landed_docs.parquet")
+    landed = landing_stream(spark, stream_path(root, "landed_docs"))
     refresh_stream(wh, landed, f"{wh.root}/_checkpoints/refresh", now)
     return wh.read("gold_facts")

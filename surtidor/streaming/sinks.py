@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surtidor.plans.warehouse import on_dates
 from surtidor.functions.times import utc_date
 
 BUCKET = "bucket"
@@ -78,7 +79,7 @@ class DatedTable:
     def on_dates_of(self, rows: DataFrame) -> DataFrame:
         """Stored rows on the dates ``rows`` fall on (partition pruning), with the date column."""
         dates = rows.select(utc_date("ingestion_ts").alias(DATE)).distinct()
-        return self.read(with_date=True).join(dates, DATE, "left_semi")
+        return on_dates(self.read(with_date=True), dates, DATE).select(*self.stored_schema.names)
 
     def upsert(self, rows: DataFrame, staging: str) -> None:
         """Replace stored rows with the same key by ``rows`` and add the new ones."""

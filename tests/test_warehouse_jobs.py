@@ -189,7 +189,7 @@ def test_incremental_refreshes_with_a_failure_equal_one_full_refresh(spark, scra
     wh.append("raw_captures", smoke_row(spark))
     assert jobs.refresh(wh, NOW, fail_after_silver=True).startswith("ERROR")
     assert jobs.refresh(wh, NOW) == "OK"
-    assert wh.read("gold_backlog").count() == 0
+    assert wh.read("gold_backlog").filter("kind <> 'reconciled'").count() == 0
     full = Warehouse(spark, str(tmp_path / "full"))
     jobs.ingest_landed(full, files)
     full.append("raw_captures", smoke_row(spark))
