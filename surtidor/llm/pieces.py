@@ -21,6 +21,8 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 MARK = "▁"
+# Answers kept about which piece may follow which; beyond that they are worked out anew.
+MOST_JOINS = 1_000_000
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -54,9 +56,15 @@ class Segmenter:
         self.known = {piece: codes(piece) for piece in scores}
         # For each piece, the pieces it was asked to follow and whether both stay as they are.
         self.follows: dict[str, dict[str, bool]] = {piece: {} for piece in scores}
+        self.asked = 0
 
     def _stays(self, before: str, piece: str) -> bool:
         """Whether merging the text of two pieces (or of one, after '') gives just these pieces."""
+        self.asked += 1
+        if self.asked > MOST_JOINS:
+            for follows in self.follows.values():
+                follows.clear()
+            self.asked = 0
         stays = merged(before + piece, self.scores) == [p for p in (before, piece) if p]
         self.follows.setdefault(piece, {})[before] = stays
         return stays
@@ -123,7 +131,7 @@ class PieceCodec:
     Packed ids of seen words are kept up to ``most_words`` words, then started anew.
     """
 
-    def __init__(self, model: bytes, most_words: int = 300_000) -> None:
+    def __init__(self, model: bytes, most_words: int = 200_000) -> None:
         import sentencepiece
 
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)

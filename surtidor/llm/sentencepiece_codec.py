@@ -20,7 +20,7 @@ from surtidor.llm.tables import table, whole_text
 from surtidor.llm.worker import kept
 
 # Characters encoded together: bounds a chunk's words and forward tables.
-CHUNK_CHARACTERS = 4 << 20
+CHUNK_CHARACTERS = 2 << 20
 
 
 def _codec(model: bytes) -> PieceCodec:
