@@ -24,26 +24,48 @@ def is_one_document(text: Column | str) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2, F.lit(False))
 
 
+def _list_of(col: Column, list_key: str, item: T.DataType) -> Column:
+    schema = T.StructType([T.StructField(list_key, T.ArrayType(item))])
+    return F.from_json(col, schema, {"mode": "PERMISSIVE"})[list_key]
+
+
+def list_size(payload: Column | str, list_key: str = LIST_KEY) -> Column:
+    """Length of a document's station list, NULL where :func:`list_elements` is."""
+    col = F.col(payload) if isinstance(payload, str) else payload
+    return F.when(is_one_document(col), F.array_size(_list_of(col, list_key, T.StringType()))).cast("bigint")
+
+
 def list_elements(payload: Column | str, list_key: str = LIST_KEY) -> Column:
     """The station list of a document as an array of element JSON texts.
 
+    A string keeps its quotes and a JSON null is the text ``null``. The result is
     NULL when the payload does not parse, lacks the key, or the value is not an
     array; keys match exactly and case-sensitively.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    schema = T.StructType([T.StructField(list_key, T.ArrayType(T.StringType()))])
-    return F.when(is_one_document(col), F.from_json(col, schema, {"mode": "PERMISSIVE"})[list_key])
+    # Read as text, a string item loses its quotes and may then look like another item. Such
+    # lists are rare: only a document that may hold one is read again with the items' types.
+    typed = F.transform(_list_of(col, list_key, T.VariantType()), lambda v: F.coalesce(F.to_json(v), F.lit("null")))
+    brace_in_quotes = F.contains(col, F.lit('"{')) | F.contains(col, F.lit('"\\u007'))
+
+    def exact(texts: Column) -> Column:
+        objects = F.forall(texts, lambda t: F.coalesce(F.startswith(t, F.lit("{")), F.lit(False)))
+        return F.when(texts.isNull() | (objects & ~brace_in_quotes), texts).otherwise(F.coalesce(typed, texts))
+
+    # The one-item array lets the parsed list be used several times but computed once.
+    once = F.transform(F.array(_list_of(col, list_key, T.StringType())), exact)
+    return F.when(is_one_document(col), F.get(once, F.lit(0)))
 
 
 def element_fields(element: Column | str, keys: list[str]) -> Column:
     """Parse one element text into a struct of the given keys, all as text.
 
     A missing key or JSON null gives NULL; a non-string value keeps its JSON
-    text. Keys match exactly.
+    text. Keys match exactly. An element that is no object has no fields.
     """
     col = F.col(element) if isinstance(element, str) else element
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    return F.from_json(col, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(F.when(F.startswith(col, F.lit("{")), col), schema, {"mode": "PERMISSIVE"})
 
 
 def strip_bom(text: Column | str) -> Column:
@@ -68,6 +90,6 @@ def document_list_size(document: Column | str, list_key: str = LIST_KEY) -> tupl
     col = F.col(document) if isinstance(document, str) else document
     keys = F.json_object_keys(col)
     is_object = F.coalesce(is_one_document(col) & (F.size(keys) == F.size(F.array_distinct(keys))), F.lit(False))
-    size = F.array_size(list_elements(col, list_key)).cast("bigint")
+    size = list_size(col, list_key)
     reason = F.when(~is_object, F.lit("bad_json")).when(size.isNull(), F.lit("no_list"))
     return is_object, size, reason

@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surtidor.functions.payload import list_elements
+from surtidor.functions.payload import element_fields, list_size
 from surtidor.functions.text import parse_decimal
-from surtidor.operators.normalize import flatten_stations, parsed_items, station_sightings
+from surtidor.operators.normalize import flatten_stations, list_items, station_sightings
 from surtidor.schemas import ATTRIBUTE_KEYS, COORDINATE_KEYS, LIST_KEY, PRODUCTS
 
 
@@ -28,7 +28,7 @@ def capture_summary(raw: DataFrame) -> DataFrame:
 
 def capture_counts(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
     """Stored ``record_count`` beside the actual list length of every capture."""
-    actual = F.array_size(list_elements("payload", list_key)).cast("bigint")
+    actual = list_size("payload", list_key)
     rc, ac = F.col("record_count"), F.col("actual_count")
     return raw.select("ingestion_id", "ingestion_ts", "record_count", actual.alias("actual_count")).withColumn(
         "mismatch", F.when(rc.isNotNull() & ac.isNotNull(), rc != ac)
@@ -125,15 +125,17 @@ def duplicate_listings(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
 def price_parse_failures(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
     """Count unreadable price texts per product and exact text.
 
-    Missing keys, JSON null and blank strings are not failures; the text is
-    reported untrimmed.
+    Missing keys, JSON null, blank strings and values other than strings are not
+    failures; the text is reported untrimmed.
     """
-    items = parsed_items(raw, list_key)
+    items = list_items(raw, list_key).select("element", element_fields("element", [p[2] for p in PRODUCTS]).alias("f"))
     f = F.col("f")
-    rows = F.array(*[F.struct(F.lit(name).alias("product"), f[key].alias("raw_value")) for _, name, key in PRODUCTS])
-    texts = items.select(F.inline(rows))
+    rows = F.array(*[F.struct(F.lit(name).alias("product"), F.lit(key).alias("key"), f[key].alias("raw_value")) for _, name, key in PRODUCTS])
+    texts = items.select("element", F.inline(rows))
+    # Checked last, so only elements with an unreadable price are parsed again.
+    is_string = F.schema_of_variant(F.from_json("element", "map<string,variant>")[F.col("key")]) == "STRING"
     failed = texts.filter(
-        F.col("raw_value").isNotNull() & (F.btrim("raw_value", F.lit(" ")) != "") & parse_decimal("raw_value", 10, 3).isNull()
+        F.col("raw_value").isNotNull() & (F.btrim("raw_value", F.lit(" ")) != "") & parse_decimal("raw_value", 10, 3).isNull() & is_string
     )
     return failed.groupBy("product", "raw_value").agg(F.count(F.lit(1)).alias("occurrences"))
 

@@ -18,6 +18,8 @@ from surtidor.schemas import ATTRIBUTES, COORDINATES, LIST_KEY, PRODUCTS, STATIO
 
 PRICE_KEY = ["ingestion_ts", "ideess", "product"]
 FACT_KEY = ["ideess", "product_key", "ingestion_ts"]
+# Of several prices for one key, the least of these counts.
+PRICE_PLACE = ["ingestion_id", "pos", "price_eur_l"]
 STATION_VALUES = [*ATTRIBUTES, *COORDINATES]
 
 
@@ -47,9 +49,13 @@ def raw_prices(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
 
 def first_prices_of(items: DataFrame) -> DataFrame:
     """Valid prices of already parsed items, first per key by (ingestion_id, pos)."""
+    return placed_prices_of(items).select(*PRICE_KEY, "price_eur_l")
+
+
+def placed_prices_of(items: DataFrame) -> DataFrame:
+    """As :func:`first_prices_of`, with the capture id and list position of each price."""
     prices = valid_prices(prices_of(items))
-    first = F.min(F.struct("ingestion_id", "pos", "price_eur_l")).alias("_first")
-    return prices.groupBy(*PRICE_KEY).agg(first).select(*PRICE_KEY, F.col("_first.price_eur_l").alias("price_eur_l"))
+    return prices.groupBy(*PRICE_KEY).agg(F.min(F.struct(*PRICE_PLACE)).alias("_first")).select(*PRICE_KEY, "_first.*")
 
 
 def load_prices(target: DataFrame, raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:

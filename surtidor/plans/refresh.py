@@ -18,7 +18,7 @@ from surtidor.operators import ingest as ing
 from surtidor.functions.times import utc_date
 from surtidor.operators import loads, normalize
 from surtidor.plans.warehouse import PARTITION, Warehouse, on_dates
-from surtidor.schemas import ETL_LOG, LIST_KEY, PRODUCTS
+from surtidor.schemas import ETL_LOG, LIST_KEY, PRODUCTS, SILVER_PRICES
 
 MESSAGE_LIMIT = 500
 
@@ -76,17 +76,18 @@ def _same_capture(left_id, left_ts, right_id, right_ts):
 def pending_captures(wh: Warehouse) -> DataFrame:
     """RAW captures the SILVER loads have not processed yet.
 
-    Pending keys (capture id and time, compared null-safely) are found from
-    those two columns alone. Payloads are then read only from the capture
+    Pending keys (capture id and time, compared null-safely) are those RAW holds
+    more copies of than were loaded, found from those two columns alone. Payloads are then read only from the capture
     dates and the time window holding pending captures: date partitions are
     pruned and older row groups skipped, so a refresh does not read the
     whole RAW history.
     """
     raw = wh.read("raw_captures", with_partition=True)
-    loaded = wh.read("loaded_captures").select(F.col("ingestion_id").alias("_lid"), F.col("ingestion_ts").alias("_lts"))
-    keys = raw.select("ingestion_id", "ingestion_ts", PARTITION)
-    unseen = keys.join(loaded, _same_capture(keys["ingestion_id"], keys["ingestion_ts"], loaded["_lid"], loaded["_lts"]), "left_anti")
-    pending = wh.stage(unseen.distinct(), "pending_keys")
+    loaded = wh.read("loaded_captures").groupBy(F.col("ingestion_id").alias("_lid"), F.col("ingestion_ts").alias("_lts")).agg(F.max("copies").alias("_loaded"))
+    keys = raw.groupBy("ingestion_id", "ingestion_ts", PARTITION).agg(F.count(F.lit(1)).alias("copies"))
+    both = keys.join(loaded, _same_capture(keys["ingestion_id"], keys["ingestion_ts"], loaded["_lid"], loaded["_lts"]), "left")
+    unseen = both.filter(F.col("copies") > F.coalesce("_loaded", F.lit(0)))
+    pending = wh.stage(unseen.select("ingestion_id", "ingestion_ts", PARTITION), "pending_keys")
     lo, hi, first_day, last_day, n = pending.agg(
         F.min("ingestion_ts"), F.max("ingestion_ts"), F.min(PARTITION), F.max(PARTITION), F.count(F.lit(1))
     ).first()
@@ -108,19 +109,20 @@ def pending_captures(wh: Warehouse) -> DataFrame:
     return window.join(wanted, match, "left_semi").select(*cols)
 
 
-def load_silver(wh: Warehouse, raw: DataFrame | None = None, list_key: str = LIST_KEY) -> tuple[DataFrame, DataFrame]:
+def load_silver(wh: Warehouse, raw: DataFrame | None = None, list_key: str = LIST_KEY, revisable: bool = False) -> tuple[DataFrame, DataFrame]:
     """Append new stations and new prices from pending RAW captures (or the given RAW rows).
 
     The payloads are parsed once into the fields both loads need, and that
     result is staged, so the station and price loads never re-read the JSON.
     The processed capture ids are recorded last, so a failure before that
-    point only makes the next run parse them again.
+    point only makes the next run parse them again. ``revisable``: see
+    :func:`append_new_prices`.
     """
     pending = pending_captures(wh) if raw is None else raw
-    ids = wh.stage(pending.select("ingestion_id", "ingestion_ts").distinct(), "pending_ids")
+    ids = wh.stage(pending.groupBy("ingestion_id", "ingestion_ts").agg(F.count(F.lit(1)).alias("copies")), "pending_ids")
     items = wh.stage(normalize.parsed_items(pending, list_key), "items")
     stations = append_new_stations(wh, items)
-    prices = append_new_prices(wh, items)
+    prices = append_new_prices(wh, items, revisable)
     wh.append("loaded_captures", ids)
     return stations, prices
 
@@ -132,21 +134,48 @@ def append_new_stations(wh: Warehouse, items: DataFrame) -> DataFrame:
     return stations
 
 
-def append_new_prices(wh: Warehouse, items: DataFrame) -> DataFrame:
+def append_new_prices(wh: Warehouse, items: DataFrame, revisable: bool = False) -> DataFrame:
     """Append the valid prices of parsed items whose key SILVER lacks.
 
     New keys are checked only against the stored capture dates they fall on
     (partition pruning), and those dates enter the GOLD backlog before the
     prices are written, so GOLD never misses a loaded date.
+
+    With ``revisable``, each price's place in the feed is kept, and a price that
+    comes earlier in the feed but arrives later replaces it, so the result does
+    not depend on how captures are split into loads. Prices stored in any other
+    way are never corrected. Returns the appended prices.
     """
-    candidates = wh.stage(loads.first_prices_of(items), "price_candidates")
+    candidates = wh.stage(loads.placed_prices_of(items), "price_candidates")
     dates = candidates.select(utc_date("ingestion_ts").alias(PARTITION)).distinct()
     stored = on_dates(wh.read("price_history", with_partition=True), dates)
     prices = wh.stage(candidates.join(stored.select(*loads.PRICE_KEY), loads.PRICE_KEY, "left_anti"), "new_prices")
-    new_dates = prices.select(F.lit("date").alias("kind"), F.date_format(utc_date("ingestion_ts"), "yyyy-MM-dd").alias("value")).distinct()
+    changed = prices
+    if revisable:
+        earlier = _earlier_prices(wh, candidates, dates)
+        # Places go first: a load repeated after a crash finds them and still revises.
+        wh.append("price_places", prices.unionByName(earlier))
+        changed = prices.unionByName(earlier)
+    new_dates = changed.select(F.lit("date").alias("kind"), F.date_format(utc_date("ingestion_ts"), "yyyy-MM-dd").alias("value")).distinct()
     wh.append("gold_backlog", new_dates)
-    wh.append("price_history", prices)
-    return prices
+    wh.append("price_history", prices.select(*SILVER_PRICES.names))
+    if revisable and not earlier.isEmpty():
+        days = earlier.select(utc_date("ingestion_ts").alias(PARTITION)).distinct()
+        own = on_dates(wh.read_own("price_history", with_partition=True), days).drop(PARTITION)
+        kept = own.join(earlier.select(*loads.PRICE_KEY), loads.PRICE_KEY, "left_anti")
+        wh.overwrite_dates("price_history", kept.unionByName(earlier.select(*kept.columns)))
+    return prices.select(*SILVER_PRICES.names)
+
+
+def _earlier_prices(wh: Warehouse, candidates: DataFrame, dates: DataFrame) -> DataFrame:
+    """Candidates that come no later in the feed than the revisable price stored for their key."""
+    places = on_dates(wh.read("price_places", with_partition=True), dates)
+    held = places.groupBy(*loads.PRICE_KEY).agg(F.min(F.struct(*loads.PRICE_PLACE)).alias("_held"))
+    stored = on_dates(wh.read_own("price_history", with_partition=True), dates).select(*loads.PRICE_KEY, F.col("price_eur_l").alias("_price"))
+    place = F.struct(*loads.PRICE_PLACE)
+    differs = (place < F.col("_held")) | ((place == F.col("_held")) & (F.col("price_eur_l") != F.col("_price")))
+    found = candidates.join(held, loads.PRICE_KEY).join(stored, loads.PRICE_KEY).filter(differs)
+    return wh.stage(found.select(*candidates.columns), "earlier_prices")
 
 
 def merge_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
@@ -228,17 +257,18 @@ def etl_row(wh: Warehouse, now: dt.datetime, status: str, message: str | None, w
     return spark.createDataFrame([row], ETL_LOG)
 
 
-def refresh(wh: Warehouse, now: dt.datetime | None = None, zone: str = "UTC", list_key: str = LIST_KEY, fail_after_silver: bool = False) -> str:
+def refresh(wh: Warehouse, now: dt.datetime | None = None, zone: str = "UTC", list_key: str = LIST_KEY, fail_after_silver: bool = False, revisable: bool = False) -> str:
     """Refresh every layer from RAW and append one audit row.
 
     Returns 'OK', or 'ERROR: <message>' after logging an ERROR row with NULL
     counts. No transaction spans the steps; each is idempotent, so rerunning
     after an error repairs the tables. ``fail_after_silver`` injects a failure
-    after the SILVER writes, to exercise that path.
+    after the SILVER writes, to exercise that path. ``revisable``: see
+    :func:`append_new_prices`.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     try:
-        load_silver(wh, None, list_key)
+        load_silver(wh, None, list_key, revisable)
         if fail_after_silver:
             raise RuntimeError("injected failure after the SILVER loads")
         refresh_gold(wh, zone)

@@ -37,6 +37,7 @@ LAYOUT = {
     "quarantine": ("raw", False),
     "station_registry": ("silver", False),
     "price_history": ("silver", True),
+    "price_places": ("silver", True),
     "etl_runs": ("silver", False),
     "loaded_captures": ("silver", False),
     "gold_stations": ("gold", False),
@@ -46,9 +47,14 @@ LAYOUT = {
     "gold_backlog": ("gold", False),
 }
 
-# Tables that are rewritten in place rather than appended to.
+# Tables that are rewritten rather than appended to.
 REWRITTEN = {"gold_stations", "gold_facts"}
 
+# Tables replaced as a whole. Each version has its own folder, and a row appended to a small
+# table of versions makes it current, so a crash while writing leaves the version before it.
+VERSIONED = {"gold_stations", "gold_backlog"}
+VERSIONS = "seq bigint, folder string"
+
 REJECTS = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -101,17 +107,39 @@ class Warehouse:
         """
         if name in self._ready:
             return
-        self._ready.add(name)
+        if name in VERSIONED:
+            self.spark.createDataFrame([], VERSIONS).write.mode("ignore").parquet(f"{self.path(name)}/versions")
+            if self._version(name) is not None:
+                self._ready.add(name)
+                return
         writer_df = None
         if name in REWRITTEN and self.seed and name in self.seeded:
             writer_df = self._with_partition(name, self.spark.read.schema(TABLES[name]).parquet(table_path(self.seed, name)))
         if writer_df is None:
             writer_df = self.spark.createDataFrame([], self._stored_schema(name))
+        self._ready.add(name)
+        if name in VERSIONED:
+            self._add_version(name, writer_df)
+            return
         writer = writer_df.write.mode("ignore")
         if LAYOUT[name][1]:
             writer = writer.partitionBy(PARTITION)
         writer.parquet(self.path(name))
 
+    def _version(self, name: str) -> tuple[int, str] | None:
+        """Number and folder of the current version of a replaced table."""
+        versions = self.spark.read.schema(VERSIONS).parquet(f"{self.path(name)}/versions")
+        return versions.agg(F.max(F.struct("seq", "folder"))).first()[0]
+
+    def _add_version(self, name: str, df: DataFrame) -> None:
+        seq, folder = (self._version(name) or (0,))[0] + 1, uuid.uuid4().hex[:12]
+        df.write.parquet(f"{self.path(name)}/{folder}")
+        self.spark.createDataFrame([(seq, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.path(name)}/versions")
+
+    def _data_path(self, name: str) -> str:
+        """Folder that holds the table's current files."""
+        return f"{self.path(name)}/{self._version(name)[1]}" if name in VERSIONED else self.path(name)
+
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
         if LAYOUT[name][1]:
             return df.withColumn(PARTITION, utc_date("ingestion_ts"))
@@ -121,7 +149,7 @@ class Warehouse:
     def read(self, name: str, with_partition: bool = False) -> DataFrame:
         """The whole table: seed rows (for append-only tables) plus own rows."""
         self._ensure(name)
-        own = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        own = self.spark.read.schema(self._stored_schema(name)).parquet(self._data_path(name))
         cols = [f.name for f in TABLES[name].fields]
         if with_partition and LAYOUT[name][1]:
             cols.append(PARTITION)
@@ -132,11 +160,11 @@ class Warehouse:
             return base.select(*cols).unionByName(own)
         return own
 
-    def read_own(self, name: str) -> DataFrame:
+    def read_own(self, name: str, with_partition: bool = False) -> DataFrame:
         """Only the rows written into this warehouse (seed rows left out)."""
         self._ensure(name)
-        cols = [f.name for f in TABLES[name].fields]
-        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name)).select(*cols)
+        schema = self._stored_schema(name) if with_partition else TABLES[name]
+        return self.spark.read.schema(self._stored_schema(name)).parquet(self._data_path(name)).select(*schema.names)
 
     # -- writes -------------------------------------------------------------
     def stage(self, df: DataFrame, label: str) -> DataFrame:
@@ -156,13 +184,12 @@ class Warehouse:
         if LAYOUT[name][1]:
             rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(self.path(name))
         else:
-            rows.write.mode("append").parquet(self.path(name))
+            rows.write.mode("append").parquet(self._data_path(name))
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a whole (unpartitioned) table with ``df``, through staging."""
+        """Replace a whole table (one of :data:`VERSIONED`) with ``df``, which may read it."""
         self._ensure(name)
-        staged = self.stage(conform_table(df, TABLES[name], name), f"{name}-new")
-        staged.write.mode("overwrite").parquet(self.path(name))
+        self._add_version(name, conform_table(df, TABLES[name], name))
         return self.read(name)
 
     def overwrite_dates(self, name: str, df: DataFrame) -> None:

@@ -106,6 +106,16 @@ SILVER_PRICES = _schema(
     ("price_eur_l", PRICE, True),
 )
 
+# Where in the feed the prices loaded by streams come from.
+PRICE_PLACES = _schema(
+    ("ingestion_ts", T.TimestampType(), False),
+    ("ideess", T.StringType(), False),
+    ("product", T.StringType(), False),
+    ("ingestion_id", T.StringType(), True),
+    ("pos", T.IntegerType(), True),
+    ("price_eur_l", PRICE, True),
+)
+
 ETL_LOG = _schema(
     ("log_id", T.LongType(), True),
     ("load_ts", T.TimestampType(), True),
@@ -144,10 +154,12 @@ GOLD_FACTS = _schema(
 )
 
 # Captures the SILVER loads have processed, keyed by (ingestion_id, ingestion_ts)
-# compared null-safely, so a refresh parses only new RAW rows.
+# compared null-safely, so a refresh parses only new RAW rows. RAW may gain another
+# copy of a capture later; ``copies`` is how many were loaded.
 LOADED_CAPTURES = _schema(
     ("ingestion_id", T.StringType(), True),
     ("ingestion_ts", T.TimestampType(), True),
+    ("copies", T.LongType(), True),
 )
 
 # SILVER changes not yet merged into the GOLD facts: capture dates with new
@@ -165,6 +177,7 @@ TABLES: dict[str, T.StructType] = {
     "quarantine": QUARANTINE,
     "station_registry": SILVER_STATIONS,
     "price_history": SILVER_PRICES,
+    "price_places": PRICE_PLACES,
     "etl_runs": ETL_LOG,
     "loaded_captures": LOADED_CAPTURES,
     "gold_backlog": GOLD_BACKLOG,

@@ -75,13 +75,15 @@ def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
 def load_prices_stream(wh: Warehouse, raw: DataFrame, checkpoint: str, available_now: bool = True, interval: str | None = None):
     """Append each new valid price key of arriving RAW captures to SILVER exactly once.
 
+    Of several prices for a key, the first in the feed counts, in whatever order they arrive.
+
     Each batch is parsed once and checked only against the stored dates its
     prices fall on, so a batch costs in proportion to its own size.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         items = wh.stage(normalize.parsed_items(batch), f"items-{epoch}")
-        jobs.append_new_prices(wh, items)
+        jobs.append_new_prices(wh, items, revisable=True)
 
     return _run(raw, checkpoint, handle, available_now, interval)
 
@@ -305,7 +307,7 @@ def refresh_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, now: dt.da
         captures = wh.read("raw_captures").join(ids, "ingestion_id", "left_semi")
         clock = now or dt.datetime.now(UTC)
         try:
-            jobs.load_silver(wh, captures)
+            jobs.load_silver(wh, captures, revisable=True)
             jobs.refresh_gold(wh)
             wh.append("etl_runs", jobs.etl_row(wh, clock, "SUCCESS", f"stream batch {epoch}", True))
         except Exception as exc:
@@ -321,7 +323,7 @@ def stream_refresh(spark: SparkSession, root: str, now: dt.datetime = dt.datetim
     Returns the final GOLD facts.
     """
     wh = open_warehouse(spark, root, "stream-refresh")
-    status = jobs.refresh(wh, now)
+    status = jobs.refresh(wh, now, revisable=True)
     if status != "OK":
         raise RuntimeError(status)
     landed = landing_stream(spark, stream_path(root, "landed_docs"))

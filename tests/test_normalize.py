@@ -94,3 +94,20 @@ def test_attribute_conflicts_null_equals_null(spark):
     c = document([station("2", "A", "M", "P", None, None), station("2", "B", "M", "P", None, None)])
     got = checks.station_attribute_conflicts(_raw(spark, [a, b, c])).collect()
     assert [(r.ideess, r.versions) for r in got] == [("2", 2)]
+
+
+def test_items_keep_their_json_type(spark):
+    # Made-up list items of every JSON type; two strings hold the text of a station.
+    fake = json.dumps({"IDEESS": "9", "Precio Gasoleo A": "1,000"})
+    items = [{"IDEESS": "1"}, "abc", fake, None, 7, "7", True, [{"IDEESS": "8"}], {"IDEESS": "{2}"}]
+    escaped = json.dumps({"ListaEESSPrecio": [{"IDEESS": "1"}, fake]}).replace('"{', '"\\u007b')
+    rows = normalize.flatten_stations(_raw(spark, [document(items), escaped, document([fake])])).orderBy("ingestion_id", "pos").collect()
+    assert [json.loads(r.element) for r in rows] == [*items, {"IDEESS": "1"}, fake, fake]
+    assert [r.ideess for r in rows] == ["1", *[None] * 7, "{2}", "1", None, None]
+
+
+def test_only_strings_are_unreadable_prices(spark):
+    # Prices made up for the test; only the texts are failures.
+    values = [True, {"a": "x"}, ["x"], 123456789.5, "true", "{x}", '"']
+    raw = _raw(spark, [document([station("1", "A", "M", "P", None, None, v) for v in values])])
+    assert {r.raw_value for r in checks.price_parse_failures(raw).collect()} == {"true", "{x}", '"'}

@@ -14,6 +14,7 @@ from surtidor.plans import refresh as jobs
 from surtidor.plans import reports
 from surtidor.plans.warehouse import Warehouse
 from surtidor.streaming import jobs as streams
+from tests.fixtures import at, raw_rows, station
 
 SEEDED = ("raw_captures", "station_registry", "price_history", "gold_stations", "etl_runs")
 
@@ -65,3 +66,25 @@ def test_documents_with_text_after_them_hold_no_list(spark):
     parsed, size, _ = document_list_size("t")
     for row in rows.select("t", F.size(list_elements("t")).alias("n"), parsed.alias("parsed"), size.alias("size")).collect():
         assert (row.n, row["size"], row.parsed) == (texts[row.t], texts[row.t], texts[row.t] is not None), row.t
+
+
+def test_second_copy_of_a_loaded_capture_is_loaded(spark, scratch):
+    # Two made-up copies of one capture list different stations.
+    when = at(2025, 12, 1)
+    copies = [[station(i, "A", "M", "P", None, None, "1,400")] for i in ("1", "2")]
+    wh = Warehouse(spark, scratch)
+    for items in copies:
+        wh.append("raw_captures", raw_rows(spark, [("c", when, items)]))
+        assert jobs.refresh(wh) == "OK"
+    assert sorted(r.ideess for r in wh.read("gold_facts").collect()) == ["1", "2"]
+    assert jobs.pending_captures(wh).isEmpty()
+
+
+def test_half_written_station_table_leaves_the_one_before(spark, data_dir, scratch):
+    wh = Warehouse(spark, scratch, seed=f"{data_dir}/sf0.001", seeded=SEEDED)
+    before = _bag(wh.read("gold_stations"))
+    broken = wh.read("gold_stations").withColumn("ideess", F.when(F.col("ideess") > "5", F.col("ideess")))
+    with pytest.raises(Exception, match="NULL in required column"):
+        wh.replace("gold_stations", broken)
+    again = Warehouse(spark, scratch, seed=f"{data_dir}/sf0.001", seeded=SEEDED)
+    assert before and _bag(again.read("gold_stations")) == before

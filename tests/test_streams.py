@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import decimal
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from surtidor.operators import series
 from surtidor.plans import refresh as jobs
 from surtidor.plans.warehouse import Warehouse
-from surtidor.schemas import LANDED_DOCS, SILVER_PRICES
+from surtidor.schemas import LANDED_DOCS, RAW_CAPTURES, SILVER_PRICES
 from surtidor.sources.landing import landing_stream
 from surtidor.streaming import jobs as streams
 from surtidor.streaming.sinks import BucketedTable
-from tests.fixtures import landed
+from tests.fixtures import at, landed, raw_rows, station
+
+D = decimal.Decimal
 
 
 def _bag(df):
@@ -114,7 +118,7 @@ def test_stream_refresh_equals_batch_refresh_across_restart(spark, scratch):
 
 
 def test_stream_station_load_freezes_first_sighting(spark, scratch):
-    from tests.fixtures import C1, C3, at, document
+    from tests.fixtures import C1, C3, document
 
     # Landed files made up for the test: station 600 is BETA first, GAMMA later.
     rows = [
@@ -129,3 +133,24 @@ def test_stream_station_load_freezes_first_sighting(spark, scratch):
     streams.station_load_stream(wh, handler_stream, f"{scratch}/ckpt")
     got = {r.ideess: r.rotulo for r in wh.read("station_registry").collect()}
     assert got == {"514": "ALFA", "600": "BETA", "700": "ALFA"}
+
+
+@pytest.mark.parametrize("order", [["a", "b", "c"], ["c", "b", "a"], ["b", "c", "a"]])
+def test_streamed_prices_do_not_depend_on_the_order_of_arrival(spark, scratch, order):
+    # Three made-up captures of one time give three prices for one key; the first id counts.
+    when = at(2025, 12, 1)
+    prices = {"a": "1,400", "b": "1,500", "c": "1,400"}
+    source = f"{scratch}/raw"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    stored = spark.createDataFrame([(when, "2", "Gasoleo A", D("9.000"))], SILVER_PRICES)
+    wh.append("price_history", stored)
+    for name in order:
+        items = [station(i, "A", "M", "P", None, None, prices[name]) for i in ("1", "2")]
+        raw_rows(spark, [(name, when, items)]).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(RAW_CAPTURES).parquet(source)
+        streams.load_prices_stream(wh, stream, f"{scratch}/ckpt")
+    want = {("1", D("1.400")): 1, ("2", D("9.000")): 1}
+    assert _bag(wh.read("price_history").select("ideess", "price_eur_l")) == want
+    # The same captures streamed again from a new checkpoint change nothing.
+    streams.load_prices_stream(wh, spark.readStream.schema(RAW_CAPTURES).parquet(source), f"{scratch}/ckpt-again")
+    assert _bag(wh.read("price_history").select("ideess", "price_eur_l")) == want
