@@ -68,7 +68,7 @@ def validate_captures(landed: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
 def first_per_id(files: DataFrame, id_col: str = "run_id") -> DataFrame:
     """Keep the earliest file per id by (landed_at, path).
 
-    A ``min`` over a struct is a hash aggregate with a partial step, so a
+    A ``min`` over a struct is a sorted aggregate with a partial step, so a
     capture landed many times is reduced inside each task before the shuffle.
     """
     rest = [c for c in files.columns if c not in (id_col, "landed_at", "path")]

@@ -42,7 +42,7 @@ def raw_prices(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
     """Valid RAW prices, one per (ingestion_ts, ideess, product).
 
     A key listed several times keeps the row first by (ingestion_id, pos),
-    chosen by a ``min`` over a struct (a hash aggregate, no sort).
+    chosen by a ``min`` over a struct in a partial, then a final aggregate.
     """
     return first_prices_of(parsed_items(raw, list_key))
 

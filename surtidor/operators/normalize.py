@@ -157,7 +157,7 @@ def dedupe_stations(sightings: DataFrame) -> DataFrame:
     """Collapse sightings to one row per station, attributes as first seen.
 
     The first sighting is the least (ingestion_ts, ingestion_id, pos). It is
-    picked with a ``min`` over a struct, a plain hash aggregate with a
+    picked with a ``min`` over a struct, a sorted aggregate with a
     map-side partial step, so a station seen in every capture never lands
     whole in one task.
     """
