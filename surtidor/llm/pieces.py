@@ -24,17 +24,23 @@ MARK = "▁"
 # Answers kept about which piece may follow which; beyond that they are worked out anew.
 MOST_JOINS = 1_000_000
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+# The same, cut further between Latin letters and anything else: "▁word," and "▁word." then share their table.
+_RUNS = re.compile(f"{MARK}*[{_LATIN}]+|{MARK}*[^{MARK}{_LATIN}]+|{MARK}+")
 
 
 def merged(text: str, scores: dict[str, float]) -> list[str]:
     """Byte-pair merges of a short text: best-scored pair first, leftmost among equals."""
-    parts = list(text)
-    while len(parts) > 1:
-        pairs = [(-scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in scores]
-        if not pairs:
-            break
-        i = min(pairs)[1]
+    parts, never = list(text), -float("inf")
+    gains = [scores.get(a + b, never) for a, b in zip(parts, parts[1:], strict=False)]
+    while gains and (best := max(gains)) > never:
+        i = gains.index(best)
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        del gains[i]
+        if i:
+            gains[i - 1] = scores.get(parts[i - 1] + parts[i], never)
+        if i < len(gains):
+            gains[i] = scores.get(parts[i] + parts[i + 1], never)
     return parts
 
 
@@ -75,26 +81,30 @@ class Segmenter:
         Exactly one piece fits each prefix, so the likely ones are tried first:
         the last piece grown by the new character, then the shortest pieces.
         """
-        follows_of, known, reach = self.follows, self.known, self.reach
+        follows_of, known, reach, last = self.follows, self.known, self.reach, lasts[-1]
         for end in range(start + 1, len(word) + 1):
-            grown = end - 1 - len(lasts[end - 1])
-            longest = None
-            begin = grown
-            while True:
-                piece = word[begin:end]
-                follows = follows_of.get(piece)
-                if follows is None and begin == end - 1:
-                    follows, known[piece] = follows_of.setdefault(piece, {}), self.codes(piece)
-                if follows is not None:
-                    before = lasts[begin]
-                    stays = follows.get(before)
-                    if stays or (stays is None and self._stays(before, piece)):
-                        break
-                if longest is None:
-                    longest, begin = reach.get(word[max(0, end - 2) : end], 1), end
-                begin -= 1
-                if begin < max(0, end - longest):
-                    raise ValueError(f"no merge result for {word[:end]!r}")
+            begin = end - 1 - len(last)
+            piece = last + word[end - 1]
+            follows = follows_of.get(piece)
+            stays = follows is not None and follows.get(lasts[begin])
+            if stays is None:
+                stays = self._stays(lasts[begin], piece)
+            if not stays:
+                begin, least = end, end - reach.get(word[end - 2 : end] if end > 1 else word[:1], 1)
+                while not stays:
+                    begin -= 1
+                    if begin < least:
+                        raise ValueError(f"no merge result for {word[:end]!r}")
+                    piece = word[begin:end]
+                    follows = follows_of.get(piece)
+                    if follows is None:
+                        if begin < end - 1:
+                            continue
+                        follows, known[piece] = follows_of.setdefault(piece, {}), self.codes(piece)
+                    stays = follows.get(lasts[begin])
+                    if stays is None:
+                        stays = self._stays(lasts[begin], piece)
+            last = piece
             lasts.append(piece)
             packed.append(packed[begin] + known[piece])
 
@@ -128,7 +138,8 @@ class Segmenter:
 class PieceCodec:
     """Encodes texts to piece ids and back for one SentencePiece model file.
 
-    Packed ids of seen words are kept up to ``most_words`` words, then started anew.
+    Packed ids of seen words are kept. Beyond ``most_words`` words, those not met
+    again while as many others are collected are forgotten.
     """
 
     def __init__(self, model: bytes, most_words: int = 200_000) -> None:
@@ -143,7 +154,8 @@ class PieceCodec:
         # TrainerSpec.model_type: a BPE model scores its pieces by merge order, in whole negative steps.
         bpe = all(float(s).is_integer() for s in scores.values())
         self.segmenter = Segmenter(scores, bpe, lambda piece: np.array(self._ids_of(piece), np.int32).tobytes())
-        self.most_words, self.packed = most_words, {}
+        self.most_words, self.packed, self.older = most_words, {}, {}
+        self.words = _RUNS if all(_RUNS.fullmatch(piece) for piece in scores) else _WORDS
         self.piece_bytes = [b"" if lib.is_control(i) else bytes([self.byte_ids.index(i)]) if lib.is_byte(i) else lib.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
         self.adds_space = lib.normalize("a").startswith(MARK)
 
@@ -154,17 +166,13 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids (int32) of every text."""
-        split = []
-        for text in texts:
-            text = self.library.normalize(text)
-            # Single spaces are the common case, and plain splitting is much faster than the pattern.
-            split.append(_WORDS.findall(text) if MARK * 2 in text or not text.startswith(MARK) or text.endswith(MARK) else text[1:].split(MARK))
-            if split[-1] and not split[-1][0].startswith(MARK) and text.startswith(MARK):
-                split[-1] = [MARK + word for word in split[-1]]
+        split = [self.words.findall(self.library.normalize(text)) for text in texts]
         if len(self.packed) > self.most_words:
-            self.packed.clear()
+            self.older, self.packed = self.packed, {}
         new = set().union(*split) - self.packed.keys()
-        self.packed.update(self.segmenter.segment(new))
+        again = new & self.older.keys()
+        self.packed.update((word, self.older[word]) for word in again)
+        self.packed.update(self.segmenter.segment(new - again))
         return [np.frombuffer(b"".join(map(self.packed.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:

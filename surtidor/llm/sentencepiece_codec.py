@@ -44,7 +44,8 @@ def piece_ids(text: Column, model: bytes) -> Column:
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=texts.is_null())
 
     encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Spark would encode again for every expression over the ids, were this deterministic.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def text_of_pieces(ids: Column, model: bytes) -> Column:
