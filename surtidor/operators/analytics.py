@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surtidor.functions.keys import latest_cheapest_order
 from surtidor.functions.text import exact_mean, mean_as_double
+from surtidor.functions.times import utc_date
 from surtidor.operators.series import observations, previous_values
 
 STATION_ATTRIBUTES = ["rotulo", "municipio", "provincia", "ccaa", "lat", "lon"]
@@ -274,3 +276,24 @@ def price_dispersion(prices: DataFrame, stations: DataFrame) -> DataFrame:
         (F.max("price_eur_l") - F.min("price_eur_l")).alias("spread"),
         F.stddev_pop(F.col("price_eur_l").cast("double")).alias("stddev"),
     )
+
+
+def brand_premium(prices: DataFrame, stations: DataFrame) -> DataFrame:
+    """How much dearer each brand is than all stations of the same provinces, per product and UTC date.
+
+    A station counts with its last price of the date, once for each of its
+    station rows. Prices are summed per brand and province first, so the
+    comparison with a province only handles one row per brand.
+    Columns: product, price_date, rotulo, stations, mean_price, province_mean, premium.
+    """
+    dated = prices.filter(F.col("price_eur_l").isNotNull()).withColumn("price_date", utc_date("ingestion_ts"))
+    closing = dated.groupBy("ideess", "product", "price_date").agg(F.max_by("price_eur_l", latest_cheapest_order("ingestion_ts", "price_eur_l")).alias("price"))
+    joined = closing.join(stations.select("ideess", "rotulo", "provincia"), "ideess", "inner")
+    sums = joined.groupBy("product", "price_date", "provincia", "rotulo").agg(F.sum("price").alias("total"), F.count("price").alias("n"))
+    province = Window.partitionBy("product", "price_date", "provincia")
+    around = sums.withColumn("around", F.col("n") * mean_as_double(F.sum("total").over(province), F.sum("n").over(province)))
+    n = F.sum("n")
+    brands = around.groupBy("product", "price_date", "rotulo").agg(
+        n.alias("stations"), mean_as_double(F.sum("total"), n).alias("mean_price"), (F.sum("around") / n).alias("province_mean")
+    )
+    return brands.withColumn("premium", F.round(F.col("mean_price") - F.col("province_mean"), 9))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surtidor.operators import analytics, checks, lookups, normalize, series
+from surtidor.operators import analytics, checks, lookups, nearby, normalize, series
 from surtidor.operators import ingest as ing
 from surtidor.schemas import PRICE_COLUMNS, PRODUCTS
 from surtidor.sources.tables import read_table
@@ -393,6 +393,16 @@ def price_dispersion(spark: SparkSession, root: str) -> DataFrame:
     return analytics.price_dispersion(_t(spark, root, "price_history"), _t(spark, root, "station_registry"))
 
 
+def brand_price_premium(spark: SparkSession, root: str) -> DataFrame:
+    """How much dearer each brand is than all stations of the same provinces, per product and date."""
+    return analytics.brand_premium(_t(spark, root, "price_history"), _t(spark, root, "station_registry"))
+
+
+def cheapest_nearby(spark: SparkSession, root: str, km: float = 20.0) -> DataFrame:
+    """For every station and product, the cheapest station within ``km``."""
+    return nearby.cheapest_within(series.current_prices(_t(spark, root, "price_history")), _t(spark, root, "station_registry"), km)
+
+
 def price_change_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per station and product: price changes, days observed, changes per day and mean change size."""
     return series.change_frequency(series.price_changes(_t(spark, root, "price_history")))
