@@ -5,6 +5,7 @@ from __future__ import annotations
 import decimal
 
 from surtidor.operators import analytics
+from surtidor.operators.nearby import cheapest_within
 from surtidor.schemas import SILVER_PRICES, SILVER_STATIONS
 from tests.fixtures import at
 
@@ -50,3 +51,22 @@ def test_tied_provinces_share_a_rank_and_an_unknown_one_is_a_group(spark):
     current = _current(spark, {"a": "1.000", "b": "1.000", "c": "1.200"})
     ranked = analytics.rank_prices(current, _stations(spark, [("a", "P", "1"), ("b", "Q", "1"), ("c", None, "1")]), ["provincia"])
     assert {(r.provincia, r["rank"], r.mean_price) for r in ranked.collect()} == {("P", 1, 1.0), ("Q", 1, 1.0), (None, 3, 1.2)}
+
+
+def test_cheapest_station_nearby_reaches_across_the_date_line(spark):
+    current = _current(spark, {"a": "1.500", "b": "1.400", "c": "1.000", "d": "0.900"})
+    # a and b lie a tenth of a degree apart, c half a degree north of them; d has no valid latitude.
+    places = [("a", "0", "179.95"), ("b", "0", "-179.95"), ("c", "0.5", "180"), ("d", "95", "180")]
+    stations = spark.createDataFrame([(i, None, None, None, None, None, D(lat), D(lon)) for i, lat, lon in places], SILVER_STATIONS)
+    rows = {r.ideess: (r.cheapest_ideess, r.cheapest_price, r.distance_km) for r in cheapest_within(current, stations, 20.0).collect()}
+    assert rows == {"a": ("b", D("1.400"), 11.119), "b": ("b", D("1.400"), 0.0), "c": ("c", D("1.000"), 0.0)}
+
+
+def test_brand_premium_compares_within_provinces(spark):
+    # Only the last price of a day counts, so the 9.000 does not.
+    prices = [(1, "a", "9.000"), (2, "a", "1.000"), (2, "b", "1.200"), (2, "c", "2.000")]
+    prices = spark.createDataFrame([(at(2025, 12, 1, hour), i, "Gasoleo A", D(p)) for hour, i, p in prices], SILVER_PRICES)
+    brands = [("a", "X", "P"), ("b", "Y", "P"), ("c", "X", "Q")]
+    stations = spark.createDataFrame([(i, brand, None, None, province, None, None, None) for i, brand, province in brands], SILVER_STATIONS)
+    rows = {r.rotulo: (r.stations, r.premium) for r in analytics.brand_premium(prices, stations).collect()}
+    assert rows == {"X": (2, -0.05), "Y": (1, 0.1)}
