@@ -2,9 +2,11 @@
 
 Every line's leading ``>`` marks give its quote level. Lines of one level up to
 a blank line form a passage. Passages are hashed without regard to line breaks
-and spacing; a quoted passage is joined to the first message that wrote it, and
-the nearest quote level found names the message answered. Following these links
-gives each message its conversation and depth. Only built-in functions are used.
+and spacing. A quoted passage is joined to the message that wrote it while quoting
+what is quoted one level deeper, which tells equal answers in different
+conversations apart; without such a message, to the first one that wrote it. The
+nearest quote level found names the message answered. Following these links gives
+each message its conversation and depth. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -43,12 +45,23 @@ def _grouped(lines: DataFrame) -> DataFrame:
     return starts.withColumn("parts", F.filter(F.transform("starts", part), lambda p: p["words"] != "")).drop("starts")
 
 
+def _said(read: DataFrame) -> DataFrame:
+    """Two rows per passage of a message: with the first passage one level deeper (``within``, '' for none), and alone."""
+    levels = F.array_distinct(F.transform("parts", lambda p: p["level"]))
+    firsts = F.map_from_arrays(levels, F.transform(levels, lambda level: F.get(F.filter("parts", lambda p: p["level"] == level), F.lit(0))["passage"]))
+    each = read.select("id", "parts", firsts.alias("firsts")).select("id", "firsts", F.explode("parts").alias("p"))
+    deeper = F.coalesce(F.try_element_at("firsts", F.col("p")["level"] + 1), F.lit(""))
+    ways = F.array(F.struct(F.lit(True).alias("paired"), deeper.alias("within")), F.struct(F.lit(False).alias("paired"), F.lit("").alias("within")))
+    return each.select("id", "p.*", F.explode(ways).alias("way")).select("id", "level", "passage", "way.*")
+
+
 def reply_threads(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Every message in its conversation: conversation_id, depth, id, parent_id, text without quotes.
 
     Later messages have larger ids. A message that quotes nothing known opens a
-    conversation named by its id. A passage written by several messages counts
-    as the first one's, so replies to identical openings share a conversation.
+    conversation named by its id. A passage written by several messages that
+    quote the same counts as the first one's, so replies to identical openings
+    share a conversation.
     Null and empty texts open conversations of their own; rows without an id are
     left out, and rows that repeat an id count as one message with the greatest text.
     The result is sorted by conversation, depth and id.
@@ -59,20 +72,19 @@ def reply_threads(messages: DataFrame, id_col: str = "message_id", text_col: str
     hashed = F.transform("parts", lambda p: F.struct(p["level"].alias("level"), F.sha2(p["words"], 256).alias("passage")))
     read = stored(read.select("id", own.alias("text"), hashed.alias("parts")), "messages")
 
-    said = read.select("id", F.explode("parts").alias("p")).select("id", "p.*")
-    first = stored(said.filter("level = 0").groupBy("passage").agg(F.min("id").alias("writer")), "writers")
-    quoted = said.filter("level > 0").join(first, "passage").filter("writer < id")
-    votes = quoted.groupBy("id", "level", "writer").agg(F.count("*").alias("n"))
-    # The nearest level wins, then the message with most of the quoted passages, then the latest.
-    parents = votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "n", "writer"))["writer"].alias("parent_id"))
+    said, key = _said(read), ["passage", "paired", "within"]
+    first = stored(said.filter("level = 0").groupBy(*key).agg(F.min("id").alias("writer")), "writers")
+    quoted = said.filter("level > 0").join(first, key).filter("writer < id")
+    votes = quoted.groupBy("id", "level", "paired", "writer").agg(F.count("*").alias("n"))
+    # The nearest level wins, then writers that quote the same, then the message with most of the quoted passages, then the latest.
+    parents = votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "paired", "n", "writer"))["writer"].alias("parent_id"))
     linked = read.select("id").join(parents, "id", "left")
-    now = stored(linked.select("id", F.coalesce("parent_id", "id").alias("top"), F.when(F.col("parent_id").isNotNull(), 1).otherwise(0).alias("depth"), "parent_id"), "links")
-    while True:
-        # Each round doubles the number of steps that every message has looked up.
-        above = now.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        after = stored(now.join(above, "top").select("id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "parent_id"), "links")
-        settled = after.agg(F.sum("depth")).first() == now.agg(F.sum("depth")).first()
-        now = after
-        if settled:
-            break
-    return now.join(read.select("id", "text"), "id").select(F.col("top").alias("conversation_id"), "depth", "id", "parent_id", "text").orderBy("conversation_id", "depth", "id")
+    answers = F.col("parent_id").isNotNull()
+    now = stored(linked.select("id", F.coalesce("parent_id", "id").alias("top"), answers.cast("int").alias("depth"), "parent_id", answers.alias("open")), "links")
+    done, rising = now.filter("not open"), now.filter("open")
+    while not rising.isEmpty():
+        # Each round doubles the number of steps looked up, for messages that have not reached their first one.
+        above = done.unionByName(rising).select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("open").alias("further"))
+        after = stored(rising.join(above, "top").select("id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "parent_id", F.col("further").alias("open")), "links")
+        done, rising = done.unionByName(after.filter("not open")), after.filter("open")
+    return done.join(read.select("id", "text"), "id").select(F.col("top").alias("conversation_id"), "depth", "id", "parent_id", "text").orderBy("conversation_id", "depth", "id")

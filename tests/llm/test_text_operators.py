@@ -185,6 +185,20 @@ def test_reply_threads(spark):
     assert [r.text for r in found][1:5] == ["Yes.", "I lost them.", "Then Tuesday.", "hello"]
 
 
+def test_equal_answers_stay_in_their_conversations(spark):
+    rows = [
+        (1, "Shall we go?"),
+        (2, "Yes.\n\n> Shall we go?"),
+        (3, "Is it raining?"),
+        (4, "Yes.\n\n> Is it raining?"),
+        (5, "Then wait.\n\n> Yes.\n\n>> Is it raining?"),
+        (6, "Until when?\n\n> Then wait.\n\n>> Yes."),
+        (7, "Good.\n\n> Yes.\n\n>> never written"),
+    ]
+    found = reply_threads(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
+    assert {r.id: (r.conversation_id, r.depth, r.parent_id) for r in found} == {1: (1, 0, None), 2: (1, 1, 1), 3: (3, 0, None), 4: (3, 1, 3), 5: (3, 2, 4), 6: (3, 3, 5), 7: (1, 2, 2)}
+
+
 def test_toxic_words_are_learned_without_clean_labels():
     r = np.random.default_rng(6)
     texts = [np.unique(r.integers(1000, 9000, 40, dtype=np.uint64)) for _ in range(800)]
