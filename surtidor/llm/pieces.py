@@ -11,6 +11,9 @@ The table of a prefix depends on its model type:
 * BPE: the last piece of the prefix's merge result. A piece sequence is the
   merge result exactly when every adjacent pair is the merge result of its own
   text, so the last piece follows from the tables of shorter prefixes.
+
+The last pieces lead back from the end of a finished word to its start, so memory
+grows with a word's length, however long a text runs on without a space.
 """
 
 from __future__ import annotations
@@ -75,8 +78,8 @@ class Segmenter:
         self.follows.setdefault(piece, {})[before] = stays
         return stays
 
-    def _by_merges(self, word: str, start: int, lasts: list, packed: list) -> None:
-        """Append the forward entries of the prefixes longer than ``start``: last piece and packed pieces.
+    def _by_merges(self, word: str, start: int, lasts: list) -> None:
+        """Append the last piece of each prefix longer than ``start``.
 
         Exactly one piece fits each prefix, so the likely ones are tried first:
         the last piece grown by the new character, then the shortest pieces.
@@ -106,32 +109,43 @@ class Segmenter:
                         stays = self._stays(lasts[begin], piece)
             last = piece
             lasts.append(piece)
-            packed.append(packed[begin] + known[piece])
 
-    def _by_score(self, word: str, start: int, best: list, packed: list) -> None:
-        """Append the forward entries of the prefixes longer than ``start``: best score and packed pieces."""
+    def _by_score(self, word: str, start: int, lasts: list, best: list) -> None:
+        """Append the last piece and the best score of each prefix longer than ``start``."""
         for end in range(start + 1, len(word) + 1):
-            top, at, last = -float("inf"), end - 1, word[end - 1]
+            top, last = -float("inf"), word[end - 1]
             for begin in range(max(0, end - self.reach.get(word[max(0, end - 2) : end], 1)), end):
                 piece = word[begin:end]
                 score = self.scores.get(piece, self.unknown if begin == end - 1 else None)
                 if score is not None and best[begin] + score > top:
-                    top, at, last = best[begin] + score, begin, piece
+                    top, last = best[begin] + score, piece
+            lasts.append(last)
             best.append(top)
-            packed.append(packed[at] + (self.known.get(last) or self.codes(last)))
+
+    def _packed(self, end: int, lasts: list) -> bytes:
+        """The packed pieces of the prefix of length ``end``, found from its last piece back."""
+        parts = []
+        while end:
+            piece = lasts[end]
+            parts.append(self.known.get(piece) or self.codes(piece))
+            end -= len(piece)
+        parts.reverse()
+        return b"".join(parts)
 
     def segment(self, words: Iterable[str]) -> dict[str, bytes]:
         """The packed pieces of every word."""
         out: dict[str, bytes] = {}
-        extend = self._by_merges if self.bpe else self._by_score
-        table, packed, last = ["" if self.bpe else 0.0], [b""], ""
+        lasts, best, last = [""], [0.0], ""
         for word in sorted(set(words)):
             shared, most = 0, min(len(word), len(last))
             while shared < most and word[shared] == last[shared]:
                 shared += 1
-            del table[shared + 1 :], packed[shared + 1 :]
-            extend(word, shared, table, packed)
-            out[word], last = packed[-1], word
+            del lasts[shared + 1 :], best[shared + 1 :]
+            if self.bpe:
+                self._by_merges(word, shared, lasts)
+            else:
+                self._by_score(word, shared, lasts, best)
+            out[word], last = self._packed(len(word), lasts), word
         return out
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,19 @@ def test_pieces_equal_the_library_and_come_back():
     assert [codec.decode(ids) for ids in found] == texts
 
 
+def test_long_runs_take_memory_by_their_length():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = PieceCodec(file.read())
+    texts = ["".join(random.Random(3).choices("日本語のな一二三", k=12_000)), "=" * 12_000]
+    want = codec.library.encode(texts)
+    tracemalloc.start()
+    found = codec.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [ids.tolist() for ids in found] == want
+    assert peak < 30_000_000
+
+
 def test_unigram_pieces_have_the_best_score():
     scores = {"a": -1.0, "b": -1.5, "ab": -2.0, "ba": -1.2, "aba": -3.5, "bb": -2.5}
     segmenter = Segmenter(scores, bpe=False, codes=lambda p: f"{p}|".encode())
