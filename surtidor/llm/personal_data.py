@@ -1,10 +1,10 @@
-"""Find personal data in texts, and the words beside it that give it away.
+"""Find personal data in texts, and the other words of these texts that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Masking
-them alone may not protect them: a rare name or place beside an address can
+them alone may not protect them: a rare name or place anywhere in the text can
 still tell whose it is. How much a word tells about a value is estimated from
 the whole corpus: with N documents, n holding the value, d holding the word and
-c holding the word beside the value, seeing the word reveals
+c holding both, seeing the word reveals
 log(N c / (n d)) of the log(N / n) bits that identify the value. Words that
 reveal almost all of it are removed, those that reveal most are generalised.
 """
@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,13 +25,13 @@ from surtidor.llm.tables import stored, table, whole_text
 from surtidor.llm.word_hashes import LETTERS_ONLY, hashed_words, mix
 
 KINDS = ("email", "ip", "card", "phone", "general", "removed")
-# Shares of a value's identifying bits from which a word beside it is generalised or removed.
+# Shares of a value's identifying bits from which a word is generalised or removed.
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
-# Documents that must show a word beside a value before it counts as evidence.
+# Documents that must hold a word and a value before they count as evidence.
 LEAST_DOCUMENTS = 3
-# Characters on either side of a value in which words may give it away.
-REACH = 60
+# Word counts collected in a task before they are merged.
+_TOGETHER = 2_000_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -74,18 +75,16 @@ def spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _words_beside(text: str, found: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int]]:
-    """Value, word, start and end of the whole words near each span that lie in no span."""
-    taken = sorted((start, end) for _, start, end in found)
-    inside = lambda a, b: any(start < b and a < end for start, end in taken)
-    out = []
-    for _, start, end in found:
-        value = text[start:end].lower()
-        low, high = max(0, start - REACH), min(len(text), end + REACH)
-        for m in _WORD.finditer(text, low, high):
-            cut = (m.start() == low > 0) or (m.end() == high < len(text))
-            if not cut and m.end() - m.start() > 1 and not inside(*m.span()):
-                out.append((value, m[0], *m.span()))
+def _other_words(text: str) -> list[tuple[str, int, int]]:
+    """Word, start and end of all words of two or more characters that touch no personal data."""
+    taken = sorted((start, end) for _, start, end in spans(text))
+    out, i, done = [], 0, 0
+    for m in _WORD.finditer(text):
+        while i < len(taken) and taken[i][0] < m.end():
+            done = max(done, taken[i][1])
+            i += 1
+        if m.start() >= done and m.end() - m.start() > 1:
+            out.append((m[0], *m.span()))
     return out
 
 
@@ -96,26 +95,69 @@ def _hashes(words: list[str]) -> np.ndarray:
 
 
 def _found(texts: DataFrame) -> DataFrame:
-    """Per row: its spans, and value, word and position of every word beside one."""
+    """Per row: its spans, the distinct values in them, and its text if it has any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, beside = [], []
+            rows, values = [], []
             for text in batch.column("text"):
                 text = text.as_py()
                 rows.append(spans(text))
-                beside.append(_words_beside(text, rows[-1]) if rows[-1] else [])
-            values = _whole_hashes([b[0] for near in beside for b in near])
-            words = _hashes([b[1] for near in beside for b in near])
-            at = np.cumsum([0, *map(len, beside)])
-            near = [[dict(value=v, word=w, start=b[2], end=b[3]) for v, w, b in zip(values[i:j].view(np.int64).tolist(), words[i:j].view(np.int64).tolist(), bs, strict=True)] for i, j, bs in zip(at, at[1:], beside, strict=False)]
-            found = [[dict(kind=k, start=a, end=b) for k, a, b in row] for row in rows]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, span_type), pa.array(near, near_type)], ["id", "spans", "near"])
+                values.append({text[start:end].lower() for _, start, end in rows[-1]})
+            ends = np.cumsum([0, *map(len, values)])
+            hashes = _whole_hashes([value for own in values for value in own]).view(np.int64)
+            found = pa.array([[dict(kind=k, start=a, end=b) for k, a, b in row] for row in rows], span_type)
+            held = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes))
+            text = pc.if_else(pa.array(np.diff(ends) > 0), batch.column("text"), pa.scalar(None, batch.column("text").type))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), found, held, text], ["row", "id", "spans", "values", "text"])
 
     span_type = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
-    near_type = pa.list_(pa.struct([("value", pa.int64()), ("word", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
-    added = "spans array<struct<kind:int,start:int,end:int>>, near array<struct<value:bigint,word:bigint,start:int,end:int>>"
-    return texts.mapInArrow(run, T.StructType([texts.schema["id"], *T._parse_datatype_string(added).fields]))
+    added = "spans array<struct<kind:int,start:int,end:int>>, values array<bigint>, text string"
+    return texts.mapInArrow(run, T.StructType([texts.schema["row"], texts.schema["id"], *T._parse_datatype_string(added).fields]))
+
+
+def _held_together(holding: DataFrame) -> DataFrame:
+    """Number of texts that hold a value and a word: value, word, c. Counts are merged within each task first."""
+
+    def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        values, words, counts = map(np.concatenate, zip(*parts, strict=True))
+        order = np.lexsort((words, values))
+        values, words = values[order], words[order]
+        first = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (words[1:] != words[:-1])))
+        return values[first], words[first], np.add.reduceat(counts[order], first)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for text, values in zip(batch.column("text"), batch.column("values"), strict=True):
+                words = np.unique(_hashes([word for word, _, _ in _other_words(text.as_py())])).view(np.int64)
+                for value in values.as_py() if len(words) else []:
+                    parts.append((np.full(len(words), value), words, np.ones(len(words), np.int64)))
+                    size += len(words)
+                    if size > _TOGETHER:
+                        parts = [merged(parts)]
+                        size = len(parts[0][0])
+                        if size > _TOGETHER // 2:
+                            yield pa.RecordBatch.from_arrays([pa.array(c) for c in parts[0]], ["value", "word", "c"])
+                            parts, size = [], 0
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged(parts)], ["value", "word", "c"])
+
+    return holding.select("text", "values").mapInArrow(run, "value bigint, word bigint, c bigint").groupBy("value", "word").agg(F.sum("c").alias("c"))
+
+
+def _places(holding: DataFrame) -> DataFrame:
+    """Every place of every word that touches no personal data: row, word, start, end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch.column("row"), batch.column("text"), strict=True):
+                if found := _other_words(text.as_py()):
+                    words, starts, ends = zip(*found, strict=True)
+                    columns = [pa.array(np.full(len(words), row.as_py())), pa.array(_hashes(list(words)).view(np.int64)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
+                    yield pa.RecordBatch.from_arrays(columns, ["row", "word", "start", "end"])
+
+    return holding.select("row", "text").mapInArrow(run, "row bigint, word bigint, start int, end int")
 
 
 def _whole_hashes(values: list[str]) -> np.ndarray:
@@ -162,23 +204,29 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Spans of every row's text: id, spans (kind, start, end), in code points with the end exclusive.
 
     Kinds index :data:`KINDS`; the first four are the patterns, the last two the
-    words that give them away. Null texts are empty and have no spans. Rows that
-    repeat an id each keep their own spans and share the added ones.
+    words that give them away, wherever they stand in a text that holds the value.
+    Null texts are empty and have no spans. Rows that repeat an id each have
+    their own spans.
     """
-    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     found = stored(_found(texts), "personal")
-    near = found.filter(F.size("near") > 0).select("id", F.explode("near").alias("n")).select("id", "n.*")
     total = F.lit(float(max(found.count(), 1)))
-    held = near.select("id", "value").distinct().groupBy("value").agg(F.count("*").alias("n"))
-    together = near.select("id", "value", "word").distinct().groupBy("value", "word").agg(F.count("*").alias("c")).filter(F.col("c") >= LEAST_DOCUMENTS)
+    values = found.select("row", F.explode("values").alias("value"))
+    # A value in fewer documents has no word with enough evidence.
+    held = stored(values.groupBy("value").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_DOCUMENTS), "values")
+    shared = values.join(held, "value").groupBy("row").agg(F.collect_list("value").alias("values"))
+    holding = stored(found.select("row", "text").join(shared, "row"), "holding")
+    together = _held_together(holding).filter(F.col("c") >= LEAST_DOCUMENTS)
     known = together.join(held, "value").join(document_frequencies(texts), "word")
     told = F.log(total * F.col("c") / (F.col("n") * F.col("d"))) / F.log(F.greatest(total / F.col("n"), F.lit(1.0 + 1e-9)))
     telling = stored(known.withColumn("told", told).filter(F.col("told") >= GENERALISE_AT).select("value", "word", "told"), "telling")
 
     kind = F.when(F.col("told") >= REMOVE_AT, KINDS.index("removed")).otherwise(KINDS.index("general"))
-    marked = near.join(telling, ["value", "word"]).groupBy("id", "start", "end").agg(F.max(kind).alias("kind"))
-    added = marked.groupBy("id").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added")).withColumnRenamed("id", "added_id")
-    both = found.join(added, F.col("id").eqNullSafe(F.col("added_id")), "left")
+    places = _places(holding).join(telling.select("word").distinct(), "word", "left_semi")
+    beside = places.join(holding.select("row", F.explode("values").alias("value")), "row")
+    marked = beside.join(telling, ["value", "word"]).groupBy("row", "start", "end").agg(F.max(kind).alias("kind"))
+    added = marked.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
+    both = found.select("row", "id", "spans").join(added, "row", "left")
     return both.select("id", F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast("array<struct<kind:int,start:int,end:int>>")))).alias("spans"))
 
 

@@ -167,6 +167,16 @@ def test_personal_data_and_the_words_that_give_it_away(spark):
     assert clean.startswith("Write to  at [email] now.")
 
 
+def test_words_give_personal_data_away_from_anywhere_in_a_text(spark):
+    """Names and addresses are made up."""
+    ordinary = " ".join(WORDS * 4)
+    rows = [(i % 2, f"Zebulon wrote. {ordinary} zeb@mail.example {ordinary}{' pad' * i} Zebulon") for i in range(5)]
+    rows += [(i, f"someone wrote. {ordinary} pad") for i in range(5, 60)]
+    found = personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).filter("id < 2").collect()
+    hidden = lambda r: [(s.start, s.end) for s in r.spans if KINDS[s.kind] == "removed"]
+    assert sorted(map(hidden, found)) == sorted([(0, 7), (len(text) - 7, len(text))] for _, text in rows[:5])
+
+
 def test_nearest(spark):
     r = np.random.default_rng(4)
     vectors = np.repeat(r.normal(size=(150, 8)).astype(np.float32), 2, axis=0)
