@@ -1,7 +1,8 @@
 """Approximate nearest neighbours: one small-world graph per shard, results merged.
 
-Vectors are dealt to shards of a bounded size by the hash of their id. Each
-shard's graph is built in one task and written as flat arrays. Blocks of queries
+Vectors are dealt to shards of a bounded size by their length, then by the hash of
+their id: a far longer vector in a shard would drown the differences between the
+others in rounding. Each shard's graph is built in one task and written as flat arrays. Blocks of queries
 then visit every shard, and the best of all shards are merged per query. Scores
 are inner products of the original vectors in double precision.
 """
@@ -33,7 +34,7 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(-1, width)
 
 
-def _shards(vectors: DataFrame, longest: float, most: int) -> DataFrame:
+def _shards(vectors: DataFrame, most: int) -> DataFrame:
     """One row per shard: its distinct vectors, their graph, and up to ``most`` ids of each, smallest first.
 
     More ids of one vector than a query can return never matter, as ties go to the smaller id.
@@ -52,6 +53,7 @@ def _shards(vectors: DataFrame, longest: float, most: int) -> DataFrame:
         shuffled = np.random.default_rng(3).permutation(len(first))
         place = np.argsort(shuffled)
         distinct = found[first][shuffled]
+        longest = float(np.sqrt((distinct.astype(float) ** 2).sum(1).max()))
         graph = build(lengthened(distinct, longest))
         row = dict(width=width, shard=shard, ids=ids[keep].tobytes(), owners=place[owner[keep]].tobytes(), vectors=distinct.tobytes(), links=[level.astype(np.int32).tobytes() for level in graph.links], longest=longest)
         return pa.Table.from_pylist([row], pa.schema([("width", pa.int32()), ("shard", pa.int64()), ("ids", pa.binary()), ("owners", pa.binary()), ("vectors", pa.binary()), ("links", pa.list_(pa.binary())), ("longest", pa.float64())]))
@@ -93,10 +95,16 @@ def nearest(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = rows.filter(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn("width", F.size("vector"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    total, longest = rows.agg(F.count("*"), F.max(length)).first()
-    shards = max(1, -(-total // shard_rows))
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
-    graphs = stored(_shards(dealt.select("width", "shard", "id", "vector"), longest or 0.0, k + 1), "graphs")
+    # Lengths of one range differ by a factor of two at most; there are some hundred ranges of finite vectors.
+    ranged = rows.withColumn("range", F.round(F.log2(length)).cast("int"))
+    shards, first, count = 0, F.lit(0), F.lit(1)
+    for span, total in sorted(map(tuple, ranged.groupBy("range").count().collect())):
+        own = -(-total // shard_rows)
+        first, count = F.when(F.col("range") == span, shards).otherwise(first), F.when(F.col("range") == span, own).otherwise(count)
+        shards += own
+    shards = max(1, shards)
+    dealt = ranged.withColumn("shard", (first + F.pmod(F.xxhash64("id"), count)).cast("bigint"))
+    graphs = stored(_shards(dealt.select("width", "shard", "id", "vector"), k + 1), "graphs")
 
     asked = rows.filter("asks").select("id", "vector", "width").dropDuplicates(["id", "width"])
     blocks = max(1, -(-asked.count() // QUERY_ROWS))

@@ -194,6 +194,17 @@ def test_nearest(spark):
     assert hits >= 0.9 * 150 and {row.query_id for row in found} == set(range(0, 300, 20))
 
 
+def test_nearest_beside_a_very_long_vector(spark):
+    vectors = np.random.default_rng(8).normal(size=(3000, 16)).astype(np.float32)
+    vectors[1] *= 100_000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    found = {(r.query_id, r.id) for r in nearest(table, F.col("vec_id") % 100 == 0, k=10).collect()}
+    scores = vectors[::100].astype(float) @ vectors.T.astype(float)
+    scores[np.arange(30), np.arange(0, 3000, 100)] = -np.inf
+    want = {(100 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(found & want) >= 0.95 * len(want)
+
+
 def test_reply_threads(spark):
     rows = [
         (1, "Shall we meet\non Monday?\n\nBring the maps."),
