@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_copies, drop_near_copies, mix_sources
 from surtidor.llm.curriculum import SCHEDULES, in_training_order, schedule_time, schedule_weight, training_positions
 from surtidor.llm.exact_dedup import exact_duplicates
 from surtidor.llm.language_model import PRIOR_TOKENS, score_texts
@@ -248,6 +249,16 @@ def test_toxic_words_are_learned_without_clean_labels():
     assert mean_of([]).score(np.zeros(0, np.uint64), np.array([0, 0]))[0] < 0.5
 
 
+def test_stages_tell_rows_with_one_id_apart(spark):
+    text, other = " ".join(WORDS), " ".join(WORDS[::-1])
+    rows = [(1, text), (1, other), (2, text), (3, "sand"), (3, "sand"), (None, "salt"), (None, "salt"), (None, "wood"), (None, text)]
+    docs = spark.createDataFrame([(*row, "s") for row in rows], "doc_id bigint, text string, source string")
+    kept = lambda stage: Counter((r.doc_id, r.text) for r in stage(spark, docs, "").collect())
+    assert kept(drop_copies) == Counter([(1, other), (2, text), (3, "sand"), (None, "salt"), (None, "wood")])
+    assert kept(drop_near_copies) == Counter([(1, text), (1, other), (3, "sand"), (None, "salt"), (None, "wood")])
+    assert kept(mix_sources) == Counter(rows)
+
+
 def test_empty_tables(spark, scratch):
     empty = spark.createDataFrame([], "doc_id bigint, text string, source string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
