@@ -9,29 +9,17 @@ documents of their own. An empty table passes through all stages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surtidor.llm.curriculum import in_training_order, training_positions
 from surtidor.llm.exact_dedup import exact_duplicates
 from surtidor.llm.near_dedup import near_duplicates
 from surtidor.llm.sentencepiece_codec import piece_ids, read_model
-from surtidor.llm.tables import stored
+from surtidor.llm.tables import keyed_rows, stored
 from surtidor.llm.toxicity import fitted_on, toxicity
 
 
-def _keyed(docs: DataFrame, order: Column) -> DataFrame:
-    """Add ``_row``, a key of every single row that follows ``order`` of the ids.
-
-    This is the id itself unless rows repeat or lack it; then numbered rows are written.
-    """
-    if docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
-    # The place in the input spreads rows with one id over many tasks.
-    placed = docs.withColumn("_at", F.monotonically_increasing_id()).orderBy(order, "_at").drop("_at")
-    return stored(placed.withColumn("_row", F.monotonically_increasing_id()), "rows")
-
-
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose row key is not among ``dropped`` (column id)."""
     keys = stored(dropped.select(F.col("id").alias("_dropped")), "dropped").hint("shuffle_hash")
@@ -45,19 +33,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the largest id, of every group of equal texts."""
-    rows = _keyed(docs, F.asc_nulls_first("doc_id"))
+    rows = keyed_rows(docs, F.asc_nulls_first("doc_id"))
     return _without(rows, exact_duplicates(rows, "_row").filter("id <> keep_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of every group of similar texts."""
-    rows = _keyed(docs, F.asc_nulls_last("doc_id"))
+    rows = keyed_rows(docs, F.asc_nulls_last("doc_id"))
     return _without(rows, near_duplicates(rows, "_row").filter("id <> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and order documents as their source's weight over the training asks."""
-    rows = _keyed(docs, F.asc_nulls_last("doc_id"))
+    rows = keyed_rows(docs, F.asc_nulls_last("doc_id"))
     return in_training_order(rows, training_positions(rows, "_row"), "_row").drop("_row")
 
 

@@ -33,6 +33,18 @@ def whole_text(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def keyed_rows(docs: DataFrame, order: Column) -> DataFrame:
+    """Add ``_row``, a key of every single row that follows ``order`` of the ids.
+
+    This is the id itself unless rows repeat or lack it; then numbered rows are written.
+    """
+    if docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    # The place in the input spreads rows with one id over many tasks.
+    placed = docs.withColumn("_at", F.monotonically_increasing_id()).orderBy(order, "_at").drop("_at")
+    return stored(placed.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """Connected components of undirected ``edges`` (a, b): columns node, root.
 

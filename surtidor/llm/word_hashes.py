@@ -1,7 +1,7 @@
 """64-bit hashes of words and word shingles, computed on whole Arrow text buffers.
 
 A word is a maximal run of bytes other than space and the control characters
-9 to 13; A-Z count as a-z. Everything is vectorised with numpy over the bytes
+9 to 13; A-Z count as a-z unless :data:`AS_WRITTEN` is given. Everything is vectorised with numpy over the bytes
 of many documents at once, so no Python object is made for a word.
 """
 
@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 _RNG = np.random.default_rng(20_240_601)
-_BYTE_CODES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
+# Codes that keep upper and lower case apart.
+AS_WRITTEN = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_CODES = AS_WRITTEN.copy()
 _BYTE_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -51,7 +53,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
 
 
-def _hash_words(data: np.ndarray, offsets: np.ndarray, first_row: int, separators: np.ndarray) -> Words:
+def _hash_words(data: np.ndarray, offsets: np.ndarray, first_row: int, separators: np.ndarray, codes: np.ndarray) -> Words:
     text = data[offsets[0] : offsets[-1]]
     bounds = offsets - offsets[0]
     if not len(text):
@@ -71,17 +73,17 @@ def _hash_words(data: np.ndarray, offsets: np.ndarray, first_row: int, separator
     powers = np.ones(int(lengths.max()), np.uint64)
     powers[1:] = _BASE
     powers = np.multiply.accumulate(powers)
-    sums = np.add.reduceat(_BYTE_CODES[text[letters]] * powers[place], ordinal)
+    sums = np.add.reduceat(codes[text[letters]] * powers[place], ordinal)
     return Words(first_row, mix(sums + lengths.astype(np.uint64)), np.searchsorted(starts, bounds))
 
 
-def hashed_words(texts: pa.Array, separators: np.ndarray = _IS_SPACE) -> Iterator[Words]:
+def hashed_words(texts: pa.Array, separators: np.ndarray = _IS_SPACE, codes: np.ndarray = _BYTE_CODES) -> Iterator[Words]:
     """Word hashes of every row, in chunks of whole documents of about :data:`CHUNK_BYTES`."""
     data, offsets = text_bytes(texts)
     row = 0
     while row < len(offsets) - 1:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
-        yield _hash_words(data, offsets[row : end + 1], row, separators)
+        yield _hash_words(data, offsets[row : end + 1], row, separators, codes)
         row = end
 
 
