@@ -259,9 +259,14 @@ def _listed(found: Column) -> Column:
     return F.array_join(F.transform(found, one), ",")
 
 
+def _count(found: Column, kind: int) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document, with the words that would reveal it."""
     found = personal_data(table(spark, folder, "documents"))
     patterns = F.filter("spans", lambda s: s["kind"] < 4)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(4)]
+    counts = [_count(F.col("spans"), k).alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(_listed(patterns), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

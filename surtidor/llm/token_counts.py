@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from surtidor.llm.exact_dedup import sha256
 from surtidor.llm.tables import stored, table, whole_text
 from surtidor.llm.worker import kept
-from surtidor.session import run_dir
+from surtidor.session import shared_dir
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens bigint"
 TOKEN_LIMIT = 512
@@ -34,6 +34,15 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _library_counter(spec: bytes) -> Callable[[str], int]:
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(spec.decode())
+    library.no_truncation()
+    library.no_padding()
+    return lambda text: len(library.encode(text, add_special_tokens=False))
+
+
 def token_counter(spec: bytes) -> Callable[[str], int]:
     """A function counting a text's tokens as the tokenizer file ``spec`` (JSON) defines them.
 
@@ -51,13 +60,18 @@ def token_counter(spec: bytes) -> Callable[[str], int]:
         letters, special = _byte_of_letter(), {t["content"]: t["id"] for t in told.get("added_tokens", [])}
         ranks = {bytes(letters[c] for c in piece): i for piece, i in model["vocab"].items() if piece not in special}
         fast = tiktoken.Encoding("from file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: len(fast.encode(text, allowed_special="all"))
-    from tokenizers import Tokenizer
+        library = None
 
-    library = Tokenizer.from_str(spec.decode())
-    library.no_truncation()
-    library.no_padding()
-    return lambda text: len(library.encode(text, add_special_tokens=False))
+        def count(text: str) -> int:
+            nonlocal library
+            try:
+                return len(fast.encode(text, allowed_special="all"))
+            except ValueError:  # its splitter gives up on white space of about a million characters
+                library = library or _library_counter(spec)
+                return library(text)
+
+        return count
+    return _library_counter(spec)
 
 
 def _encoded(texts: DataFrame, spec: bytes, version: str) -> DataFrame:
@@ -98,7 +112,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, id_col: str =
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document under the 50k byte-level BPE, and whether they exceed a context of 512."""
+    """Tokens of every document under the 50k byte-level BPE, and whether they exceed a context of 512.
+
+    All runs share one cache in the cluster's shared folder, so a text is encoded once however often it is counted.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    found = count_tokens(table(spark, folder, "documents"), tokenizer, f"{run_dir(spark, 'llm')}/token-cache")
+    found = count_tokens(table(spark, folder, "documents"), tokenizer, f"{shared_dir(spark)}/surtidor/token-cache")
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
