@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surtidor.llm.tables import keyed_rows, stored, table
+from surtidor.llm.tables import keyed_rows, shuffles_dropped, stored, table
 from surtidor.llm.word_hashes import AS_WRITTEN, Words, hashed_words, mix
 
 WINDOW = 13
@@ -84,8 +84,9 @@ def _repeats(rows: DataFrame, window: int) -> DataFrame:
 
     paths = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, at int, anchor bigint, path bigint, marks binary")
     anchors = paths.groupBy("anchor").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), (F.min("path") != F.max("path")).alias("branches"))
-    shared = stored(anchors.filter("first_id < last_id").drop("last_id"), "anchors")
-    found = stored(paths.drop("path").join(shared, "anchor").filter("branches OR id > first_id"), "paths")
+    with shuffles_dropped(rows.sparkSession):
+        shared = stored(anchors.filter("first_id < last_id").drop("last_id"), "anchors")
+        found = stored(paths.drop("path").join(shared, "anchor").filter("branches OR id > first_id"), "paths")
     edges = F.octet_length("marks") / MARK
     straight = found.filter("NOT branches").select("id", F.col("at").alias("start"), (F.col("at") + edges + (window - 1)).cast("int").alias("end"))
 

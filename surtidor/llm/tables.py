@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Within this, a finished write deletes its shuffle files at once instead of when the driver next collects garbage.
+
+    A written table never needs them again, and several shuffles larger than the input would else fill the disks together.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table (one file or a folder of files) of a folder of tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
