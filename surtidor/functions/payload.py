@@ -20,8 +20,9 @@ _BOM = "﻿"
 def is_one_document(text: Column | str) -> Column:
     """Whether the text is exactly one JSON value: nothing cut off and nothing after it."""
     col = F.col(text) if isinstance(text, str) else text
-    # As the first of two array items, a document with text after it no longer gives an array of two.
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2, F.lit(False))
+    # The text's own checksum follows it as a second array item, and only a single value leaves it in that place.
+    mark = F.xxhash64(col).cast("string")
+    return F.coalesce(F.get_json_object(F.concat(F.lit("["), col, F.lit(","), mark, F.lit("]")), "$[1]") == mark, F.lit(False))
 
 
 def _list_of(col: Column, list_key: str, item: T.DataType) -> Column:
@@ -45,7 +46,8 @@ def list_elements(payload: Column | str, list_key: str = LIST_KEY) -> Column:
     col = F.col(payload) if isinstance(payload, str) else payload
     # Read as text, a string item loses its quotes and may then look like another item. Such
     # lists are rare: only a document that may hold one is read again with the items' types.
-    typed = F.transform(_list_of(col, list_key, T.VariantType()), lambda v: F.coalesce(F.to_json(v), F.lit("null")))
+    items = F.try_variant_get(F.try_parse_json(col), f"$['{list_key}']", "array<variant>")
+    typed = F.transform(items, lambda v: F.coalesce(F.to_json(v), F.lit("null")))
     brace_in_quotes = F.contains(col, F.lit('"{')) | F.contains(col, F.lit('"\\u007'))
 
     def exact(texts: Column) -> Column:

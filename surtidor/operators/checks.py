@@ -204,3 +204,22 @@ def capture_gaps(raw: DataFrame, slot_hours: int = 3) -> DataFrame:
         F.explode(F.sequence("_lo", "_hi", F.make_dt_interval(hours=F.lit(slot_hours)))).alias("slot_start"),
     )
     return grid.join(seen.distinct(), ["source_url", "slot_start"], "left_anti")
+
+
+def reconcile_prices(raw: DataFrame, raw_prices: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per capture time of ``raw``, whether the stored prices are what its captures say.
+
+    ``raw_prices`` are all readable prices of ``raw``. Keys are the stations and products of one
+    time, each counted once: ``raw_keys`` and ``silver_keys`` per side, ``missing`` those only in the
+    captures, ``extra`` those only stored, ``different`` those on both sides without a common price.
+    """
+    times = raw.select("ingestion_ts").distinct()
+    key = ["ingestion_ts", "ideess", "product"]
+    side = lambda rows, in_raw: rows.select(*key, "price_eur_l", F.lit(in_raw).alias("raw"), F.lit(not in_raw).alias("silver"))
+    both = side(raw_prices, True).unionByName(side(prices.join(times, "ingestion_ts", "left_semi"), False))
+    any_of = lambda *names: [F.bool_or(name).alias(name) for name in names]
+    values = both.groupBy(*key, "price_eur_l").agg(*any_of("raw", "silver")).withColumn("common", F.col("raw") & F.col("silver"))
+    keys = values.groupBy(*key).agg(*any_of("raw", "silver", "common"))
+    counts = {"raw_keys": "raw", "silver_keys": "silver", "missing": "raw AND NOT silver", "extra": "silver AND NOT raw", "different": "raw AND silver AND NOT common"}
+    found = keys.groupBy("ingestion_ts").agg(*[F.count_if(F.expr(when)).alias(name) for name, when in counts.items()])
+    return times.join(found, "ingestion_ts", "left").na.fill(0, list(counts))

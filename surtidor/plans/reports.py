@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surtidor.operators import analytics, checks, lookups, nearby, normalize, series
+from surtidor.operators import analytics, checks, history, lookups, nearby, normalize, series
 from surtidor.operators import ingest as ing
 from surtidor.schemas import PRICE_COLUMNS, PRODUCTS
 from surtidor.sources.tables import read_table
@@ -406,3 +406,25 @@ def cheapest_nearby(spark: SparkSession, root: str, km: float = 20.0) -> DataFra
 def price_change_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per station and product: price changes, days observed, changes per day and mean change size."""
     return series.change_frequency(series.price_changes(_t(spark, root, "price_history")))
+
+
+# -- History --------------------------------------------------------------------------------
+def station_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What every station was called and where it stood, with the times between which that held."""
+    return history.station_versions(normalize.extract_stations(_t(spark, root, "raw_captures")))
+
+
+def daily_station_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Low, high, closing and time-weighted mean price per station, product and day."""
+    return history.daily_prices(_t(spark, root, "price_history"))
+
+
+def price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Price level of each fuel day by day, whichever stations open, close or miss captures."""
+    return history.price_index(_t(spark, root, "price_history"))
+
+
+def reconcile_silver_with_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Lost, unexplained and differing SILVER prices per stored capture time."""
+    raw = _t(spark, root, "raw_captures")
+    return checks.reconcile_prices(raw, normalize.valid_prices(normalize.unpivot_prices(raw)), _t(spark, root, "price_history"))

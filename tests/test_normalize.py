@@ -6,6 +6,7 @@ import decimal
 import json
 
 
+from surtidor.functions.payload import is_one_document, list_elements
 from surtidor.functions.text import parse_decimal
 from surtidor.operators import checks, normalize
 from surtidor.operators.loads import load_prices, raw_prices, raw_stations
@@ -111,3 +112,14 @@ def test_only_strings_are_unreadable_prices(spark):
     values = [True, {"a": "x"}, ["x"], 123456789.5, "true", "{x}", '"']
     raw = _raw(spark, [document([station("1", "A", "M", "P", None, None, v) for v in values])])
     assert {r.raw_value for r in checks.price_parse_failures(raw).collect()} == {"true", "{x}", '"'}
+
+
+def test_text_after_a_document_is_never_accepted(spark):
+    """Deliberately malformed payloads, made up for the test."""
+    good = document([station("1", "ALFA", "Noia", "CORUÑA", None, None, "1,5")])
+    after = ["},0] x", ",0] x", ",0]", "] x", "]", ",0", " {}", ",{}", ',"x":1', "} x", ",1],2]"]
+    rows = [("good", good), ("spaced", f" {good}\n"), *[(text, good + text) for text in after], ("cut", good[:-1]), ("empty", "")]
+    table = spark.createDataFrame(rows, "name string, payload string")
+    found = table.filter(list_elements("payload").isNotNull()).collect()
+    assert sorted(r.name for r in found) == ["good", "spaced"]
+    assert sorted(r.name for r in table.filter(is_one_document("payload")).collect()) == ["good", "spaced"]
