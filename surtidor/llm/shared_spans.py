@@ -92,7 +92,9 @@ def _repeats(rows: DataFrame, window: int) -> DataFrame:
 
     cut = found.filter("branches").select("id", "anchor", "at", "marks", F.explode(F.sequence(F.lit(0), (edges - 1).cast("int"))).alias("k"))
     single = cut.select("id", "anchor", (F.col("at") + F.col("k")).alias("start"), F.substring("marks", F.col("k") * MARK + 1, F.lit(MARK)).alias("mark"))
-    firsts = single.groupBy("anchor", "mark").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id").drop("last_id")
+    # Written apart, so that the join below can split a window that very many documents hold.
+    firsts = single.groupBy("anchor", "mark").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
+    firsts = stored(firsts.drop("last_id"), "firsts")
     later = single.join(firsts, ["anchor", "mark"]).filter("id > first_id")
     return straight.unionByName(later.select("id", "start", (F.col("start") + window).alias("end")))
 
