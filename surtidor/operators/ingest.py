@@ -76,20 +76,21 @@ def first_per_id(files: DataFrame, id_col: str = "run_id") -> DataFrame:
     return files.groupBy(id_col).agg(first).select(id_col, "_first.*")
 
 
-def new_captures(accepted: DataFrame, raw: DataFrame) -> DataFrame:
-    """Accepted files whose run id is not yet stored in RAW, earliest per id, RAW-shaped.
+def first_files(accepted: DataFrame) -> DataFrame:
+    """The earliest accepted file of every run id: ingestion_id, landed_at, path. Documents are not read."""
+    return first_per_id(accepted.select(F.col("run_id").alias("ingestion_id"), "landed_at", "path"), "ingestion_id")
 
-    A repeated id is skipped even when its payload differs.
+
+def captures_of(accepted: DataFrame, files: DataFrame) -> DataFrame:
+    """The RAW columns of the given files (see :func:`first_files`), with landed_at and path.
+
+    Only these files' documents are moved, when ``files`` is a written table small enough to broadcast.
     """
-    first = first_per_id(accepted)
-    unseen = first.join(raw.select(F.col("ingestion_id").alias("run_id")), "run_id", "left_anti")
-    return unseen.select(
-        F.col("run_id").alias("ingestion_id"),
-        "ingestion_ts",
-        "record_count",
-        F.col("document").alias("payload"),
-        "source_url",
+    rows = accepted.select(
+        F.col("run_id").alias("ingestion_id"), "ingestion_ts", "record_count", F.col("document").alias("payload"), "source_url", "landed_at", "path"
     )
+    chosen = rows.join(files.select("ingestion_id", "path"), ["ingestion_id", "path"], "left_semi")
+    return first_per_id(chosen, "ingestion_id").select(*RAW_COLUMNS, "landed_at", "path")
 
 
 def append_captures(raw: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -36,17 +36,26 @@ class IngestResult:
     quarantined: DataFrame
     validated: DataFrame
 
-    def accepted_ids(self) -> DataFrame:
-        """Run ids of every accepted file, stored in RAW before or now."""
-        return self.validated.filter("accepted").select(F.col("run_id").alias("ingestion_id")).distinct()
+    def captures(self, wh: Warehouse) -> DataFrame:
+        """The stored captures of the accepted files, read from these files' own capture dates alone.
 
+        A run repeated after a crash finds what the crashed one stored.
+        """
+        files = self.validated.filter("accepted")
+        stored = on_dates(wh.read("raw_captures", with_partition=True), files.select(utc_date("ingestion_ts").alias(PARTITION)))
+        return stored.drop(PARTITION).join(files.select(F.col("run_id").alias("ingestion_id")), "ingestion_id", "left_semi")
 
-def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY) -> IngestResult:
+
+def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY, revisable: bool = False) -> IngestResult:
     """Validate landed files, quarantine rejects, append unseen captures to RAW, log every file.
 
     The validated files are staged once (each body is parsed once). Outcomes
     and new captures are both computed against RAW before it is appended to.
     Running the job again on the same files appends nothing to RAW.
+
+    With ``revisable``, files may arrive in any order: one that landed before the file a capture
+    was taken from replaces it. Captures stored in any other way are never replaced. The log
+    keeps each file's outcome on arrival.
     """
     checked = ing.validate_captures(landed, list_key)
     # Keep the cleaned document only for accepted files and the raw body only
@@ -59,16 +68,31 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY) ->
     raw = wh.read("raw_captures")
     rejected = validated.filter(~F.col("accepted")).select("path", "run_id", "landed_at", "reason", "body")
     log = wh.stage(ing.ingestion_log(validated, raw), "ingestion_log")
-    new = wh.stage(ing.new_captures(validated.filter("accepted"), raw), "new_captures")
+    accepted = validated.filter("accepted")
+    first = wh.stage(ing.first_files(accepted), "first_files")
+    unstored = wh.stage(first.join(raw.select("ingestion_id"), "ingestion_id", "left_anti"), "new_files")
+    new = wh.stage(ing.captures_of(accepted, unstored).select(*ing.RAW_COLUMNS), "new_captures")
     # Files seen before add no second entry. The log goes before RAW: a run repeated after a crash
     # between the two appends the captures that the log already calls appended.
     unseen = lambda rows, name: rows.join(wh.read(name).select("path"), "path", "left_anti").select(*rows.columns)
     wh.append("quarantine", wh.stage(unseen(rejected, "quarantine"), "new_rejects"))
     wh.append("ingestion_log", wh.stage(unseen(log, "ingestion_log"), "new_log"))
+    if revisable:
+        _revise_captures(wh, accepted, first, unstored)
     wh.append("raw_captures", new)
     return IngestResult(appended=new, log=log, quarantined=rejected, validated=validated)
 
 
+def _revise_captures(wh: Warehouse, accepted: DataFrame, first: DataFrame, unstored: DataFrame) -> None:
+    """Replace streamed captures by files that landed earlier, and remember which file each new one is from."""
+    place = F.struct("landed_at", "path")
+    held = wh.read("capture_places").groupBy("ingestion_id").agg(F.min(place).alias("held"))
+    earlier = wh.stage(first.join(held, "ingestion_id").filter(place < F.col("held")).drop("held"), "earlier_files")
+    if not earlier.isEmpty():
+        wh.append("capture_revisions", wh.stage(ing.captures_of(accepted, earlier), "revisions"))
+    wh.append("capture_places", unstored.unionByName(earlier))
+
+
 def _same_capture(left_id, left_ts, right_id, right_ts):
     return left_id.eqNullSafe(right_id) & left_ts.eqNullSafe(right_ts)
 
@@ -77,10 +101,9 @@ def pending_captures(wh: Warehouse) -> DataFrame:
     """RAW captures the SILVER loads have not processed yet.
 
     Pending keys (capture id and time, compared null-safely) are those RAW holds
-    more copies of than were loaded, found from those two columns alone. Payloads are then read only from the capture
-    dates and the time window holding pending captures: date partitions are
-    pruned and older row groups skipped, so a refresh does not read the
-    whole RAW history.
+    more copies of than were loaded, found from those two columns alone. Payloads are then read only from the very
+    dates of pending captures, so one late capture among new ones does not make
+    a refresh read the history in between.
     """
     raw = wh.read("raw_captures", with_partition=True)
     loaded = wh.read("loaded_captures").groupBy(F.col("ingestion_id").alias("_lid"), F.col("ingestion_ts").alias("_lts")).agg(F.max("copies").alias("_loaded"))
@@ -88,19 +111,16 @@ def pending_captures(wh: Warehouse) -> DataFrame:
     both = keys.join(loaded, _same_capture(keys["ingestion_id"], keys["ingestion_ts"], loaded["_lid"], loaded["_lts"]), "left")
     unseen = both.filter(F.col("copies") > F.coalesce("_loaded", F.lit(0)))
     pending = wh.stage(unseen.select("ingestion_id", "ingestion_ts", PARTITION), "pending_keys")
-    lo, hi, first_day, last_day, n = pending.agg(
-        F.min("ingestion_ts"), F.max("ingestion_ts"), F.min(PARTITION), F.max(PARTITION), F.count(F.lit(1))
-    ).first()
+    lo, hi, n = pending.agg(F.min("ingestion_ts"), F.max("ingestion_ts"), F.count(F.lit(1))).first()
     cols = [c for c in raw.columns if c != PARTITION]
     if n == 0:
         return raw.select(*cols).filter(F.lit(False))
     window = raw
     if lo is not None:
-        # Bounds widened by a day: they only pre-filter (partition pruning and
-        # row-group skipping); the key match below keeps the result exact.
+        # The time bounds, widened by a day, only skip row groups; the key match below keeps the result exact.
         day = dt.timedelta(days=1)
         in_time = F.col("ingestion_ts").between(F.lit(lo - day), F.lit(hi + day))
-        in_days = F.col(PARTITION).between(F.lit(first_day - day), F.lit(last_day + day))
+        in_days = F.col(PARTITION).isin([row[0] for row in pending.select(PARTITION).filter(F.col(PARTITION).isNotNull()).distinct().collect()])
         # Untimed rows sit in the NULL date partition; each filter stays pure
         # (partition column only, data column only) so both can be pushed.
         window = raw.filter(in_days | F.col(PARTITION).isNull()).filter(in_time | F.col("ingestion_ts").isNull())

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from surtidor.functions.times import utc_date
 from surtidor.operators.conform import conform_table
+from surtidor.operators.ingest import first_per_id
 from surtidor.schemas import TABLES
 from surtidor.sources.tables import table_path
 
@@ -35,6 +36,8 @@ LAYOUT = {
     "raw_captures": ("raw", True),
     "ingestion_log": ("raw", False),
     "quarantine": ("raw", False),
+    "capture_places": ("raw", False),
+    "capture_revisions": ("raw", False),
     "station_registry": ("silver", False),
     "price_history": ("silver", True),
     "price_places": ("silver", True),
@@ -68,11 +71,11 @@ REJECTS = T.StructType(
 def on_dates(table: DataFrame, dates: DataFrame, column: str = PARTITION) -> DataFrame:
     """Rows of a date-partitioned table on the dates of ``dates`` (both name them ``column``).
 
-    The first and last date become plain filters, so other partitions are not
-    even listed for reading; the join keeps the dates in between exact.
+    The dates, one a day at most, become a literal list, so only their own partitions are
+    listed and read, however far apart they lie.
     """
-    first, last = dates.agg(F.min(column), F.max(column)).first()
-    return table.filter(F.col(column).between(F.lit(first), F.lit(last))).join(dates, column, "left_semi")
+    days = [row[0] for row in dates.select(column).distinct().collect()]
+    return table.filter(F.col(column).isin(days))
 
 
 @dataclass
@@ -149,11 +152,8 @@ class Warehouse:
     def read(self, name: str, with_partition: bool = False) -> DataFrame:
         """The whole table: seed rows (for append-only tables) plus own rows."""
         self._ensure(name)
-        own = self.spark.read.schema(self._stored_schema(name)).parquet(self._data_path(name))
-        cols = [f.name for f in TABLES[name].fields]
-        if with_partition and LAYOUT[name][1]:
-            cols.append(PARTITION)
-        own = own.select(*cols)
+        own = self.read_own(name, with_partition)
+        cols = own.columns
         if self.seed and name in self.seeded and name not in REWRITTEN:
             base = self.spark.read.schema(TABLES[name]).parquet(table_path(self.seed, name))
             base = self._with_partition(name, base) if with_partition else base
@@ -164,7 +164,17 @@ class Warehouse:
         """Only the rows written into this warehouse (seed rows left out)."""
         self._ensure(name)
         schema = self._stored_schema(name) if with_partition else TABLES[name]
-        return self.spark.read.schema(self._stored_schema(name)).parquet(self._data_path(name)).select(*schema.names)
+        own = self.spark.read.schema(self._stored_schema(name)).parquet(self._data_path(name)).select(*schema.names)
+        return self._revised(own) if name == "raw_captures" else own
+
+    def _revised(self, captures: DataFrame) -> DataFrame:
+        """Stored captures, with those replaced whose first file arrived after a later one."""
+        revisions = self.read("capture_revisions")
+        if revisions.isEmpty():
+            return captures
+        latest = self._with_partition("raw_captures", first_per_id(revisions, "ingestion_id"))
+        kept = captures.join(latest.select("ingestion_id"), "ingestion_id", "left_anti").select(*captures.columns)
+        return kept.unionByName(latest.select(*captures.columns))
 
     # -- writes -------------------------------------------------------------
     def stage(self, df: DataFrame, label: str) -> DataFrame:

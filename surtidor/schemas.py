@@ -88,6 +88,16 @@ QUARANTINE = _schema(
     ("body", T.StringType(), True),
 )
 
+# Which landed file each streamed capture comes from.
+CAPTURE_PLACES = _schema(
+    ("ingestion_id", T.StringType(), False),
+    ("landed_at", T.TimestampType(), True),
+    ("path", T.StringType(), True),
+)
+
+# Streamed captures whose first file arrived after a later one; the earliest file of an id counts.
+CAPTURE_REVISIONS = _schema(*[(f.name, f.dataType, f.nullable) for f in [*RAW_CAPTURES, *CAPTURE_PLACES.fields[1:]]])
+
 SILVER_STATIONS = _schema(
     ("ideess", T.StringType(), False),
     ("rotulo", T.StringType(), True),
@@ -174,6 +184,8 @@ TABLES: dict[str, T.StructType] = {
     "raw_captures": RAW_CAPTURES,
     "landed_docs": LANDED_DOCS,
     "ingestion_log": INGESTION_LOG,
+    "capture_places": CAPTURE_PLACES,
+    "capture_revisions": CAPTURE_REVISIONS,
     "quarantine": QUARANTINE,
     "station_registry": SILVER_STATIONS,
     "price_history": SILVER_PRICES,

@@ -41,6 +41,24 @@ def landed_files(spark: SparkSession, path: str, source_url: str | None = None)
     return _from_text(files, source_url)
 
 
+def described(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Landed JSON files with run id, times, source and path from the caller's run list instead of the file itself.
+
+    ``runs`` has one row per ``file`` name (without folders) with the columns run_id, captured_at,
+    source_url, landed_at and path. A file that the list lacks has no run id, so validation rejects it.
+    """
+    told = runs.select("file", *[F.col(c).alias(f"_{c}") for c in ("run_id", "captured_at", "source_url", "landed_at", "path")])
+    listed = files.withColumn("file", F.element_at(F.split("path", "/"), -1)).join(told, "file", "left")
+    return listed.select(
+        F.coalesce("_path", "path").alias("path"),
+        F.coalesce("_landed_at", "landed_at").alias("landed_at"),
+        F.col("_run_id").alias("run_id"),
+        F.col("_captured_at").alias("captured_at"),
+        F.col("_source_url").alias("source_url"),
+        "body",
+    )
+
+
 def landing_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
     """Stream a landing folder.
 

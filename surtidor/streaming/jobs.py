@@ -23,7 +23,7 @@ from surtidor.plans import refresh as jobs
 from surtidor.plans.jobs import open_warehouse
 from surtidor.plans.warehouse import Warehouse
 from surtidor.schemas import SILVER_PRICES, TABLES
-from surtidor.sources.landing import landing_stream
+from surtidor.sources.landing import described, landing_stream
 from surtidor.sources.tables import stream_path
 from surtidor.streaming.sinks import BUCKET, BucketedTable, DatedTable
 
@@ -54,11 +54,12 @@ def ingest_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, available_n
 
     Each batch is validated, rejects are quarantined, and captures whose id
     RAW already holds are skipped, so a batch replayed after a restart appends
-    nothing.
+    nothing. Of several files of one id, the first to land counts, in whatever
+    batches they arrive.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        jobs.ingest_landed(wh, batch)
+        jobs.ingest_landed(wh, batch, revisable=True)
 
     return _run(landed, checkpoint, handle, available_now, interval)
 
@@ -71,6 +72,15 @@ def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
     return wh.read_own("raw_captures")
 
 
+def ingest_files_stream(wh: Warehouse, folder: str, runs: DataFrame, checkpoint: str, available_now: bool = True, max_files: int | None = None):
+    """Append each new valid JSON capture file of a folder to RAW exactly once, as the caller's run list describes it.
+
+    ``runs`` gives each ``file`` name its run_id, captured_at, source_url, landed_at and path (see
+    :func:`surtidor.sources.landing.described`); file names and arrival order carry no meaning.
+    """
+    return ingest_stream(wh, described(landing_stream(wh.spark, folder, "text", max_files), runs), checkpoint, available_now)
+
+
 # -- SILVER loads ------------------------------------------------------------------------
 def load_prices_stream(wh: Warehouse, raw: DataFrame, checkpoint: str, available_now: bool = True, interval: str | None = None):
     """Append each new valid price key of arriving RAW captures to SILVER exactly once.
@@ -105,8 +115,7 @@ def station_load_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, avail
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ids = jobs.ingest_landed(wh, batch).accepted_ids()
-        captures = wh.read("raw_captures").join(ids, "ingestion_id", "left_semi")
+        captures = jobs.ingest_landed(wh, batch).captures(wh)
         new = wh.stage(loads.load_stations(wh.read("station_registry"), captures), f"stations-{epoch}")
         wh.append("station_registry", new)
 
@@ -303,8 +312,7 @@ def refresh_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, now: dt.da
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ids = jobs.ingest_landed(wh, batch).accepted_ids()
-        captures = wh.read("raw_captures").join(ids, "ingestion_id", "left_semi")
+        captures = jobs.ingest_landed(wh, batch).captures(wh)
         clock = now or dt.datetime.now(UTC)
         try:
             jobs.load_silver(wh, captures, revisable=True)

@@ -154,3 +154,35 @@ def test_streamed_prices_do_not_depend_on_the_order_of_arrival(spark, scratch, o
     # The same captures streamed again from a new checkpoint change nothing.
     streams.load_prices_stream(wh, spark.readStream.schema(RAW_CAPTURES).parquet(source), f"{scratch}/ckpt-again")
     assert _bag(wh.read("price_history").select("ideess", "price_eur_l")) == want
+
+
+def _run_list(spark, files):
+    """Run list of (file name, run id, hour of landing) rows."""
+    rows = [(name, run, None, "u", at(2026, 1, 1, hour), f"p{hour}") for name, run, hour in files]
+    return spark.createDataFrame(rows, "file string, run_id string, captured_at timestamp, source_url string, landed_at timestamp, path string")
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [4, 2, 3, 1, 0]])
+def test_capture_files_load_alike_in_any_order_and_under_any_name(spark, scratch, order):
+    """Capture files made up for the test: the first file of run a is broken, so its second one counts."""
+    from pathlib import Path
+
+    from tests.fixtures import document
+
+    bodies = ['{"broken', document([station("1", "A", "M", "P", None, None)]), document([]), document([station("2", "B", "M", "P", None, None)]), "﻿" + document([]) + "\n"]
+    ids, folder, wh = ["a", "a", "a", "b", None], Path(scratch, "in"), Warehouse(spark, f"{scratch}/wh")
+    folder.mkdir()
+    wh.append("raw_captures", raw_rows(spark, [("stored", at(2025, 1, 1), [])]))
+    names = [f"{order[i]}-{i}.json" for i in range(5)]
+    runs = _run_list(spark, [(names[i], ids[i], i) for i in range(5)])
+    for i in order:
+        (folder / names[i]).write_text(bodies[i], encoding="utf-8")
+        if i in order[1:4:2]:
+            streams.ingest_files_stream(wh, str(folder), runs, f"{scratch}/ckpt")
+    (folder / "unlisted.json").write_text(document([]))
+    for checkpoint in ("ckpt", "ckpt-again"):
+        streams.ingest_files_stream(wh, str(folder), runs, f"{scratch}/{checkpoint}")
+        found = {(r.ingestion_id, r.ingestion_ts.hour, r.record_count, r.source_url) for r in wh.read("raw_captures").collect()}
+        assert found == {("stored", 0, 0, "https://feed.example/ccaa/01"), ("a", 1, 1, "u"), ("b", 3, 1, "u")}
+        assert wh.read("raw_captures").count() == 3
+    assert {r.reason for r in wh.read("quarantine").collect()} == {"bad_json", "no_id"}
