@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from surtidor.llm.tables import smallest_reachable, stored, table, whole_text
 from surtidor.llm.word_hashes import hashed_words, mix, shingle_sets
+from surtidor.llm.worker import lean
 
 SHINGLE_WORDS = 5
 BANDS = 24
@@ -82,7 +83,7 @@ def signatures(docs: DataFrame, shingle_words: int, bands: int, band_rows: int)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), _signed(digests[0]), _signed(digests[1]), lists], ["id", "n", "d1", "d2", "buckets"])
 
     schema = T.StructType([docs.schema["id"], *T._parse_datatype_string("n bigint, d1 bigint, d2 bigint, buckets array<bigint>").fields])
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(lean(run), schema)
 
 
 def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -96,7 +97,7 @@ def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
                 packed = [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary())], ["id", "hashes"])
 
-    return docs.mapInArrow(run, T.StructType([docs.schema["id"], T.StructField("hashes", T.BinaryType())]))
+    return docs.mapInArrow(lean(run), T.StructType([docs.schema["id"], T.StructField("hashes", T.BinaryType())]))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -114,7 +115,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("right"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return both.mapInArrow(run, both.select("a", "b").schema)
+    return both.mapInArrow(lean(run), both.select("a", "b").schema)
 
 
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from surtidor.llm.pieces import PieceCodec
 from surtidor.llm.tables import table, whole_text
-from surtidor.llm.worker import kept
+from surtidor.llm.worker import give_back_memory, kept
 
 # Characters encoded together: bounds a chunk's words and forward tables.
 CHUNK_CHARACTERS = 2 << 20
@@ -48,6 +48,8 @@ def piece_ids(text: Column, model: bytes) -> Column:
         found = [ids for chunk in _chunks(texts) for ids in codec.encode(chunk)]
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         ids = np.concatenate(found) if found else np.zeros(0, np.int32)
+        del found
+        give_back_memory()
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=texts.is_null())
 
     encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}

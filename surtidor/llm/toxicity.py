@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from surtidor.llm.tables import stored, table, whole_text
 from surtidor.llm.word_hashes import LETTERS_ONLY, hashed_words, shingle_sets
+from surtidor.llm.worker import give_back_memory, lean
 
 # Most texts sampled for training: this many confirmed toxic ones, and this many taken as unlabelled.
 MOST_TOXIC = 6_000
@@ -132,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, prior: float, id_col: str = "doc_i
 
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).join(F.broadcast(chosen), "id")
     parts = texts.select(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(CLASSIFIERS)).alias("part"), "toxic", "text")
-    sample = parts.mapInArrow(featured, "part bigint, toxic boolean, words array<bigint>")
+    sample = parts.mapInArrow(lean(featured), "part bigint, toxic boolean, words array<bigint>")
     others = F.explode(F.array(*[F.lit(k) for k in range(1, CLASSIFIERS)]))
     shared = sample.withColumn("other", others).withColumn("part", (F.col("part") + F.col("other")) % CLASSIFIERS)
     fitted = shared.groupBy("part").applyInPandas(one, "words binary, weights binary, bias double").collect()
@@ -143,7 +144,9 @@ def toxicity(text: Column, model: ToxicWords) -> Column:
     """Score from 0 to 1 of a whole text; null counts as the empty text."""
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(model.score(words, ends) for _, words, ends in distinct_words(texts))]))
+        scores = [model.score(words, ends) for _, words, ends in distinct_words(texts)]
+        give_back_memory()
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
 
     score.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(score, "double")(text)
