@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surtidor.functions.keys import latest_cheapest_order
-from surtidor.functions.times import utc_date
+from surtidor.functions.payload import element_fields, list_elements
+from surtidor.functions.text import parse_decimal, strip_spaces
+from surtidor.functions.times import utc_date, wall_time
 from surtidor.operators.series import SERIES, observations, previous_values
-from surtidor.schemas import ATTRIBUTES
+from surtidor.schemas import ATTRIBUTE_KEYS, ATTRIBUTES, LIST_KEY, PRICE_COLUMNS, PRODUCTS, STATION_ID_KEY
 
 DAY_MICROS = 86_400_000_000
 
@@ -98,3 +100,64 @@ def price_index(prices: DataFrame) -> DataFrame:
     ratio = F.when((F.col("m.now") > 0) & (F.col("m.old") > 0), F.col("m.now").cast("double") / F.col("m.old").cast("double")).otherwise(F.lit(1.0))
     level = F.product("ratio").over(calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return moved.withColumn("ratio", ratio).select("product", "price_date", F.coalesce("m.n", F.lit(0)).cast("bigint").alias("matched"), (level * 100).alias("index_value"))
+
+
+FEED_VALUES = ["rotulo", *PRICE_COLUMNS.values()]
+
+
+def capture_items(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
+    """Brand and prices of every listed item with its source and time; a capture with an empty list gives one row of NULLs."""
+    items = raw.select("source_url", "ingestion_ts", list_elements("payload", list_key).alias("items")).filter(F.col("items").isNotNull())
+    keys = [STATION_ID_KEY, ATTRIBUTE_KEYS["rotulo"], *[key for _, _, key in PRODUCTS]]
+    fields = items.select("source_url", "ingestion_ts", F.explode_outer("items").alias("item")).withColumn("f", element_fields("item", keys))
+    prices = [parse_decimal(F.col("f")[key], 10, 3).alias(PRICE_COLUMNS[name]) for _, name, key in PRODUCTS]
+    return fields.select("source_url", "ingestion_ts", F.col("f")[STATION_ID_KEY].alias("ideess"), strip_spaces(F.col("f")[keys[1]]).alias("rotulo"), *prices)
+
+
+def station_changes(items: DataFrame) -> DataFrame:
+    """What each capture changes against the one before it from the same source: stations added, changed or removed.
+
+    ``items`` (see :func:`capture_items`) is read twice, so it is best a written table. A station listed
+    several times in a capture counts once, with the least values. Applying a source's rows in time order
+    gives back each of its captures.
+    """
+    captures = items.select("source_url", "ingestion_ts").distinct()
+    following = F.lead("ingestion_ts").over(Window.partitionBy("source_url").orderBy("ingestion_ts"))
+    captures = captures.withColumn("next_ts", following)
+    stations = items.filter(F.col("ideess").isNotNull()).groupBy("source_url", "ingestion_ts", "ideess").agg(F.min(F.struct(*FEED_VALUES)).alias("values"))
+    # A station is news to its own capture and known to the next one; whatever meets there with equal values is no change.
+    sides = F.inline(F.array(F.struct(F.col("ingestion_ts").alias("at"), F.lit(True).alias("is_new")), F.struct(F.col("next_ts").alias("at"), F.lit(False).alias("is_new"))))
+    both = stations.join(captures, ["source_url", "ingestion_ts"]).select("source_url", "ideess", "values", sides).filter(F.col("at").isNotNull())
+    side = lambda is_new: F.max(F.when(F.col("is_new") == is_new, F.col("values")))
+    met = both.groupBy("source_url", "at", "ideess").agg(side(True).alias("new"), side(False).alias("old")).filter(~F.col("new").eqNullSafe(F.col("old")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return met.select("source_url", F.col("at").alias("ingestion_ts"), "ideess", change.alias("change"), *[F.col("new")[v].alias(v) for v in FEED_VALUES])
+
+
+def refuel_times(prices: DataFrame, zone: str = "Europe/Madrid") -> DataFrame:
+    """How far each fuel is above or below its stations' weekly mean, per weekday and hour in ``zone``.
+
+    Prices above 0 are read at every full hour, each holding until the next of its series; the last
+    one holds at its own time only. Only weeks (Monday to Sunday in the zone, which must be
+    whole hours from UTC) with a reading at every full hour count. ``mean_diff`` is the mean of each
+    reading minus the mean of its series' week.
+    """
+    hour = 3_600_000_000
+    obs = observations(prices.filter("price_eur_l > 0")).withColumn("t", F.unix_micros("ingestion_ts"))
+    # The last price up to each full hour: at most one row an hour, however often a station is read.
+    hourly = obs.groupBy(*SERIES, F.ceil(F.col("t") / hour).alias("from_hour")).agg(F.max_by("price_eur_l", "t").alias("price"), F.max("t").alias("t"))
+    until = F.lead("from_hour").over(Window.partitionBy(*SERIES).orderBy("from_hour")) - 1
+    last = F.when(F.col("t") == F.col("from_hour") * hour, F.col("from_hour"))
+    held = hourly.withColumn("to_hour", F.coalesce(until, last)).filter(F.col("to_hour").isNotNull())
+    readings = held.select(*SERIES, "price", F.explode(F.sequence("from_hour", "to_hour")).alias("h"))
+    local = wall_time(F.timestamp_seconds(F.col("h") * 3600), zone)
+    placed = readings.select(*SERIES, "price", (F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("hour"), F.to_date(F.date_trunc("week", local)).alias("week"))
+    by_hour = placed.groupBy(*SERIES, "week", "weekday", "hour").agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"))
+    weeks = by_hour.groupBy(*SERIES, "week").agg(F.sum("total").alias("sum"), F.sum("n").alias("count"))
+    # A week has an hour more or less when the clocks change.
+    starts = lambda days: F.convert_timezone(F.lit(zone), F.lit("UTC"), F.date_add("week", days).cast("timestamp_ntz"))
+    hours = (starts(7) - starts(0)).cast("interval hour").cast("bigint")
+    whole = weeks.filter(F.col("count") == hours).withColumn("mean", F.col("sum").cast("double") / F.col("count"))
+    diff = F.col("total").cast("double") - F.col("n") * F.col("mean")
+    found = by_hour.join(whole.select(*SERIES, "week", "mean"), [*SERIES, "week"]).groupBy("product", "weekday", "hour")
+    return found.agg(F.sum("n").alias("readings"), F.round(F.sum(diff) / F.sum("n"), 9).alias("mean_diff"))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surtidor.operators import ingest as ing
-from surtidor.operators import loads
+from surtidor.operators import history, loads
 from surtidor.operators.conform import conform_table as conform
+from surtidor.operators.names import unified
 from surtidor.plans import refresh as jobs
 from surtidor.plans.warehouse import Warehouse
 from surtidor.schemas import SILVER_PRICES
@@ -23,6 +24,8 @@ from surtidor.session import run_dir
 from surtidor.sources.tables import read_table
 
 UTC = dt.timezone.utc
+# Station columns that group and filter the rankings.
+NAMES = ["rotulo", "municipio", "provincia", "ccaa"]
 SEEDED = ("raw_captures", "station_registry", "price_history", "gold_stations", "etl_runs")
 
 
@@ -74,6 +77,20 @@ def conform_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SILVER_PRICES).parquet(path)
 
 
+def station_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Stations that appear, change or vanish between the captures of each source, written as a table of changes."""
+    wh = open_warehouse(spark, root, "change-feed", seeded=("raw_captures",))
+    items = wh.stage(history.capture_items(wh.read("raw_captures")), "items")
+    wh.append("station_changes", history.station_changes(items))
+    return wh.read("station_changes")
+
+
+def unify_names(spark: SparkSession, root: str) -> DataFrame:
+    """The station table with one spelling per brand, town, province and region, written anew."""
+    wh = open_warehouse(spark, root, "unify-names", seeded=("station_registry",))
+    return wh.stage(unified(wh.read("station_registry"), NAMES).select("ideess", *NAMES), "stations")
+
+
 def load_stations(spark: SparkSession, root: str) -> DataFrame:
     """New RAW stations appended to the SILVER station table."""
     wh = open_warehouse(spark, root, "load-stations", seeded=("raw_captures", "station_registry"))

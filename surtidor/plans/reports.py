@@ -428,3 +428,8 @@ def reconcile_silver_with_raw(spark: SparkSession, root: str) -> DataFrame:
     """Lost, unexplained and differing SILVER prices per stored capture time."""
     raw = _t(spark, root, "raw_captures")
     return checks.reconcile_prices(raw, normalize.valid_prices(normalize.unpivot_prices(raw)), _t(spark, root, "price_history"))
+
+
+def cheapest_refuel_times(spark: SparkSession, root: str, zone: str = "Europe/Madrid") -> DataFrame:
+    """At which weekday and hour each fuel tends to be cheap, against every station's own level of the week."""
+    return history.refuel_times(_t(spark, root, "price_history"), zone)

@@ -41,6 +41,7 @@ LAYOUT = {
     "station_registry": ("silver", False),
     "price_history": ("silver", True),
     "price_places": ("silver", True),
+    "station_changes": ("silver", True),
     "etl_runs": ("silver", False),
     "loaded_captures": ("silver", False),
     "gold_stations": ("gold", False),

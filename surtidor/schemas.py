@@ -116,6 +116,15 @@ SILVER_PRICES = _schema(
     ("price_eur_l", PRICE, True),
 )
 
+STATION_CHANGES = _schema(
+    ("source_url", T.StringType(), True),
+    ("ingestion_ts", T.TimestampType(), True),
+    ("ideess", T.StringType(), False),
+    ("change", T.StringType(), False),
+    ("rotulo", T.StringType(), True),
+    *[(name, PRICE, True) for name in PRICE_COLUMNS.values()],
+)
+
 # Where in the feed the prices loaded by streams come from.
 PRICE_PLACES = _schema(
     ("ingestion_ts", T.TimestampType(), False),
@@ -190,6 +199,7 @@ TABLES: dict[str, T.StructType] = {
     "station_registry": SILVER_STATIONS,
     "price_history": SILVER_PRICES,
     "price_places": PRICE_PLACES,
+    "station_changes": STATION_CHANGES,
     "etl_runs": ETL_LOG,
     "loaded_captures": LOADED_CAPTURES,
     "gold_backlog": GOLD_BACKLOG,

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 
 from surtidor.operators import history, normalize
+from surtidor.operators.names import unified
 from surtidor.operators.checks import reconcile_prices
 from surtidor.operators.loads import load_prices
 from surtidor.schemas import SILVER_PRICES
@@ -71,3 +72,42 @@ def test_nothing_is_missing_after_a_load(spark):
     assert all(x.raw_keys - x.missing == x.silver_keys - x.extra for x in [*before.values(), *after.values()])
     assert before[3].missing > 0 and {x.missing for x in after.values()} == {0}
     assert after[2].extra == before[2].extra > 0  # a load removes nothing
+
+
+def test_changes_applied_in_order_give_back_every_capture(spark):
+    r = random.Random(4)
+    item = lambda: station(str(r.randrange(4)), r.choice(["A", "B", None]), "X", "Y", None, None, r.choice(["1,1", "N/A", None]))
+    captures = [(f"c{i}", at(2025, 12, 1 + i), [item() for _ in range(r.randrange(4))]) for i in range(12)]
+    items = history.capture_items(raw_rows(spark, captures)).cache()
+    changes = sorted(history.station_changes(items).collect(), key=lambda c: c.ingestion_ts)
+    now = {}
+    for _, ts, _ in captures:
+        for c in changes:
+            if c.ingestion_ts.day == ts.day:
+                assert (c.ideess in now) == (c.change != "added") and now.get(c.ideess) != tuple(c)[4:]
+                now.pop(c.ideess, None)
+                if c.change != "removed":
+                    now[c.ideess] = tuple(c)[4:]
+        least = {}
+        for x in items.filter(items["ingestion_ts"] == ts).collect():
+            values = tuple(x)[3:]
+            if x.ideess is not None:
+                least[x.ideess] = min(values, least.get(x.ideess, values), key=lambda v: [(p is not None, p or 0) for p in v])
+        assert now == least
+
+
+def test_refuel_times_compare_each_hour_with_its_week(spark):
+    """One week (Monday 3 November 2025 in Madrid starts at 23:00 UTC) at 1.000, but 0.832 on Mondays at 5."""
+    rows = [(at(2025, 11, 2, 22, 30), "1", "1.000"), (at(2025, 11, 3, 3, 30), "1", "0.832"), (at(2025, 11, 3, 4, 1), "1", "1.000"), (at(2025, 11, 9, 22), "1", "1.000")]
+    found = {(r.weekday, r.hour): (r.readings, r.mean_diff) for r in history.refuel_times(_prices(spark, rows)).collect()}
+    assert len(found) == 168 and found[1, 5] == (1, -0.167) and found[7, 23] == (1, 0.001)
+    assert history.refuel_times(_prices(spark, rows[:-1])).count() == 0
+
+
+def test_every_name_gets_its_most_frequent_spelling(spark):
+    names = ["Coruña, A", "CORUN\u0303A A", "Coruña, A", "coruña-a", "Ávila", "avila", None, "--", "", "Ávila 2"]
+    rows = spark.createDataFrame([(i, n, n) for i, n in enumerate(names)], "id int, town string, brand string")
+    once = unified(rows, ["town"])
+    want = ["Coruña, A"] * 4 + ["avila"] * 2 + names[6:]
+    assert [tuple(r) for r in once.orderBy("id").collect()] == [(i, w, n) for i, (w, n) in enumerate(zip(want, names, strict=True))]
+    assert [r.town for r in unified(once, ["town"]).orderBy("id").collect()] == want
