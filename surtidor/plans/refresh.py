@@ -298,6 +298,8 @@ def refresh(wh: Warehouse, now: dt.datetime | None = None, zone: str = "UTC", li
         message = f"{type(exc).__name__}: {exc}"
         wh.append("etl_runs", etl_row(wh, now, "ERROR", message, False))
         return f"ERROR: {message}"
+    finally:
+        wh.drop_staged()
 
 
 def rebuild_gold(wh: Warehouse, zone: str = "UTC") -> DataFrame:

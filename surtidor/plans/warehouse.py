@@ -92,6 +92,7 @@ class Warehouse:
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
         self._ready: set[str] = set()
+        self._staged: list[str] = []
 
     # -- layout -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -186,8 +187,16 @@ class Warehouse:
         """
         path = f"{self.root}/_staging/{self.run_id}/{label}-{uuid.uuid4().hex[:8]}"
         df.write.mode("error").parquet(path)
+        self._staged.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop_staged(self) -> None:
+        """Delete what this object has staged, once nothing reads it any more."""
+        for path in self._staged:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._staged.clear()
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, conformed to the declared schema (a NULL key fails the write)."""
         self._ensure(name)

@@ -43,6 +43,16 @@ def _run(stream: DataFrame, checkpoint: str, handler, available_now: bool = True
     return query
 
 
+def _tidy(wh: Warehouse, handler):
+    """The handler, followed by deleting what it staged: a long-running stream leaves only its tables."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        handler(batch, epoch)
+        wh.drop_staged()
+
+    return handle
+
+
 def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table, in one file or many, read as a stream with its declared schema."""
     return spark.readStream.schema(TABLES[name]).parquet(stream_path(root, name))
@@ -61,7 +71,7 @@ def ingest_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, available_n
     def handle(batch: DataFrame, epoch: int) -> None:
         jobs.ingest_landed(wh, batch, revisable=True)
 
-    return _run(landed, checkpoint, handle, available_now, interval)
+    return _run(landed, checkpoint, _tidy(wh, handle), available_now, interval)
 
 
 def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +105,7 @@ def load_prices_stream(wh: Warehouse, raw: DataFrame, checkpoint: str, available
         items = wh.stage(normalize.parsed_items(batch), f"items-{epoch}")
         jobs.append_new_prices(wh, items, revisable=True)
 
-    return _run(raw, checkpoint, handle, available_now, interval)
+    return _run(raw, checkpoint, _tidy(wh, handle), available_now, interval)
 
 
 def stream_load_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +129,7 @@ def station_load_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, avail
         new = wh.stage(loads.load_stations(wh.read("station_registry"), captures), f"stations-{epoch}")
         wh.append("station_registry", new)
 
-    return _run(landed, checkpoint, handle, available_now, interval)
+    return _run(landed, checkpoint, _tidy(wh, handle), available_now, interval)
 
 
 def stream_load_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -322,7 +332,7 @@ def refresh_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, now: dt.da
             wh.append("etl_runs", jobs.etl_row(wh, clock, "ERROR", f"{type(exc).__name__}: {exc}", False))
             raise
 
-    return _run(landed, checkpoint, handle, available_now, interval)
+    return _run(landed, checkpoint, _tidy(wh, handle), available_now, interval)
 
 
 def stream_refresh(spark: SparkSession, root: str, now: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=UTC)) -> DataFrame:

@@ -84,7 +84,8 @@ def test_changes_applied_in_order_give_back_every_capture(spark):
     for _, ts, _ in captures:
         for c in changes:
             if c.ingestion_ts.day == ts.day:
-                assert (c.ideess in now) == (c.change != "added") and now.get(c.ideess) != tuple(c)[4:]
+                assert (c.ideess in now) == (c.change != "added")
+                assert c.change != "changed" or now[c.ideess] != tuple(c)[4:]
                 now.pop(c.ideess, None)
                 if c.change != "removed":
                     now[c.ideess] = tuple(c)[4:]

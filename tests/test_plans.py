@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from surtidor.plans import reports
+from surtidor.plans.refresh import ingest_landed, pending_captures
+from surtidor.plans.warehouse import Warehouse, on_dates
+from surtidor.schemas import LOADED_CAPTURES
+from tests.fixtures import at, landed, raw_rows
 
 READ_ONLY = [
     name
@@ -48,3 +52,28 @@ def test_column_pruning_on_raw(spark, data_dir):
 def test_current_prices_is_one_aggregation(spark, data_dir):
     plan = _plan(reports.current_prices(spark, f"{data_dir}/sf0.001"))
     assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
+def test_a_late_capture_reads_only_the_dates_it_touches(spark, scratch):
+    """An old capture beside a new one: neither the dates in between nor other columns than the keys are read for them."""
+    wh = Warehouse(spark, f"{scratch}/wh")
+    days = [1, 10, 20, 28]
+    wh.append("raw_captures", raw_rows(spark, [(f"c{d}", at(2025, 12, d), []) for d in days]))
+    wh.append("loaded_captures", spark.createDataFrame([(f"c{d}", at(2025, 12, d), 1) for d in days[1:3]], LOADED_CAPTURES))
+    pending = pending_captures(wh)
+    assert sorted(r.ingestion_id for r in pending.collect()) == ["c1", "c28"]
+    files = wh.read("raw_captures", with_partition=True)
+    stored = on_dates(files, files.filter("ingestion_id IN ('c1', 'c28')"))
+    for df in (pending, stored):
+        scans = [line for line in _plan(df).splitlines() if "FileScan parquet" in line and "payload" in line]
+        assert scans and all("2025-12-01" in s and "2025-12-28" in s and "2025-12-10" not in s for s in scans if "capture_date" in s)
+        assert len(df.inputFiles()) >= 2
+
+
+def test_a_batch_reads_only_its_own_dates(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.append("raw_captures", raw_rows(spark, [(f"old{d}", at(2025, 11, d), []) for d in range(1, 9)]))
+    captures = ingest_landed(wh, landed(spark)).captures(wh)
+    assert sorted(r.ingestion_id for r in captures.collect()) == ["c1", "c2", "c3", "c4"]
+    scan = next(line for line in _plan(captures).splitlines() if "FileScan parquet" in line and "payload" in line)
+    assert "PartitionFilters: [capture_date" in scan and "2025-12-31" in scan and "2025-11" not in scan

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import decimal
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,8 @@ def test_stream_ingest_equals_batch_and_replay_adds_nothing(spark, scratch):
     batch = Warehouse(spark, f"{scratch}/batch")
     jobs.ingest_landed(batch, files)
     assert _bag(wh.read("raw_captures")) == _bag(batch.read("raw_captures"))
+    staged = [p for p in Path(wh.root, "_staging").rglob("*") if p.is_file()]
+    assert not staged  # a finished stream leaves only its tables
     # A batch replayed from scratch over the same RAW appends nothing.
     streams.ingest_stream(wh, landing_stream(spark, source, "parquet"), f"{scratch}/ckpt-replay")
     assert wh.read("raw_captures").count() == 4
@@ -165,8 +168,6 @@ def _run_list(spark, files):
 @pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [4, 2, 3, 1, 0]])
 def test_capture_files_load_alike_in_any_order_and_under_any_name(spark, scratch, order):
     """Capture files made up for the test: the first file of run a is broken, so its second one counts."""
-    from pathlib import Path
-
     from tests.fixtures import document
 
     bodies = ['{"broken', document([station("1", "A", "M", "P", None, None)]), document([]), document([station("2", "B", "M", "P", None, None)]), "﻿" + document([]) + "\n"]
