@@ -13,11 +13,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surtidor.functions.keys import latest_cheapest_order
+from surtidor.functions.times import utc_date
 from surtidor.operators import loads, normalize, series
 from surtidor.plans import refresh as jobs
 from surtidor.plans.jobs import open_warehouse
@@ -200,6 +201,10 @@ OBS = T.StructType(
     ]
 )
 
+DAYS = T.StructType(
+    [*OBS.fields, T.StructField("last_ts", T.TimestampType()), T.StructField("last_price", SILVER_PRICES["price_eur_l"].dataType), T.StructField("day", T.DateType())]
+)
+
 CHANGES = T.StructType(
     [
         *OBS.fields,
@@ -214,13 +219,15 @@ CHANGES = T.StructType(
 class ChangeStore:
     """State of the price-change stream.
 
-    ``obs`` holds one observation per key and ``changes`` the change rows,
-    both partitioned by capture date; ``last`` holds the latest observation of
+    ``obs`` holds one observation per key, ``changes`` the change rows and
+    ``days`` the first and last observation of every series and date, all
+    partitioned by capture date; ``last`` holds the latest observation of
     every series, cut into hash buckets.
     """
 
     obs: DatedTable
     changes: DatedTable
+    days: DatedTable
     last: BucketedTable
 
     @classmethod
@@ -228,11 +235,43 @@ class ChangeStore:
         return cls(
             DatedTable(spark, f"{root}/observations", OBS, KEY),
             DatedTable(spark, f"{root}/price_changes", CHANGES, KEY),
+            DatedTable(spark, f"{root}/observed_days", DAYS, DAY),
             BucketedTable(spark, f"{root}/last_observation", OBS, series.SERIES, buckets),
         )
 
 
 KEY = [*series.SERIES, "ingestion_ts"]
+DAY = [*series.SERIES, "day"]
+
+
+def observed_days(obs: DataFrame) -> DataFrame:
+    """First (ingestion_ts, price_eur_l) and last observation of every series and UTC date."""
+    cheapest_last = F.struct("ingestion_ts", (-F.col("price_eur_l")).alias("p"), "price_eur_l")
+    days = obs.groupBy(*series.SERIES, utc_date("ingestion_ts").alias("day")).agg(F.min(F.struct("ingestion_ts", "price_eur_l")).alias("first"), F.max(cheapest_last).alias("last"))
+    return days.select(*DAY, "first.*", F.col("last.ingestion_ts").alias("last_ts"), F.col("last.price_eur_l").alias("last_price"))
+
+
+def _late_changes(store: ChangeStore, updates: DataFrame) -> DataFrame:
+    """Changes on the dates of late ``updates``, and of the first observation after each of these dates.
+
+    Observations are read on these dates only. What comes before and after them is known
+    from the first and last observations of the series' other dates.
+    """
+    touched = updates.select(*series.SERIES, utc_date("ingestion_ts").alias("day")).distinct()
+    stored = store.obs.on_dates_of(updates).withColumn("day", utc_date("ingestion_ts")).join(touched, DAY, "left_semi")
+    merged = stored.select(*updates.columns).unionByName(updates).groupBy(*KEY).agg(F.min("price_eur_l").alias("price_eur_l"))
+    others = store.days.read().join(touched.select(*series.SERIES).distinct(), series.SERIES, "left_semi").join(touched, DAY, "left_anti")
+    days = others.withColumn("late", F.lit(False)).unionByName(observed_days(merged).withColumn("late", F.lit(True)))
+    along = Window.partitionBy(*series.SERIES).orderBy("day")
+    before = F.lag(F.struct(F.col("last_ts").alias("ingestion_ts"), F.col("last_price").alias("price_eur_l"))).over(along)
+    after = F.lead(F.when(~F.col("late"), F.struct("ingestion_ts", "price_eur_l"))).over(along)
+    beside = days.select(*series.SERIES, "late", before.alias("before"), after.alias("after")).filter("late")
+    row = lambda side: beside.filter(F.col(side).isNotNull()).select(*series.SERIES, f"{side}.*")
+    # Anchors only give the row after them its previous price, unless they directly follow a late date themselves.
+    followers = row("after")
+    anchors = row("before").join(merged.unionByName(followers).select(*KEY), KEY, "left_anti")
+    known = merged.unionByName(followers.unionByName(anchors).select(*merged.columns))
+    return series.changes_of(known).join(anchors.select(*KEY), KEY, "left_anti")
 
 
 def price_changes_stream(spark: SparkSession, prices: DataFrame, store: ChangeStore, checkpoint: str, available_now: bool = True):
@@ -241,11 +280,10 @@ def price_changes_stream(spark: SparkSession, prices: DataFrame, store: ChangeSt
     Per batch, only keys that are new or lower a stored price count. A
     series whose new rows all come after its last stored observation is
     extended from that observation alone, and its rows are upserted into the
-    newest dates. A series with a late row is recomputed from its stored
-    history (in day buckets, see :mod:`surtidor.operators.series`) from the
-    late row on, so the row after it is corrected too. Writes go changes,
-    then the last observations, then the observations, so a batch replayed
-    after a crash at any point reaches the same tables.
+    newest dates. A series with a late row is recomputed on that row's date
+    alone, together with the first row after it (see :func:`_late_changes`).
+    Writes go changes, then the summaries, then the observations, so a batch
+    replayed after a crash at any point reaches the same tables.
     """
     staging = f"{checkpoint}-staging"
 
@@ -281,13 +319,8 @@ def price_changes_stream(spark: SparkSession, prices: DataFrame, store: ChangeSt
         )
         extended = updates.join(in_order.select(*series.SERIES), series.SERIES, "left_semi").unionByName(anchors)
         appended = series.changes_of(extended).join(anchors.select(*KEY), KEY, "left_anti")
-        # Series with a late row: recompute from the late row on over the whole stored series.
-        late = kinds.filter(F.col("_late")).select(*series.SERIES, "_first_new")
-        history = store.obs.read().join(late.select(*series.SERIES), series.SERIES, "left_semi")
-        late_updates = updates.join(late.select(*series.SERIES), series.SERIES, "left_semi")
-        merged = history.unionByName(late_updates).groupBy(*KEY).agg(F.min("price_eur_l").alias("price_eur_l"))
-        redone = series.changes_of(merged).join(late, series.SERIES).filter(F.col("ingestion_ts") >= F.col("_first_new")).drop("_first_new")
-        emitted = stage(appended.unionByName(redone), "emitted")
+        late_updates = stage(updates.join(kinds.filter(F.col("_late")), series.SERIES, "left_semi"), "late")
+        emitted = stage(appended.unionByName(_late_changes(store, late_updates)), "emitted")
         store.changes.upsert(emitted, f"{staging}/changes-{tag}")
 
         def newest(stored_last: DataFrame, batch_rows: DataFrame) -> DataFrame:
@@ -298,6 +331,11 @@ def price_changes_stream(spark: SparkSession, prices: DataFrame, store: ChangeSt
             ).select(*series.SERIES, "ingestion_ts", "price_eur_l", BUCKET)
 
         store.last.rewrite(updates, newest, f"{staging}/last-{tag}")
+        known = store.days.on_dates_of(updates)
+        ends = known.select(*OBS.fieldNames()).unionByName(known.select(*series.SERIES, F.col("last_ts").alias("ingestion_ts"), F.col("last_price").alias("price_eur_l")))
+        touched = updates.select(*series.SERIES, utc_date("ingestion_ts").alias("day")).distinct()
+        days = observed_days(ends.unionByName(updates)).join(touched, DAY, "left_semi")
+        store.days.upsert(stage(days, "days").select(*DAYS.fieldNames()), f"{staging}/observed-{tag}")
         store.obs.upsert(updates, f"{staging}/obs-{tag}")
 
     return _run(prices, checkpoint, handle, available_now)
