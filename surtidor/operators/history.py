@@ -161,3 +161,26 @@ def refuel_times(prices: DataFrame, zone: str = "Europe/Madrid") -> DataFrame:
     diff = F.col("total").cast("double") - F.col("n") * F.col("mean")
     found = by_hour.join(whole.select(*SERIES, "week", "mean"), [*SERIES, "week"]).groupBy("product", "weekday", "hour")
     return found.agg(F.sum("n").alias("readings"), F.round(F.sum(diff) / F.sum("n"), 9).alias("mean_diff"))
+
+
+def forecasts(prices: DataFrame, last_days: int = 7, glitch: float = 0.1) -> DataFrame:
+    """Every series' price one day ahead, for the day after the newest observation and the ``last_days`` before it.
+
+    Fuel prices of all stations drift together: a forecast is the series' last price plus the
+    median change of its fuel over the day before, taken over all stations. A last price further
+    than ``glitch`` from its own day's median is a slip of the feed, and that median stands for it.
+    Nothing from the forecast date on is used; ``actual_price`` is only set beside it.
+    """
+    newest = prices.filter(F.col("price_eur_l").isNotNull()).select(utc_date(F.max("ingestion_ts"))).scalar()
+    # The first forecast needs the two dates before it. The time bound skips files, the date is exact.
+    recent = prices.filter(F.col("ingestion_ts") >= F.date_sub(newest, last_days + 2)).withColumn("day", utc_date("ingestion_ts"))
+    obs = observations(recent.filter(F.col("day") >= F.date_sub(newest, last_days + 1)))
+    days = obs.groupBy(*SERIES, utc_date("ingestion_ts").alias("day")).agg(F.max_by("price_eur_l", "ingestion_ts").alias("last_price"), F.median("price_eur_l").alias("middle"))
+    along = Window.partitionBy(*SERIES).orderBy("day")
+    beside = lambda step, days_on: F.when(F.lag("day", step).over(along) == F.date_add("day", days_on), F.lag("last_price", step).over(along))
+    series = days.withColumn("before", beside(1, -1)).withColumn("actual_price", beside(-1, 1))
+    drift = series.groupBy("product", "day").agg(F.median(F.col("last_price") - F.col("before")).alias("drift"))
+    last = F.col("last_price").cast("double")
+    level = F.when(F.abs(last - F.col("middle")) > glitch, F.col("middle")).otherwise(last)
+    found = series.join(drift, ["product", "day"]).filter(F.col("day") >= F.date_sub(newest, last_days))
+    return found.select(*SERIES, F.date_add("day", 1).alias("price_date"), "last_price", "actual_price", (level + F.coalesce("drift", F.lit(0.0))).alias("forecast"))

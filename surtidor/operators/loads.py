@@ -67,6 +67,19 @@ def load_prices(target: DataFrame, raw: DataFrame, list_key: str = LIST_KEY) ->
     return raw_prices(raw, list_key).join(target.select(*PRICE_KEY), PRICE_KEY, "left_anti")
 
 
+def price_corrections(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """Keys of ``right`` (one row each) that ``stored`` lacks, repeats or holds with another price.
+
+    Columns: the key, old_rows (stored rows, 0 for a new key), old_price (the smallest stored
+    price, NULL for a new key) and new_price.
+    """
+    held = stored.groupBy(*PRICE_KEY).agg(F.count(F.lit(1)).alias("old_rows"), F.min("price_eur_l").alias("old_price"))
+    both = right.select(*PRICE_KEY, F.col("price_eur_l").alias("new_price")).join(held, PRICE_KEY, "left")
+    old_rows = F.coalesce("old_rows", F.lit(0))
+    changed = both.filter((old_rows != 1) | ~F.col("old_price").eqNullSafe(F.col("new_price")))
+    return changed.select(*PRICE_KEY, old_rows.alias("old_rows"), "old_price", "new_price")
+
+
 def single_rows(source: DataFrame, key: list[str], values: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split source rows by key into (accepted, rejected).
 

@@ -53,6 +53,19 @@ def parsed_items(
     return items.select(*CAPTURE_COLUMNS, "pos", element_fields("element", keys).alias("f"))
 
 
+def respelled_items(raw: DataFrame, spellings: dict[str, str], list_key: str = LIST_KEY) -> DataFrame:
+    """As :func:`parsed_items`; a key that an item lacks is read under its other spelling.
+
+    ``spellings`` maps a key to that spelling. A key that is there counts, even with a null value.
+    """
+    keys = [STATION_ID_KEY, *[p[2] for p in PRODUCTS], *spellings.values()]
+    items = list_items(raw, list_key).withColumn("f", element_fields("element", keys))
+    for key, other in spellings.items():
+        lacks = F.col("f")[key].isNull() & F.col("f")[other].isNotNull() & ~F.array_contains(F.json_object_keys("element"), key)
+        items = items.withColumn("f", F.col("f").withField(f"`{key}`", F.when(lacks, F.col("f")[other]).otherwise(F.col("f")[key])))
+    return items.select(*CAPTURE_COLUMNS, "pos", "f")
+
+
 def flatten_stations(raw: DataFrame, list_key: str = LIST_KEY) -> DataFrame:
     """Lateral flatten: one row per list element with its id and JSON text.
 

@@ -19,7 +19,7 @@ from surtidor.operators.conform import conform_table as conform
 from surtidor.operators.names import unified
 from surtidor.plans import refresh as jobs
 from surtidor.plans.warehouse import Warehouse
-from surtidor.schemas import SILVER_PRICES
+from surtidor.schemas import OTHER_SPELLINGS, SILVER_PRICES
 from surtidor.session import run_dir
 from surtidor.sources.tables import read_table
 
@@ -107,6 +107,13 @@ def load_prices(spark: SparkSession, root: str) -> DataFrame:
     return new
 
 
+def correct_prices(spark: SparkSession, root: str, now: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=UTC)) -> DataFrame:
+    """Prices added or corrected once the second spelling of the diesel key is read, with what was stored before."""
+    wh = open_warehouse(spark, root, "correct-prices", seeded=("raw_captures", "station_registry", "gold_stations", "etl_runs"))
+    wh.append("price_history", read_table(spark, root, "price_history"))
+    return jobs.correct_prices(wh, OTHER_SPELLINGS, now)
+
+
 def merge_dim_station(spark: SparkSession, root: str) -> DataFrame:
     """Type-1 upsert of the GOLD station dimension from the SILVER station table."""
     wh = open_warehouse(spark, root, "merge-stations", seeded=("station_registry", "gold_stations"))

@@ -302,6 +302,36 @@ def refresh(wh: Warehouse, now: dt.datetime | None = None, zone: str = "UTC", li
         wh.drop_staged()
 
 
+def correct_prices(wh: Warehouse, spellings: dict[str, str], now: dt.datetime | None = None) -> DataFrame:
+    """Bring the SILVER prices and GOLD facts in line with what RAW says; returns the changed keys.
+
+    Loads never touch a stored price. When another spelling of a price key becomes known (see
+    :func:`surtidor.operators.normalize.respelled_items`), this adds the prices that were missed, corrects
+    differing ones and leaves one row of repeated ones. Stored keys that RAW does not know stay.
+
+    Only dates with a change are rewritten. They enter the GOLD backlog first, so a run
+    repeated after a crash still carries them to the facts; otherwise it only adds an audit row.
+    """
+    if "price_history" in wh.seeded:
+        raise ValueError("the price table must be this warehouse's own to be corrected")
+    now = now or dt.datetime.now(dt.timezone.utc)
+    try:
+        right = loads.first_prices_of(normalize.respelled_items(wh.read("raw_captures"), spellings))
+        changes = wh.stage(loads.price_corrections(wh.read("price_history"), right), "corrections")
+        dates = changes.select(utc_date("ingestion_ts").alias(PARTITION)).distinct()
+        wh.append("gold_backlog", dates.select(F.lit("date").alias("kind"), F.date_format(PARTITION, "yyyy-MM-dd").alias("value")))
+        stored = on_dates(wh.read("price_history", with_partition=True), dates).drop(PARTITION)
+        kept = stored.join(changes.select(*loads.PRICE_KEY), loads.PRICE_KEY, "left_anti").select(*stored.columns)
+        corrected = changes.withColumnRenamed("new_price", "price_eur_l").select(*stored.columns)
+        wh.overwrite_dates("price_history", kept.unionByName(corrected))
+        refresh_gold(wh)
+        wh.append("etl_runs", etl_row(wh, now, "SUCCESS", f"{changes.count()} prices corrected", True))
+        return changes
+    except Exception as exc:
+        wh.append("etl_runs", etl_row(wh, now, "ERROR", f"{type(exc).__name__}: {exc}", False))
+        raise
+
+
 def rebuild_gold(wh: Warehouse, zone: str = "UTC") -> DataFrame:
     """Recreate the GOLD star schema from the SILVER tables alone.
 

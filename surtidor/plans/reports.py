@@ -433,3 +433,8 @@ def reconcile_silver_with_raw(spark: SparkSession, root: str) -> DataFrame:
 def cheapest_refuel_times(spark: SparkSession, root: str, zone: str = "Europe/Madrid") -> DataFrame:
     """At which weekday and hour each fuel tends to be cheap, against every station's own level of the week."""
     return history.refuel_times(_t(spark, root, "price_history"), zone)
+
+
+def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's price one day ahead, with the last week's forecasts beside what came."""
+    return history.forecasts(_t(spark, root, "price_history"))

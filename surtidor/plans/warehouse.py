@@ -185,11 +185,16 @@ class Warehouse:
         The result no longer depends on the tables it was computed from, so
         it keeps its meaning after those tables are written.
         """
-        path = f"{self.root}/_staging/{self.run_id}/{label}-{uuid.uuid4().hex[:8]}"
+        path = self.staging_path(label)
         df.write.mode("error").parquet(path)
-        self._staged.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def staging_path(self, label: str) -> str:
+        """A new folder for staged rows, deleted by :meth:`drop_staged`."""
+        path = f"{self.root}/_staging/{self.run_id}/{label}-{uuid.uuid4().hex[:8]}"
+        self._staged.append(path)
+        return path
+
     def drop_staged(self) -> None:
         """Delete what this object has staged, once nothing reads it any more."""
         for path in self._staged:

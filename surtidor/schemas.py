@@ -39,6 +39,9 @@ PRODUCTS = [
     (3, "AdBlue", "Precio AdBlue"),
 ]
 
+# Price keys that the feed has also written in another way.
+OTHER_SPELLINGS = {"Precio Gasoleo A": "Precio Gasóleo A"}
+
 # Wide column name used for each product price when prices are kept side by side.
 PRICE_COLUMNS = {"Gasoleo A": "gasoleo_a", "Gasolina 95": "gasolina_95", "AdBlue": "adblue"}
 

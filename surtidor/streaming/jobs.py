@@ -31,7 +31,7 @@ from surtidor.streaming.sinks import BUCKET, BucketedTable, DatedTable
 UTC = dt.timezone.utc
 
 
-def _run(stream: DataFrame, checkpoint: str, handler, available_now: bool = True, interval: str | None = None):
+def run_stream(stream: DataFrame, checkpoint: str, handler, available_now: bool = True, interval: str | None = None):
     """Start a ``foreachBatch`` stream; with ``available_now`` drain the input and stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
@@ -44,7 +44,7 @@ def _run(stream: DataFrame, checkpoint: str, handler, available_now: bool = True
     return query
 
 
-def _tidy(wh: Warehouse, handler):
+def tidied(wh: Warehouse, handler):
     """The handler, followed by deleting what it staged: a long-running stream leaves only its tables."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -54,7 +54,7 @@ def _tidy(wh: Warehouse, handler):
     return handle
 
 
-def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table, in one file or many, read as a stream with its declared schema."""
     return spark.readStream.schema(TABLES[name]).parquet(stream_path(root, name))
 
@@ -72,7 +72,7 @@ def ingest_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, available_n
     def handle(batch: DataFrame, epoch: int) -> None:
         jobs.ingest_landed(wh, batch, revisable=True)
 
-    return _run(landed, checkpoint, _tidy(wh, handle), available_now, interval)
+    return run_stream(landed, checkpoint, tidied(wh, handle), available_now, interval)
 
 
 def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -106,13 +106,13 @@ def load_prices_stream(wh: Warehouse, raw: DataFrame, checkpoint: str, available
         items = wh.stage(normalize.parsed_items(batch), f"items-{epoch}")
         jobs.append_new_prices(wh, items, revisable=True)
 
-    return _run(raw, checkpoint, _tidy(wh, handle), available_now, interval)
+    return run_stream(raw, checkpoint, tidied(wh, handle), available_now, interval)
 
 
 def stream_load_prices(spark: SparkSession, root: str) -> DataFrame:
     """Stream RAW captures into SILVER prices; returns every price the stream appended."""
     wh = open_warehouse(spark, root, "stream-prices", seeded=("price_history",))
-    load_prices_stream(wh, _table_stream(spark, root, "raw_captures"), f"{wh.root}/_checkpoints/prices")
+    load_prices_stream(wh, table_stream(spark, root, "raw_captures"), f"{wh.root}/_checkpoints/prices")
     return wh.read_own("price_history")
 
 
@@ -130,7 +130,7 @@ def station_load_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, avail
         new = wh.stage(loads.load_stations(wh.read("station_registry"), captures), f"stations-{epoch}")
         wh.append("station_registry", new)
 
-    return _run(landed, checkpoint, _tidy(wh, handle), available_now, interval)
+    return run_stream(landed, checkpoint, tidied(wh, handle), available_now, interval)
 
 
 def stream_load_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +188,7 @@ def stream_current_prices(spark: SparkSession, root: str) -> DataFrame:
     """Stream SILVER prices into a current-price table; returns the final table."""
     wh = open_warehouse(spark, root, "stream-current", seeded=())
     target = BucketedTable(spark, f"{wh.root}/serving/current_prices", CURRENT, ["ideess", "product"])
-    current_prices_stream(spark, _table_stream(spark, root, "price_history"), target, f"{wh.root}/_checkpoints/current")
+    current_prices_stream(spark, table_stream(spark, root, "price_history"), target, f"{wh.root}/_checkpoints/current")
     return target.read()
 
 
@@ -338,14 +338,14 @@ def price_changes_stream(spark: SparkSession, prices: DataFrame, store: ChangeSt
         store.days.upsert(stage(days, "days").select(*DAYS.fieldNames()), f"{staging}/observed-{tag}")
         store.obs.upsert(updates, f"{staging}/obs-{tag}")
 
-    return _run(prices, checkpoint, handle, available_now)
+    return run_stream(prices, checkpoint, handle, available_now)
 
 
 def stream_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stream SILVER prices into a price-change table; returns the final table."""
     wh = open_warehouse(spark, root, "stream-changes", seeded=())
     store = ChangeStore.at(spark, f"{wh.root}/serving")
-    price_changes_stream(spark, _table_stream(spark, root, "price_history"), store, f"{wh.root}/_checkpoints/changes")
+    price_changes_stream(spark, table_stream(spark, root, "price_history"), store, f"{wh.root}/_checkpoints/changes")
     return store.changes.read()
 
 
@@ -370,7 +370,7 @@ def refresh_stream(wh: Warehouse, landed: DataFrame, checkpoint: str, now: dt.da
             wh.append("etl_runs", jobs.etl_row(wh, clock, "ERROR", f"{type(exc).__name__}: {exc}", False))
             raise
 
-    return _run(landed, checkpoint, _tidy(wh, handle), available_now, interval)
+    return run_stream(landed, checkpoint, tidied(wh, handle), available_now, interval)
 
 
 def stream_refresh(spark: SparkSession, root: str, now: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=UTC)) -> DataFrame:

@@ -86,8 +86,12 @@ class DatedTable:
         dated = rows.withColumn(DATE, utc_date("ingestion_ts"))
         kept = self.on_dates_of(rows).join(rows.select(*self.keys), self.keys, "left_anti")
         merged = kept.unionByName(dated.select(*kept.columns))
-        merged.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(merged.schema).parquet(staging)
+        self.replace(merged, staging)
+
+    def replace(self, rows: DataFrame, staging: str) -> None:
+        """Make ``rows`` (with the date column) all there is on the dates they fall on; they may read this table."""
+        rows.write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.schema(rows.schema).parquet(staging)
         (
             staged.hint("rebalance", DATE)
             .write.mode("overwrite")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from surtidor.operators import history, normalize
 from surtidor.operators.names import unified
 from surtidor.operators.checks import reconcile_prices
 from surtidor.operators.loads import load_prices
+from surtidor.plans import reports
 from surtidor.schemas import SILVER_PRICES
 from tests.fixtures import at, raw_rows, station
 
@@ -112,3 +115,24 @@ def test_every_name_gets_its_most_frequent_spelling(spark):
     want = ["Coruña, A"] * 4 + ["avila"] * 2 + names[6:]
     assert [tuple(r) for r in once.orderBy("id").collect()] == [(i, w, n) for i, (w, n) in enumerate(zip(want, names, strict=True))]
     assert [r.town for r in unified(once, ["town"]).orderBy("id").collect()] == want
+
+
+def test_forecasts_follow_the_fuels_drift_and_use_nothing_later(spark):
+    """Three stations rise by 0.010 a day; the third one's last reading of the 4th is a slip of the feed."""
+    rows = [(at(2025, 12, d, h), i, f"1.{n}{d}0") for d in range(1, 6) for h in (3, 9, 15) for n, i in ((1, "1"), (2, "2"), (3, "3"))]
+    rows = [(ts, i, "-1.340" if (ts.day, ts.hour, i) == (4, 15, "3") else p) for ts, i, p in rows]
+    run = lambda kept: {(r.ideess, r.price_date.day): r for r in history.forecasts(_prices(spark, kept), last_days=2).collect()}
+    found = run(rows)
+    assert {k: (float(r.last_price), r.actual_price and float(r.actual_price), round(r.forecast, 6)) for k, r in found.items() if k[0] != "1"} == {
+        ("2", 4): (1.23, 1.24, 1.24), ("2", 5): (1.24, 1.25, 1.25), ("2", 6): (1.25, None, 1.26),
+        ("3", 4): (1.33, -1.34, 1.34), ("3", 5): (-1.34, 1.35, 1.35), ("3", 6): (1.35, None, 1.36),
+    }
+    other = run([(ts, i, "9.000" if ts.day == 5 else p) for ts, i, p in rows if ts.day < 5 or i == "1"])
+    assert all(other[k].forecast == found[k].forecast for k in other if k[1] < 6) and ("2", 5) in other
+    assert run([]) == {}
+
+
+def test_forecasts_beat_the_last_price(spark, data_dir):
+    week = reports.forecast_prices(spark, f"{data_dir}/sf0.1").filter("actual_price IS NOT NULL")
+    errors = week.groupBy("product").agg(F.avg(F.abs(F.col("forecast") - F.col("actual_price"))).alias("ours"), F.avg(F.abs(F.col("last_price") - F.col("actual_price")).cast("double")).alias("last")).collect()
+    assert len(errors) == 3 and all(e.ours < e["last"] for e in errors)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from surtidor.plans import jobs, reports
+from surtidor.streaming import alerts
 from surtidor.streaming import jobs as streams
 from surtidor.plans.oracles import oracle_queries
 from tests.compare import diff, duck
@@ -14,7 +15,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 
 def _query(name: str):
-    for module in (jobs, reports, streams):
+    for module in (jobs, reports, streams, alerts):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn

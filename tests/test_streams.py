@@ -14,6 +14,7 @@ from surtidor.plans import refresh as jobs
 from surtidor.plans.warehouse import Warehouse
 from surtidor.schemas import LANDED_DOCS, RAW_CAPTURES, SILVER_PRICES
 from surtidor.sources.landing import landing_stream
+from surtidor.streaming import alerts
 from surtidor.streaming import jobs as streams
 from surtidor.streaming.sinks import BucketedTable
 from tests.fixtures import at, landed, raw_rows, station
@@ -187,3 +188,28 @@ def test_capture_files_load_alike_in_any_order_and_under_any_name(spark, scratch
         assert found == {("stored", 0, 0, "https://feed.example/ccaa/01"), ("a", 1, 1, "u"), ("b", 3, 1, "u")}
         assert wh.read("raw_captures").count() == 3
     assert {r.reason for r in wh.read("quarantine").collect()} == {"bad_json", "no_id"}
+
+
+def test_low_price_alerts_are_the_same_for_any_split(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    prices = spark.read.schema(SILVER_PRICES).parquet(f"{folder}/price_history.parquet")
+    stations = spark.read.parquet(f"{folder}/station_registry.parquet")
+    wh, source = Warehouse(spark, scratch), f"{scratch}/in"
+    store = alerts.AlertStore.at(spark, f"{scratch}/serving")
+    for seed, part in enumerate(prices.randomSplit([0.5, 0.5], seed=9)):
+        _split(part, source, 2, seed)
+        alerts.low_price_alerts_stream(wh, _prices_stream(spark, source), stations, store, f"{scratch}/ckpt")
+    assert _bag(store.read()) == _bag(alerts.stream_low_price_alerts(spark, folder)) != Counter()
+
+
+def test_a_late_price_withdraws_alerts(spark, scratch):
+    """Station 2 is cheaper from the 1st on, which shows only after station 1's fall on the 3rd was reported."""
+    wh, source = Warehouse(spark, scratch), f"{scratch}/in"
+    store = alerts.AlertStore.at(spark, f"{scratch}/serving")
+    stations = spark.createDataFrame([("1", None), ("2", None), ("2", None)], "ideess string, provincia string")
+    found = []
+    for rows in ([(1, "1", "1.500"), (3, "1", "1.400"), (4, "1", "0.000"), (4, "none", "0.100")], [(1, "2", "1.300")], [(5, "1", "1.200"), (5, "2", "1.200")]):
+        spark.createDataFrame([(at(2025, 12, d, 3), i, "AdBlue", D(p)) for d, i, p in rows], SILVER_PRICES).coalesce(1).write.mode("append").parquet(source)
+        alerts.low_price_alerts_stream(wh, _prices_stream(spark, source), stations, store, f"{scratch}/ckpt")
+        found.append([(r.provincia, r.ingestion_ts.day, str(r.low_price), str(r.previous_low), r.ideess) for r in store.read().collect()])
+    assert found == [[(None, 3, "1.400", "1.500", "1")], [], [(None, 5, "1.200", "1.300", "1")]]

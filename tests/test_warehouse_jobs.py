@@ -13,8 +13,8 @@ from surtidor.operators import checks, loads, series
 from surtidor.operators.conform import conform_table
 from surtidor.plans import refresh as jobs
 from surtidor.plans.warehouse import Warehouse
-from surtidor.schemas import GOLD_FACTS, GOLD_STATIONS, SILVER_PRICES, SILVER_STATIONS
-from tests.fixtures import at, landed, smoke_row
+from surtidor.schemas import GOLD_FACTS, GOLD_STATIONS, OTHER_SPELLINGS, SILVER_PRICES, SILVER_STATIONS
+from tests.fixtures import at, landed, raw_rows, smoke_row, station
 
 D = decimal.Decimal
 NOW = at(2026, 1, 2)
@@ -196,3 +196,22 @@ def test_incremental_refreshes_with_a_failure_equal_one_full_refresh(spark, scra
     assert jobs.refresh(full, NOW) == "OK"
     for name in ("gold_facts", "gold_datetimes", "gold_stations", "price_history"):
         assert Counter(tuple(r) for r in wh.read(name).collect()) == Counter(tuple(r) for r in full.read(name).collect()), name
+
+
+def test_corrections_reach_the_facts_once(spark, scratch):
+    other = {"Precio Gasóleo A": "1,700"}
+    item = lambda i, diesel=None, **more: station(i, "A", "X", "Y", None, None, diesel, **more)
+    items = [item("1", "1,100"), item("2", **other), item("3", "N/A", **other), item("4", "1,400"), item("5", **{"Precio Gasoleo A": None}, **other), item("6", "1,600")]
+    wh, ts = Warehouse(spark, scratch), at(2025, 12, 1)
+    wh.append("raw_captures", raw_rows(spark, [("a", ts, items)]))
+    assert jobs.refresh(wh, NOW) == "OK"
+    kept = [("1", "1.100"), ("4", "9.000"), ("6", "1.600"), ("6", "1.600"), ("gone", "1.000")]
+    wh.overwrite_dates("price_history", spark.createDataFrame([(ts, i, "Gasoleo A", D(p)) for i, p in kept], SILVER_PRICES))
+    changed = {r.ideess: (r.old_rows, r.old_price, r.new_price) for r in jobs.correct_prices(wh, OTHER_SPELLINGS, NOW).collect()}
+    assert changed == {"2": (0, None, D("1.700")), "4": (1, D("9.000"), D("1.400")), "6": (2, D("1.600"), D("1.600"))}
+    prices = {"1": D("1.100"), "2": D("1.700"), "4": D("1.400"), "6": D("1.600")}
+    assert sorted((r.ideess, r.price_eur_l) for r in wh.read("price_history").collect()) == sorted((prices | {"gone": D(1)}).items())
+    assert {r.ideess: r.price_eur_l for r in wh.read("gold_facts").collect()} == prices
+    before = _snapshot(wh)
+    assert jobs.correct_prices(wh, OTHER_SPELLINGS, NOW).count() == 0
+    assert _snapshot(wh) == before and wh.read("etl_runs").count() == 3
