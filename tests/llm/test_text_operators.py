@@ -142,14 +142,21 @@ def test_language_model(docs):
     found = {r.id: r for r in score_texts(docs, F.col("doc_id") % 3 != 0, block_bytes=4_000).collect()}
     texts = {i: [*t.encode().lower().split(), None] for i, t in _texts(docs).items()}
     known = [w for i, w in texts.items() if i % 3]
-    words, pairs = Counter(x for w in known for x in w), Counter(p for w in known for p in zip([None, *w], w))
-    n, v = sum(words.values()), len(words)
-    general = lambda x: (words[x] + 1) / (n + v + 1)
+    grams = Counter(tuple(g) for w in known for k in (1, 2, 3) for g in zip(*[[None, *w][i:] for i in range(k)])) - Counter({(None,): len(known)})
+    n, v = sum(c for g, c in grams.items() if len(g) == 1), sum(len(g) == 1 for g in grams)
+
+    def chance(word, before):
+        """Probability after up to two words, mixed with that after one word less."""
+        if not before:
+            return (grams[word,] + 1) / (n + v + 1)
+        prior = PRIOR_TOKENS[len(before) - 1]
+        return (grams[*before, word] + prior * chance(word, before[1:])) / (grams[before] + prior)
+
     assert found.keys() == texts.keys()
     for i, w in texts.items():
-        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(w), sum(words[x] > 0 for x in w), n)
-        assert math.isclose(found[i].base_score, sum(math.log10(general(x)) for x in w), rel_tol=1e-9)
-        smooth = sum(math.log10((pairs[h, x] + PRIOR_TOKENS * general(x)) / (words[h] + PRIOR_TOKENS)) for h, x in zip([None, *w], w))
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(w), sum(grams[x,] > 0 for x in w), n)
+        assert math.isclose(found[i].base_score, sum(math.log10(chance(x, ())) for x in w), rel_tol=1e-9)
+        smooth = sum(math.log10(chance(x, tuple([None, *w][max(0, k - 1) : k + 1]))) for k, x in enumerate(w))
         assert math.isclose(found[i].score, smooth, rel_tol=1e-9)
 
 
