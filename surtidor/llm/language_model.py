@@ -35,8 +35,8 @@ from surtidor.llm.worker import give_back_memory, lean
 
 # K above, for states of one and of two words: how many tokens must have followed a state to outweigh the shorter one.
 PRIOR_TOKENS = (2000.0, 500.0)
-BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 5 << 20
+BLOCK_BYTES = 3 << 20
+BUCKET_BYTES = 4 << 20
 # Most ranges of ids that blocks follow; larger corpora deal each range to several blocks.
 RANGES = 4096
 # Tokens of a text that one lane of the walk reads.
@@ -76,15 +76,23 @@ def tokens(chunk: Words) -> Tokens:
     return Tokens(np.stack([words, pairs, triples]), starts)
 
 
+def _new(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
 def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Add up the counts of equal hashes; hashes come out sorted."""
-    hashes, at = np.unique(np.concatenate([h for h, _ in parts]), return_inverse=True)
-    return hashes, np.bincount(at, np.concatenate([c for _, c in parts]), len(hashes)).astype(np.int64)
+    hashes = np.concatenate([h for h, _ in parts])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    at = np.flatnonzero(_new(hashes))
+    return hashes[at], np.add.reduceat(np.concatenate([c for _, c in parts])[order], at, dtype=np.int64)
 
 
 def _weights(found: Tokens, trains: np.ndarray) -> np.ndarray:
     """How often each of ``found.grams`` counts: not at all in held-out texts, nor where a pair stands in."""
-    weights = np.tile(np.repeat(trains, np.diff(np.append(found.starts, found.grams.shape[1]))).astype(np.int64), (3, 1))
+    weights = np.tile(np.repeat(trains, np.diff(np.append(found.starts, found.grams.shape[1]))).astype(np.int32), (3, 1))
     weights[2, found.starts] = 0
     return weights
 
@@ -106,11 +114,6 @@ def _unpacked(data: pa.Buffer) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
-def _new(values: np.ndarray) -> np.ndarray:
-    """Whether each value differs from the one before it."""
-    return np.append(True, values[1:] != values[:-1])[: len(values)]
-
-
 def _sent_to_buckets(texts: DataFrame, block_of: Callable[[np.ndarray, np.ndarray], np.ndarray], buckets: int) -> DataFrame:
     """Keys and counts of every block of texts, dealt to buckets."""
 
@@ -123,7 +126,7 @@ def _sent_to_buckets(texts: DataFrame, block_of: Callable[[np.ndarray, np.ndarra
             bucket, key, counts = bucket[order], key[order], counts[order]
             cuts = np.flatnonzero(_new(bucket))
             spans = list(zip(cuts, [*cuts[1:], len(key)], strict=True))
-            columns = [pa.array(bucket[cuts]), pa.array(np.full(len(cuts), block)), pa.array([_packed(key[i:j]) for i, j in spans], pa.binary()), pa.array([counts[i:j].tobytes() for i, j in spans], pa.binary())]
+            columns = [pa.array(bucket[cuts]), pa.array(np.full(len(cuts), block)), pa.array([_packed(key[i:j]) for i, j in spans], pa.binary()), pa.array([counts[i:j].astype(np.int32).tobytes() for i, j in spans], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["bucket", "block", "keys", "counts"])
 
         for batch in batches:
@@ -139,8 +142,9 @@ def _sent_to_buckets(texts: DataFrame, block_of: Callable[[np.ndarray, np.ndarra
                     if len(parts) > 4:
                         held[int(block)] = [_counted(parts)]
                 # Texts usually lie in the order of their ids, so few blocks are open at a time.
-                while sum(len(h) for parts in held.values() for h, _ in parts) > 2_000_000:
+                while sum(len(h) for parts in held.values() for h, _ in parts) > 1_500_000:
                     yield packets(next(iter(held)))
+                    give_back_memory()
         while held:
             yield packets(next(iter(held)))
 
@@ -151,7 +155,7 @@ def _answered(group: pa.Table) -> pa.Table:
     """What other blocks add to each block's counts in one bucket, in the order of the block's keys."""
     group = group.sort_by("block")
     blocks = group.column("block").to_numpy()
-    parts = [(_unpacked(k.as_buffer()), np.frombuffer(c.as_buffer(), np.int64)) for k, c in zip(group.column("keys"), group.column("counts"), strict=True)]
+    parts = [(_unpacked(k.as_buffer()), np.frombuffer(c.as_buffer(), np.int32)) for k, c in zip(group.column("keys"), group.column("counts"), strict=True)]
     every, totals = _counted(parts)
     words = every & _KIND == 1
     rows = [(None, b"", int(totals[words].sum()), int((totals[words] > 0).sum()))]
