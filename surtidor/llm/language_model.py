@@ -20,6 +20,7 @@ the part of the automaton that its texts can reach, and walks through it once.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surtidor.llm.tables import stored, table, whole_text
+from surtidor.llm.tables import shuffles_dropped, stored, table, whole_text
 from surtidor.llm.word_hashes import Words, hashed_words, mix
 from surtidor.llm.worker import give_back_memory, lean
 
@@ -126,7 +127,7 @@ def _sent_to_buckets(texts: DataFrame, block_of: Callable[[np.ndarray, np.ndarra
             bucket, key, counts = bucket[order], key[order], counts[order]
             cuts = np.flatnonzero(_new(bucket))
             spans = list(zip(cuts, [*cuts[1:], len(key)], strict=True))
-            columns = [pa.array(bucket[cuts]), pa.array(np.full(len(cuts), block)), pa.array([_packed(key[i:j]) for i, j in spans], pa.binary()), pa.array([counts[i:j].astype(np.int32).tobytes() for i, j in spans], pa.binary())]
+            columns = [pa.array(bucket[cuts]), pa.array(np.full(len(cuts), block)), pa.array([_packed(key[i:j]) for i, j in spans], pa.binary()), pa.array([zlib.compress(counts[i:j].astype(np.int32).tobytes(), 1) for i, j in spans], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["bucket", "block", "keys", "counts"])
 
         for batch in batches:
@@ -155,14 +156,14 @@ def _answered(group: pa.Table) -> pa.Table:
     """What other blocks add to each block's counts in one bucket, in the order of the block's keys."""
     group = group.sort_by("block")
     blocks = group.column("block").to_numpy()
-    parts = [(_unpacked(k.as_buffer()), np.frombuffer(c.as_buffer(), np.int32)) for k, c in zip(group.column("keys"), group.column("counts"), strict=True)]
+    parts = [(_unpacked(k.as_buffer()), np.frombuffer(zlib.decompress(c.as_buffer()), np.int32)) for k, c in zip(group.column("keys"), group.column("counts"), strict=True)]
     every, totals = _counted(parts)
     words = every & _KIND == 1
     rows = [(None, b"", int(totals[words].sum()), int((totals[words] > 0).sum()))]
     cuts = np.flatnonzero(_new(blocks))
     for i, j in zip(cuts, [*cuts[1:], len(parts)], strict=True):
         own, count = _counted(parts[i:j])
-        rows.append((int(blocks[i]), (totals[np.searchsorted(every, own)] - count).tobytes(), 0, 0))
+        rows.append((int(blocks[i]), zlib.compress((totals[np.searchsorted(every, own)] - count).tobytes(), 1), 0, 0))
     block, added, n, v = zip(*rows, strict=True)
     give_back_memory()
     return pa.table({"block": pa.array(block, pa.int64()), "bucket": pa.array([group.column("bucket")[0].as_py()] * len(rows), pa.int64()), "added": pa.array(added, pa.binary()), "n": pa.array(n, pa.int64()), "v": pa.array(v, pa.int64())})
@@ -171,7 +172,7 @@ def _answered(group: pa.Table) -> pa.Table:
 def _all_counts(hashes: np.ndarray, own: np.ndarray, added: pa.Table, buckets: int) -> np.ndarray:
     """Counts of a block's hashes over all blocks: its own and what the buckets answered."""
     bucket, key, order = _dealt(hashes, buckets)
-    told = {b.as_py(): np.frombuffer(a.as_buffer(), np.int64) for b, a in zip(added.column("bucket"), added.column("added"), strict=True)}
+    told = {b.as_py(): np.frombuffer(zlib.decompress(a.as_buffer()), np.int64) for b, a in zip(added.column("bucket"), added.column("added"), strict=True)}
     at = np.cumsum(_new(bucket[order]) | _new(key[order])) - 1
     counts = own.copy()
     counts[order] += np.concatenate([told[b] for b in sorted(told)])[at]
@@ -267,7 +268,8 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
         return np.searchsorted(edges, place, "right") * each + spread % each
 
     answers = _sent_to_buckets(texts, block_of, buckets).groupBy("bucket").applyInArrow(_answered, "block bigint, bucket bigint, added binary, n bigint, v bigint")
-    answers = stored(answers, "answers")
+    with shuffles_dropped(docs.sparkSession):
+        answers = stored(answers, "answers")
     n, v = (x or 0 for x in answers.agg(F.sum("n"), F.sum("v")).first())
 
     def block_column(place: pa.Array, spread: pa.Array) -> pa.Array:
