@@ -149,18 +149,23 @@ def refuel_times(prices: DataFrame, zone: str = "Europe/Madrid") -> DataFrame:
     until = F.lead("from_hour").over(Window.partitionBy(*SERIES).orderBy("from_hour")) - 1
     last = F.when(F.col("t") == F.col("from_hour") * hour, F.col("from_hour"))
     held = hourly.withColumn("to_hour", F.coalesce(until, last)).filter(F.col("to_hour").isNotNull())
-    readings = held.select(*SERIES, "price", F.explode(F.sequence("from_hour", "to_hour")).alias("h"))
-    local = wall_time(F.timestamp_seconds(F.col("h") * 3600), zone)
-    placed = readings.select(*SERIES, "price", (F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("hour"), F.to_date(F.date_trunc("week", local)).alias("week"))
-    by_hour = placed.groupBy(*SERIES, "week", "weekday", "hour").agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"))
-    weeks = by_hour.groupBy(*SERIES, "week").agg(F.sum("total").alias("sum"), F.sum("n").alias("count"))
+    local = lambda h: wall_time(F.timestamp_seconds(h * 3600), zone)
+    monday = lambda h: F.date_sub(F.next_day(F.to_date(local(h)), "Mon"), 7)
+    # A price is cut where a week ends. Its hours are counted here, not listed: that is left for when equal spans are summed up.
+    weeks = F.explode(F.sequence(monday(F.col("from_hour")), monday(F.col("to_hour")), F.expr("INTERVAL 7 DAYS"))).alias("week")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    starts = lambda days: (F.convert_timezone(F.lit(zone), F.lit("UTC"), F.date_add("week", days).cast("timestamp_ntz")) - epoch).cast("interval hour").cast("bigint")
+    cut = held.select(*SERIES, "price", "from_hour", "to_hour", weeks).withColumn("begins", starts(0)).withColumn("ends", starts(7))
+    spans = cut.select(*SERIES, "price", "week", (F.col("ends") - F.col("begins")).alias("hours"), F.greatest("from_hour", "begins").alias("first"), F.least("to_hour", F.col("ends") - 1).alias("last"))
     # A week has an hour more or less when the clocks change.
-    starts = lambda days: F.convert_timezone(F.lit(zone), F.lit("UTC"), F.date_add("week", days).cast("timestamp_ntz"))
-    hours = (starts(7) - starts(0)).cast("interval hour").cast("bigint")
-    whole = weeks.filter(F.col("count") == hours).withColumn("mean", F.col("sum").cast("double") / F.col("count"))
-    diff = F.col("total").cast("double") - F.col("n") * F.col("mean")
-    found = by_hour.join(whole.select(*SERIES, "week", "mean"), [*SERIES, "week"]).groupBy("product", "weekday", "hour")
-    return found.agg(F.sum("n").alias("readings"), F.round(F.sum(diff) / F.sum("n"), 9).alias("mean_diff"))
+    own_week = Window.partitionBy(*SERIES, "week")
+    n = F.col("last") - F.col("first") + 1
+    whole = spans.withColumn("count", F.sum(n).over(own_week)).withColumn("sum", F.sum(F.col("price") * n).over(own_week)).filter(F.col("count") == F.col("hours"))
+    diff = F.col("price").cast("double") - F.col("sum").cast("double") / F.col("count")
+    shared = whole.groupBy("product", "first", "last").agg(F.count(F.lit(1)).alias("n"), F.sum(diff).alias("diff"))
+    hours = shared.select("product", "n", "diff", F.explode(F.sequence("first", "last")).alias("h"))
+    found = hours.groupBy("product", (F.weekday(local(F.col("h"))) + 1).alias("weekday"), F.hour(local(F.col("h"))).alias("hour"))
+    return found.agg(F.sum("n").alias("readings"), F.round(F.sum("diff") / F.sum("n"), 9).alias("mean_diff"))
 
 
 def forecasts(prices: DataFrame, last_days: int = 7, glitch: float = 0.1) -> DataFrame:

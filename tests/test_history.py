@@ -108,6 +108,13 @@ def test_refuel_times_compare_each_hour_with_its_week(spark):
     assert history.refuel_times(_prices(spark, rows[:-1])).count() == 0
 
 
+def test_refuel_times_cut_a_long_held_price_into_weeks(spark):
+    """Held from Monday 20 October to Sunday 2 November 2025 in Madrid, where 26 October has 25 hours."""
+    rows = [(at(2025, 10, 19, 22), "1", "1.000"), (at(2025, 11, 2, 22), "1", "1.000")]
+    found = {(r.weekday, r.hour): (r.readings, r.mean_diff) for r in history.refuel_times(_prices(spark, rows)).collect()}
+    assert len(found) == 168 and found.pop((7, 2)) == (3, 0) and set(found.values()) == {(2, 0)}
+
+
 def test_every_name_gets_its_most_frequent_spelling(spark):
     names = ["Coruña, A", "CORUN\u0303A A", "Coruña, A", "coruña-a", "Ávila", "avila", None, "--", "", "Ávila 2"]
     rows = spark.createDataFrame([(i, n, n) for i, n in enumerate(names)], "id int, town string, brand string")

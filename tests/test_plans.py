@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from surtidor.plans import reports
@@ -54,6 +56,11 @@ def test_current_prices_is_one_aggregation(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
 
 
+def test_refuel_times_keep_no_row_per_station_and_hour(spark, data_dir):
+    plan = _plan(reports.cheapest_refuel_times(spark, f"{data_dir}/sf0.001"))
+    assert "keys=[product" in plan and not re.search(r"keys=\[ideess[^\]]*weekday", plan)
+
+
 def test_a_late_capture_reads_only_the_dates_it_touches(spark, scratch):
     """An old capture beside a new one: neither the dates in between nor other columns than the keys are read for them."""
     wh = Warehouse(spark, f"{scratch}/wh")
