@@ -87,9 +87,18 @@ def single_rows(source: DataFrame, key: list[str], values: list[str]) -> tuple[D
     several and are returned with their row count ``n``. An upsert must not
     fan one key out into several target rows.
     """
+    return split_by_count(counted_rows(source, key, values), key, values)
+
+
+def counted_rows(source: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """One row per key with its number of source rows ``n`` and, where that is 1, the row's values."""
     # With one row per accepted key, the minimum of each column is that row's
     # value; per-column minimums keep numeric values in a hash aggregate.
-    grouped = source.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), *[F.min(v).alias(v) for v in values])
+    return source.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), *[F.min(v).alias(v) for v in values])
+
+
+def split_by_count(grouped: DataFrame, key: list[str], values: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Counted rows (see :func:`counted_rows`) as (accepted, rejected), see :func:`single_rows`."""
     accepted = grouped.filter(F.col("n") == 1).select(*key, *values)
     rejected = grouped.filter(F.col("n") > 1).select(*key, "n")
     return accepted, rejected
@@ -182,6 +191,7 @@ def resolve_fact_keys(prices: DataFrame, stations: DataFrame, products: list[tup
 
 
 FACT_COLUMNS = ["station_key", "product_key", "datetime_key", "ideess", "ingestion_ts", "price_eur_l"]
+FACT_VALUES = ["station_key", "datetime_key", "price_eur_l"]
 
 
 def merge_fact(target: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -190,7 +200,7 @@ def merge_fact(target: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFram
     Source keys with several rows are rejected: their target rows stay and
     they are not inserted. Returns (new target, rejected keys).
     """
-    accepted, rejected = single_rows(facts, FACT_KEY, ["station_key", "datetime_key", "price_eur_l"])
+    accepted, rejected = single_rows(facts, FACT_KEY, FACT_VALUES)
     src = accepted.select(*FACT_KEY, F.lit(True).alias("_hit"), F.col("price_eur_l").alias("_price"))
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     updated = target.join(src, FACT_KEY, "left").select(
@@ -201,12 +211,17 @@ def merge_fact(target: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def changed_fact_keys(target: DataFrame, facts: DataFrame) -> DataFrame:
-    """Accepted source keys that insert a row or change a stored price.
+    """Accepted source keys that insert a row or change a stored price."""
+    accepted, _ = single_rows(facts, FACT_KEY, FACT_VALUES)
+    return changed_facts(target, accepted).select(*FACT_KEY)
+
+
+def changed_facts(target: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Accepted source rows that insert a row (``is_new``) or change a stored price.
 
-    Only the capture dates of these keys need rewriting; the rest of the fact
-    table is left as it is.
+    Only the capture dates of changed prices need rewriting; new rows are appended,
+    and the rest of the fact table is left as it is.
     """
-    accepted, _ = single_rows(facts, FACT_KEY, ["price_eur_l"])
-    stored = target.select(*FACT_KEY, F.col("price_eur_l").alias("_old"))
-    joined = accepted.join(stored, FACT_KEY, "left")
-    return joined.filter(~F.col("price_eur_l").eqNullSafe(F.col("_old")) | F.col("_old").isNull()).select(*FACT_KEY)
+    stored = target.select(*FACT_KEY, F.col("price_eur_l").alias("_old"), F.lit(True).alias("_stored"))
+    joined = accepted.join(stored, FACT_KEY, "left").filter(F.col("_old").isNull() | (F.col("price_eur_l") != F.col("_old")) | F.col("price_eur_l").isNull())
+    return joined.select(*FACT_COLUMNS, F.col("_stored").isNull().alias("is_new"))

@@ -43,7 +43,9 @@ class IngestResult:
         """
         files = self.validated.filter("accepted")
         stored = on_dates(wh.read("raw_captures", with_partition=True), files.select(utc_date("ingestion_ts").alias(PARTITION)))
-        return stored.drop(PARTITION).join(files.select(F.col("run_id").alias("ingestion_id")), "ingestion_id", "left_semi")
+        found = stored.drop(PARTITION).join(files.select(F.col("run_id").alias("ingestion_id")), "ingestion_id", "left_semi")
+        # They lie in few files, one date beside the other; dealt out, their documents are parsed by all tasks.
+        return found.repartition("ingestion_id")
 
 
 def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY, revisable: bool = False) -> IngestResult:
@@ -57,7 +59,8 @@ def ingest_landed(wh: Warehouse, landed: DataFrame, list_key: str = LIST_KEY, re
     was taken from replaces it. Captures stored in any other way are never replaced. The log
     keeps each file's outcome on arrival.
     """
-    checked = ing.validate_captures(landed, list_key)
+    # Many documents may arrive in one file, whose reader is a single task; dealt out, they are parsed by all.
+    checked = ing.validate_captures(landed.repartition("path"), list_key)
     # Keep the cleaned document only for accepted files and the raw body only
     # for rejected ones, so each file is staged once.
     validated = wh.stage(
@@ -176,8 +179,8 @@ def append_new_prices(wh: Warehouse, items: DataFrame, revisable: bool = False)
         # Places go first: a load repeated after a crash finds them and still revises.
         wh.append("price_places", prices.unionByName(earlier))
         changed = prices.unionByName(earlier)
-    new_dates = changed.select(F.lit("date").alias("kind"), F.date_format(utc_date("ingestion_ts"), "yyyy-MM-dd").alias("value")).distinct()
-    wh.append("gold_backlog", new_dates)
+    new_dates = changed.select(utc_date("ingestion_ts").alias(PARTITION)).distinct()
+    wh.append("gold_backlog", new_dates.select(F.lit("date").alias("kind"), F.date_format(PARTITION, "yyyy-MM-dd").alias("value")))
     wh.append("price_history", prices.select(*SILVER_PRICES.names))
     if revisable and not earlier.isEmpty():
         days = earlier.select(utc_date("ingestion_ts").alias(PARTITION)).distinct()
@@ -190,7 +193,8 @@ def append_new_prices(wh: Warehouse, items: DataFrame, revisable: bool = False)
 def _earlier_prices(wh: Warehouse, candidates: DataFrame, dates: DataFrame) -> DataFrame:
     """Candidates that come no later in the feed than the revisable price stored for their key."""
     places = on_dates(wh.read("price_places", with_partition=True), dates)
-    held = places.groupBy(*loads.PRICE_KEY).agg(F.min(F.struct(*loads.PRICE_PLACE)).alias("_held"))
+    # A batch brings few of the keys stored on its dates, so the others are left out before grouping.
+    held = places.join(candidates.select(*loads.PRICE_KEY), loads.PRICE_KEY, "left_semi").groupBy(*loads.PRICE_KEY).agg(F.min(F.struct(*loads.PRICE_PLACE)).alias("_held"))
     stored = on_dates(wh.read_own("price_history", with_partition=True), dates).select(*loads.PRICE_KEY, F.col("price_eur_l").alias("_price"))
     place = F.struct(*loads.PRICE_PLACE)
     differs = (place < F.col("_held")) | ((place == F.col("_held")) & (F.col("price_eur_l") != F.col("_price")))
@@ -199,23 +203,28 @@ def _earlier_prices(wh: Warehouse, candidates: DataFrame, dates: DataFrame) -> D
 
 
 def merge_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
-    """Upsert facts, rewriting only the capture dates that gain or change a row.
+    """Upsert facts: append new keys, and rewrite only the capture dates on which a stored price changes.
 
+    The source is grouped by key once, for accepted and rejected keys alike.
     Returns the rejected keys (several source rows for one fact key).
     """
-    facts = wh.stage(facts, "facts")
+    counted = wh.stage(loads.counted_rows(facts, loads.FACT_KEY, loads.FACT_VALUES), "facts")
+    accepted, rejected = loads.split_by_count(counted, loads.FACT_KEY, loads.FACT_VALUES)
     target = wh.read("gold_facts", with_partition=True)
     # Only the stored dates the source touches can change (partition pruning).
-    scope = wh.stage(facts.select(utc_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_scope")
-    in_scope = on_dates(target, scope).drop(PARTITION)
-    changed = loads.changed_fact_keys(in_scope, facts)
-    dates = wh.stage(changed.select(utc_date("ingestion_ts").alias(PARTITION)).distinct(), "fact_dates")
-    target_part = on_dates(target, dates).drop(PARTITION)
-    facts_part = facts.withColumn(PARTITION, utc_date("ingestion_ts")).join(dates, PARTITION, "left_semi").drop(PARTITION)
-    merged, rejected = loads.merge_fact(target_part, facts_part)
-    wh.overwrite_dates("gold_facts", merged)
-    _, all_rejected = loads.single_rows(facts, loads.FACT_KEY, ["price_eur_l"])
-    return wh.report_rejects("merge_fact", all_rejected, loads.FACT_KEY)
+    in_scope = on_dates(target, counted.select(utc_date("ingestion_ts").alias(PARTITION)))
+    if in_scope.isEmpty():
+        wh.append("gold_facts", accepted)
+    else:
+        changes = wh.stage(loads.changed_facts(in_scope, accepted).withColumn(PARTITION, utc_date("ingestion_ts")), "fact_changes")
+        days = [row[0] for row in changes.filter(~F.col("is_new")).select(PARTITION).distinct().collect()]
+        rewritten = F.col(PARTITION).isin(days)
+        if days:
+            # A key stored several times is found as often, but is one change.
+            merged, _ = loads.merge_fact(target.filter(rewritten), changes.filter(rewritten).dropDuplicates(loads.FACT_KEY))
+            wh.overwrite_dates("gold_facts", merged)
+        wh.append("gold_facts", changes.filter(~rewritten))
+    return wh.report_rejects("merge_fact", rejected, loads.FACT_KEY)
 
 
 def scoped_prices(wh: Warehouse, backlog: DataFrame) -> DataFrame:

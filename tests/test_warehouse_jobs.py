@@ -132,6 +132,19 @@ def test_merge_fact_corrects_inserts_and_rewrites_changed_dates_only(spark, scra
     assert got == {1: D("1.000"), 2: D("1.200"), 3: D("1.300")}
 
 
+def test_merge_fact_adds_new_keys_without_rewriting_their_date(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    fact = lambda hour, price: (1, 1, hour, "1", at(2025, 11, 1, hour), D(price))
+    jobs.merge_facts(wh, spark.createDataFrame([fact(1, "1.000")], GOLD_FACTS))
+    before = set(wh.read("gold_facts").inputFiles())
+    jobs.merge_facts(wh, spark.createDataFrame([fact(1, "1.000"), fact(2, "1.100")], GOLD_FACTS))
+    assert before < set(wh.read("gold_facts").inputFiles())
+    # A key stored twice still takes a new price, in both rows.
+    wh.append("gold_facts", spark.createDataFrame([fact(1, "1.000")], GOLD_FACTS))
+    jobs.merge_facts(wh, spark.createDataFrame([fact(1, "1.200"), fact(3, "1.300")], GOLD_FACTS))
+    assert sorted((r.datetime_key, r.price_eur_l) for r in wh.read("gold_facts").collect()) == [(1, D("1.200")), (1, D("1.200")), (2, D("1.100")), (3, D("1.300"))]
+
+
 def test_conform_table_fails_on_null_key(spark, scratch):
     bad = spark.createDataFrame([(at(2025, 11, 1), None, "Gasoleo A", D("1.000"))], "ingestion_ts timestamp, ideess string, product string, price_eur_l decimal(10,3)")
     with pytest.raises(Exception, match="NULL in required column"):
